@@ -119,5 +119,13 @@ def write_version(
     return True
 
 
+def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty if it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
 def read_version_table(spark: SparkSession, version_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(version_dir, f"{name}.parquet"))
