@@ -191,7 +191,7 @@ def reorder_lead_time(reorders: DataFrame, shipments: DataFrame) -> DataFrame:
     # walking back from the newest day; a same-day shipment sorts first and counts
     ahead = (
         Window.partitionBy("product_id")
-        .orderBy(F.col("day").desc(), F.col("_kind").desc())
+        .orderBy(F.col("day").desc(), F.col("_kind").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     next_ship = (
