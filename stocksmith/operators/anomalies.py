@@ -2,10 +2,10 @@
 
 A movement is flagged when any of these holds:
 
-* 'outsized_quantity': its |quantity| exceeds the median of the product's
-  movements of the same type by more than ``MAD_FACTOR`` times their median
-  absolute deviation (at least 1 unit), a robust outlier rule that one
-  extreme row cannot hide;
+* 'outsized_quantity': its |quantity| lies more than ``IQR_FACTOR`` times
+  the interquartile range (at least 1 unit) above the upper quartile of the
+  product's movements of the same type, a robust outlier rule that a few
+  extreme rows cannot hide;
 * 'direction_mismatch': a sale that adds stock or a restock that removes it;
 * 'zero_quantity': a quantity of 0 or NULL;
 * 'unknown_product': a NULL product id or one with no products row;
@@ -13,8 +13,9 @@ A movement is flagged when any of these holds:
 * 'late_arrival': dated more than ``LATE_DAYS`` days before a movement that
   arrived earlier (smaller entry_id).
 
-Medians are Spark's ``percentile_approx`` per (product, type), which keeps a
-bounded sketch per group and merges it map-side.
+Quartiles come from one ``percentile_approx`` per (product, type), which
+keeps a bounded sketch per group and merges it map-side, so a hot product
+costs no more memory than any other.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from stocksmith.functions import ci, ci_eq, parse_date
 from stocksmith.operators.kpis import RESTOCK, SALE
 from stocksmith.operators.ledger import previous_max_date
 
-MAD_FACTOR = 10.0
+IQR_FACTOR = 10.0
 LATE_DAYS = 30
 
 
@@ -37,22 +38,17 @@ def ledger_anomaly_flags(raw_entries: DataFrame, products: DataFrame) -> DataFra
     )
     keys = ["product_id", "_type"]
     with_type = entries.withColumn("_type", ci("change_type"))
-    medians = (
+    quartiles = (
         with_type.where(F.col("_units").isNotNull())
         .groupBy(*keys)
-        .agg(F.percentile_approx("_units", 0.5, 1000).alias("_median"))
-    )
-    with_median = with_type.join(medians, keys, "left")
-    mads = (
-        with_median.where(F.col("_units").isNotNull())
-        .groupBy(*keys)
-        .agg(F.percentile_approx(F.abs(F.col("_units") - F.col("_median")), 0.5, 1000).alias("_mad"))
+        .agg(F.percentile_approx("_units", [0.25, 0.75], 1000).alias("_q"))
+        .select(*keys, F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q3"))
     )
     known = products.where(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn(
         "_known", F.lit(True)
     )
     scored = (
-        with_median.join(mads, keys, "left")
+        with_type.join(quartiles, keys, "left")
         .join(known, "product_id", "left")
         .join(previous_max_date(entries.withColumn("entry_date", F.col("_date"))), "entry_id", "left")
     )
@@ -60,7 +56,8 @@ def ledger_anomaly_flags(raw_entries: DataFrame, products: DataFrame) -> DataFra
     checks = [
         (
             "outsized_quantity",
-            (F.col("_units") - F.col("_median")) > F.lit(MAD_FACTOR) * F.greatest(F.col("_mad"), F.lit(1)),
+            (F.col("_units") - F.col("_q3"))
+            > F.lit(IQR_FACTOR) * F.greatest(F.col("_q3") - F.col("_q1"), F.lit(1)),
         ),
         ("direction_mismatch", (ci_eq("change_type", SALE) & (q > 0)) | (ci_eq("change_type", RESTOCK) & (q < 0))),
         ("zero_quantity", q.isNull() | (q == 0)),

@@ -41,36 +41,25 @@ def dashboard_kpis(
 def load_inventory_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed copies of the five tables (DATE columns) and per-table counts.
 
-    Each table is read with its declared schema; every row is kept. The
-    counts are taken from what was written: rows, date texts that give no
-    date, and NULL date texts.
+    Each table is read with its declared schema and every row is kept; the
+    copy differs only in its date column. Returns per table: rows, date texts
+    that give no date, and NULL date texts.
     """
     out = _out(spark, "load_inventory_tables", tables_dir, out_dir)
     raw = read_inventory(spark, tables_dir, parse_dates=False).tables()
+    write_version(spark, out, {name: typed(df, name) for name, df in raw.items()})
     counts = []
-    copies = {}
     for name in TABLES:
-        df = raw[name]
         date_col = DATE_COLUMNS.get(name)
         if date_col:
-            # keep the bad-text flag beside the typed copy, so the counts come
-            # from one pass over the written data
-            copies[name] = typed(df.withColumn("_bad_date", is_bad_date(date_col)), name)
-        else:
-            copies[name] = df
-    write_version(spark, out, copies)
-    for name in TABLES:
-        written = read_version_table(spark, out, name)
-        date_col = DATE_COLUMNS.get(name)
-        if date_col:
-            bad = F.count(F.when(F.col("_bad_date"), 1))
-            nulls = F.count(F.when(F.col(date_col).isNull() & ~F.col("_bad_date"), 1))
+            bad = F.count(F.when(is_bad_date(date_col), 1))
+            nulls = F.count(F.when(F.col(date_col).isNull(), 1))
         else:
             bad = nulls = F.lit(0).cast("long")
         counts.append(
-            written.agg(
-                F.count(F.lit(1)).alias("rows"), bad.alias("bad_dates"), nulls.alias("null_dates")
-            ).select(F.lit(name).alias("table_name"), "rows", "bad_dates", "null_dates")
+            raw[name]
+            .agg(F.count(F.lit(1)).alias("rows"), bad.alias("bad_dates"), nulls.alias("null_dates"))
+            .select(F.lit(name).alias("table_name"), "rows", "bad_dates", "null_dates")
         )
     result = counts[0]
     for part in counts[1:]:
@@ -80,8 +69,7 @@ def load_inventory_tables(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def read_loaded_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A typed table written by ``load_inventory_tables``."""
-    df = read_version_table(spark, out_dir, name)
-    return df.drop("_bad_date") if "_bad_date" in df.columns else df
+    return read_version_table(spark, out_dir, name)
 
 
 def build_inventory_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

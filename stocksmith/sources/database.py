@@ -155,6 +155,6 @@ def export_tables(
 def lake_tables(spark: SparkSession, lake_dir: str) -> dict[str, DataFrame]:
     """The five tables of a lake folder (as written by the load or import jobs)."""
     return {
-        name: spark.read.parquet(os.path.join(lake_dir, f"{name}.parquet")).drop("_bad_date")
+        name: spark.read.parquet(os.path.join(lake_dir, f"{name}.parquet"))
         for name in TABLES
     }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stocksmith.plans import batch
 from stocksmith.sources import read_inventory
-from stocksmith.sources.schemas import TABLES
+from stocksmith.sources.schemas import TABLES, typed_schema
 from stocksmith.sources.store import read_version_table
 
 
@@ -21,7 +21,11 @@ def test_load_writes_typed_copies_once(spark, data_root, out_dir):
     for name in TABLES:
         copy = batch.read_loaded_table(spark, out_dir, name)
         assert copy.count() == raw.table(name).count()
-    assert dict(batch.read_loaded_table(spark, out_dir, "stock_entries").dtypes)["entry_date"] == "date"
+    for name in TABLES:
+        copy = batch.read_loaded_table(spark, out_dir, name)
+        assert [(f.name, f.dataType) for f in copy.schema.fields] == [
+            (f.name, f.dataType) for f in typed_schema(name).fields
+        ]
 
 
 def test_quarantine_splits_every_row_once(spark, data_root, out_dir):
