@@ -100,6 +100,26 @@ def low_stock_products(products: DataFrame, reorders: DataFrame) -> DataFrame:
     return not_in_pending(low, reorders)
 
 
+def total_suppliers(suppliers: DataFrame) -> DataFrame:
+    """One row: supplier rows, repeats included."""
+    return suppliers.agg(F.count(F.lit(1)).alias("total_suppliers"))
+
+
+def total_products(products: DataFrame) -> DataFrame:
+    """One row: product rows, repeats included."""
+    return products.agg(F.count(F.lit(1)).alias("total_products"))
+
+
+def total_categories(products: DataFrame) -> DataFrame:
+    """One row: distinct non-NULL categories, ignoring case and accents."""
+    return products.agg(F.count_distinct(ci("category")).alias("total_categories"))
+
+
+def low_stock_no_pending(products: DataFrame, reorders: DataFrame) -> DataFrame:
+    """One row: products below their reorder level with no pending reorder."""
+    return low_stock_products(products, reorders).agg(F.count(F.lit(1)).alias("low_stock_no_pending"))
+
+
 def dashboard_kpis(inv) -> DataFrame:
     """The six figures as one row, in dashboard order."""
     suppliers = inv.suppliers.agg(F.count(F.lit(1)).alias("total_suppliers"))

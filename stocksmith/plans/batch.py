@@ -169,3 +169,47 @@ def _committed(spark: SparkSession, out: str) -> bool:
     from stocksmith.sources.store import is_committed
 
     return is_committed(spark, out)
+
+
+# --- the tables each workflow leaves behind ---------------------------------------
+#
+# A workflow writes every table it changes into one version folder; these
+# return one table of that version (running the workflow first if no
+# committed version exists for the same input and parameters).
+
+
+def _version_table(spark: SparkSession, job, tables_dir: str, table: str, today, out_dir: str | None) -> DataFrame:
+    job(spark, tables_dir, today=today, out_dir=out_dir)
+    name = job.__name__
+    out = _out(spark, name, tables_dir, out_dir, today)
+    return read_version_table(spark, out, table)
+
+
+def add_products_shipments(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None) -> DataFrame:
+    """shipments after the new-product batch: opening shipments appended."""
+    return _version_table(spark, add_products, tables_dir, "shipments", today, out_dir)
+
+
+def add_products_entries(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None) -> DataFrame:
+    """stock_entries after the new-product batch: opening 'Restock' entries appended."""
+    return _version_table(spark, add_products, tables_dir, "stock_entries", today, out_dir)
+
+
+def receive_reorders_stock(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None) -> DataFrame:
+    """products after the receipts batch: received quantities added to stock."""
+    return _version_table(spark, receive_reorders, tables_dir, "products", today, out_dir)
+
+
+def receive_reorders_shipments(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None) -> DataFrame:
+    """shipments after the receipts batch: one shipment per applied receipt appended."""
+    return _version_table(spark, receive_reorders, tables_dir, "shipments", today, out_dir)
+
+
+def receive_reorders_entries(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None) -> DataFrame:
+    """stock_entries after the receipts batch: one 'Restock' entry per applied receipt appended."""
+    return _version_table(spark, receive_reorders, tables_dir, "stock_entries", today, out_dir)
+
+
+def receive_reorders_statuses(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None) -> DataFrame:
+    """reorders after the receipts batch: received reorders marked 'Received'."""
+    return _version_table(spark, receive_reorders, tables_dir, "reorders", today, out_dir)

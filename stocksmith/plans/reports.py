@@ -18,6 +18,49 @@ def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return read_inventory(spark, tables_dir, parse_dates=False).tables()
 
 
+# --- dashboard figures, one at a time ------------------------------------------
+
+
+def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six dashboard figures as one row, without writing a snapshot."""
+    return kpis.dashboard_kpis(_inv(spark, tables_dir))
+
+
+def total_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.total_suppliers(_inv(spark, tables_dir).suppliers)
+
+
+def total_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.total_products(_inv(spark, tables_dir).products)
+
+
+def total_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.total_categories(_inv(spark, tables_dir).products)
+
+
+def sales_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent sales value (0 when there is none)."""
+    inv = _inv(spark, tables_dir)
+    return kpis.movement_values(inv.stock_entries, inv.products, RECENT_MONTHS).select("sales_value")
+
+
+def restock_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent restock value (NULL when there is none)."""
+    inv = _inv(spark, tables_dir)
+    return kpis.movement_values(inv.stock_entries, inv.products, RECENT_MONTHS).select("restock_value")
+
+
+def low_stock_no_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inv = _inv(spark, tables_dir)
+    return kpis.low_stock_no_pending(inv.products, inv.reorders)
+
+
+def inventory_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inventory history view, lazily (``build_inventory_history`` writes it)."""
+    inv = _inv(spark, tables_dir)
+    return history.inventory_history(inv.products, inv.shipments, inv.stock_entries)
+
+
 # --- dashboard reports -------------------------------------------------------
 
 
