@@ -22,7 +22,7 @@ def create_tables(spark: SparkSession, database: str, location: str) -> list[str
     created = []
     for name in TABLES:
         full = f"`{database}`.`{name}`"
-        if not spark.catalog.tableExists(name, database):
+        if not spark.catalog.tableExists(f"{database}.{name}"):
             spark.catalog.createTable(
                 f"{database}.{name}",
                 path=os.path.join(location, f"{name}.parquet"),
@@ -43,7 +43,7 @@ def register_tables(spark: SparkSession, tables_dir: str, database: str | None =
             names.append(name)
         else:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-            if not spark.catalog.tableExists(name, database):
+            if not spark.catalog.tableExists(f"{database}.{name}"):
                 spark.catalog.createTable(
                     f"{database}.{name}", path=table_path(tables_dir, name), source="parquet", schema=RAW_SCHEMAS[name]
                 )
