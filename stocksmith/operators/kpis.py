@@ -112,7 +112,7 @@ def total_products(products: DataFrame) -> DataFrame:
 
 def total_categories(products: DataFrame) -> DataFrame:
     """One row: distinct non-NULL categories, ignoring case and accents."""
-    return products.agg(F.count_distinct(ci("category")).alias("total_categories"))
+    return products.select("category").distinct().agg(F.count_distinct(ci("category")).alias("total_categories"))
 
 
 def low_stock_no_pending(products: DataFrame, reorders: DataFrame) -> DataFrame:
@@ -123,10 +123,7 @@ def low_stock_no_pending(products: DataFrame, reorders: DataFrame) -> DataFrame:
 def dashboard_kpis(inv) -> DataFrame:
     """The six figures as one row, in dashboard order."""
     suppliers = inv.suppliers.agg(F.count(F.lit(1)).alias("total_suppliers"))
-    products = inv.products.agg(
-        F.count(F.lit(1)).alias("total_products"),
-        F.count_distinct(ci("category")).alias("total_categories"),
-    )
+    products = total_products(inv.products).crossJoin(total_categories(inv.products))
     values = movement_values(inv.stock_entries, inv.products)
     low = low_stock_products(inv.products, inv.reorders).agg(
         F.count(F.lit(1)).alias("low_stock_no_pending")

@@ -37,10 +37,9 @@ def most_common_name(products: DataFrame) -> Column:
     Ties go to the group whose smallest spelling comes first in code-point
     order; the result is that smallest spelling.
     """
-    groups = (
-        products.where(F.col("product_name").isNotNull())
-        .groupBy(ci("product_name").alias("_key"))
-        .agg(F.count(F.lit(1)).alias("_rows"), first_spelling("product_name").alias("_name"))
+    exact = products.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(F.count(F.lit(1)).alias("_n"))
+    groups = exact.groupBy(ci("product_name").alias("_key")).agg(
+        F.sum("_n").alias("_rows"), first_spelling("product_name").alias("_name")
     )
     return groups.select(
         F.min_by("_name", F.struct((-F.col("_rows")).alias("r"), F.col("_name").alias("n")))

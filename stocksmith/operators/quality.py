@@ -180,13 +180,13 @@ def column_profile(raw: dict[str, DataFrame]) -> DataFrame:
 
 def category_variants(products: DataFrame) -> DataFrame:
     """Every spelling of each category group, to clean category names."""
+    exact = products.where(F.col("category").isNotNull()).groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        products.where(F.col("category").isNotNull())
-        .groupBy(ci("category").alias("_key"))
+        exact.groupBy(ci("category").alias("_key"))
         .agg(
             first_spelling("category").alias("category"),
-            F.sort_array(F.collect_set("category")).alias("spellings"),
-            F.count(F.lit(1)).alias("products"),
+            F.sort_array(F.collect_list("category")).alias("spellings"),
+            F.sum("_n").cast("long").alias("products"),
         )
         .drop("_key")
     )

@@ -50,7 +50,9 @@ def products_above_reorder_level(products: DataFrame, below_level: bool = False)
 def list_categories(products: DataFrame) -> DataFrame:
     """Distinct categories ascending, NULL first; each shown by its smallest spelling."""
     return (
-        products.groupBy(ci("category").alias("_key"))
+        products.select("category")
+        .distinct()
+        .groupBy(ci("category").alias("_key"))
         .agg(first_spelling("category").alias("category"))
         .orderBy(F.col("_key").asc_nulls_first())
         .select("category")

@@ -36,12 +36,15 @@ def monthly_sales_by_category(entries: DataFrame, products: DataFrame) -> DataFr
         .agg(F.sum(abs_units()).alias("units"))
     )
     pairs = _priced(per_month, products, "category")
+    exact = pairs.groupBy("month", "category").agg(
+        F.sum("units").alias("_units"), F.sum(money_term("units", "price")).alias("_value")
+    )
     return (
-        pairs.groupBy("month", ci("category").alias("_cat"))
+        exact.groupBy("month", ci("category").alias("_cat"))
         .agg(
             first_spelling("category").alias("category"),
-            F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
-            money(F.sum(money_term("units", "price"))).alias("value"),
+            F.coalesce(F.sum("_units"), F.lit(0)).cast("long").alias("units"),
+            money(F.sum("_value")).alias("value"),
         )
         .select("month", "category", "units", "value")
     )
@@ -148,9 +151,10 @@ def top_selling_products(entries: DataFrame, products: DataFrame, limit: int = 1
 def sales_rank_within_category(entries: DataFrame, products: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
     """Products ranked by recent sales value inside their category group."""
     pairs = recent_sales_by_product(entries, products, months)
-    per_product = pairs.groupBy(ci("category").alias("_cat"), "product_id").agg(
+    exact = pairs.groupBy("category", "product_id").agg(F.sum(money_term("units", "price")).alias("_value"))
+    per_product = exact.groupBy(ci("category").alias("_cat"), "product_id").agg(
         first_spelling("category").alias("category"),
-        money(F.sum(money_term("units", "price"))).alias("value"),
+        money(F.sum("_value")).alias("value"),
     )
     by_cat = Window.partitionBy("_cat").orderBy(F.col("value").desc())
     return per_product.select(

@@ -45,7 +45,8 @@ def sale_quantity_percentiles(entries: DataFrame, products: DataFrame) -> DataFr
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     pairs = per_value.join(products.select("product_id", "category"), "product_id")
-    dist = pairs.groupBy(ci("category").alias("_key"), "units").agg(
+    exact = pairs.groupBy("category", "units").agg(F.sum("_c").alias("_c"))
+    dist = exact.groupBy(ci("category").alias("_key"), "units").agg(
         F.sum("_c").alias("_c"), first_spelling("category").alias("_spelling")
     )
     by_value = Window.partitionBy("_key").orderBy("units").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -46,13 +46,20 @@ def supplier_mismatch_shipments(shipments: DataFrame, products: DataFrame) -> Da
 
 
 def reorder_status_summary(reorders: DataFrame) -> DataFrame:
-    """Reorders per status group (case and accents ignored, blanks kept)."""
+    """Reorders per status group (case and accents ignored, blanks kept).
+
+    Rows are first counted per exact spelling and product with a hash
+    aggregate; only those partial rows are folded under the collation.
+    """
+    exact = reorders.groupBy("status", "product_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("reorder_quantity").cast("long")).alias("_q")
+    )
     return (
-        reorders.groupBy(ci("status").alias("_key"))
+        exact.groupBy(ci("status").alias("_key"))
         .agg(
             first_spelling("status").alias("status"),
-            F.count(F.lit(1)).alias("reorders"),
-            _zero_if_null(F.sum(F.col("reorder_quantity").cast("long"))).alias("quantity"),
+            F.sum("_n").cast("long").alias("reorders"),
+            _zero_if_null(F.sum("_q")).cast("long").alias("quantity"),
             F.count_distinct("product_id").alias("products"),
         )
         .drop("_key")
@@ -112,13 +119,16 @@ def open_reorder_quantity_by_supplier(reorders: DataFrame, products: DataFrame)
 def movement_type_summary(entries: DataFrame) -> DataFrame:
     """Movements per type group: rows, units in and units out."""
     q = F.col("change_quantity").cast("long")
+    exact = entries.groupBy("change_type").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.when(q > 0, q)).alias("_in"), F.sum(F.when(q < 0, -q)).alias("_out")
+    )
     return (
-        entries.groupBy(ci("change_type").alias("_key"))
+        exact.groupBy(ci("change_type").alias("_key"))
         .agg(
             first_spelling("change_type").alias("change_type"),
-            F.count(F.lit(1)).alias("movements"),
-            _zero_if_null(F.sum(F.when(q > 0, q))).alias("units_in"),
-            _zero_if_null(F.sum(F.when(q < 0, -q))).alias("units_out"),
+            F.sum("_n").cast("long").alias("movements"),
+            _zero_if_null(F.sum("_in")).cast("long").alias("units_in"),
+            _zero_if_null(F.sum("_out")).cast("long").alias("units_out"),
         )
         .drop("_key")
     )
@@ -145,13 +155,18 @@ def products_per_supplier(products: DataFrame, suppliers: DataFrame) -> DataFram
 
 def inventory_valuation_by_category(products: DataFrame) -> DataFrame:
     """Stock on hand and its value at current prices, per category group."""
+    exact = products.groupBy("category").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("stock_quantity").cast("long")).alias("_units"),
+        F.sum(money_term("stock_quantity", "price")).alias("_value"),
+    )
     return (
-        products.groupBy(ci("category").alias("_key"))
+        exact.groupBy(ci("category").alias("_key"))
         .agg(
             first_spelling("category").alias("category"),
-            F.count(F.lit(1)).alias("products"),
-            _zero_if_null(F.sum(F.col("stock_quantity").cast("long"))).alias("units"),
-            money(F.sum(money_term("stock_quantity", "price"))).alias("value"),
+            F.sum("_n").cast("long").alias("products"),
+            _zero_if_null(F.sum("_units")).cast("long").alias("units"),
+            money(F.sum("_value")).alias("value"),
         )
         .drop("_key")
     )
