@@ -20,7 +20,7 @@ costs no more memory than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksmith.functions import ci, ci_eq, parse_date
@@ -32,14 +32,25 @@ LATE_DAYS = 30
 
 
 def ledger_anomaly_flags(raw_entries: DataFrame, products: DataFrame) -> DataFrame:
-    """Flagged movements: the five stored columns (date parsed) and ``flags``."""
+    """Flagged movements: the five stored columns (date parsed) and ``flags``.
+
+    Movement types are grouped by a canonical spelling (the smallest spelling
+    of each case- and accent-insensitive group), looked up from the distinct
+    stored spellings, so the per-(product, type) quartiles hash-aggregate on
+    plain strings. Quartiles and the known-product flag are combined into
+    one small table per (product, type) before they meet the ledger.
+    """
     entries = raw_entries.withColumn("_date", parse_date("entry_date")).withColumn(
         "_units", F.abs(F.col("change_quantity").cast("long"))
     )
+    spellings = entries.select("change_type").distinct()
+    canonical = spellings.withColumn("_type", F.min("change_type").over(Window.partitionBy(ci("change_type"))))
+    typed_rows = entries.join(canonical, entries["change_type"].eqNullSafe(canonical["change_type"]), "left").drop(
+        canonical["change_type"]
+    )
     keys = ["product_id", "_type"]
-    with_type = entries.withColumn("_type", ci("change_type"))
     quartiles = (
-        with_type.where(F.col("_units").isNotNull())
+        typed_rows.where(F.col("_units").isNotNull())
         .groupBy(*keys)
         .agg(F.percentile_approx("_units", [0.25, 0.75], 1000).alias("_q"))
         .select(*keys, F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q3"))
@@ -47,11 +58,10 @@ def ledger_anomaly_flags(raw_entries: DataFrame, products: DataFrame) -> DataFra
     known = products.where(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn(
         "_known", F.lit(True)
     )
-    scored = (
-        with_type.join(quartiles, keys, "left")
-        .join(known, "product_id", "left")
-        .join(previous_max_date(entries.withColumn("entry_date", F.col("_date"))), "entry_id", "left")
-    )
+    stats = typed_rows.select(*keys).distinct().join(quartiles, keys, "left").join(known, "product_id", "left")
+    scored = typed_rows.join(stats, entries["product_id"].eqNullSafe(stats["product_id"]) & typed_rows["_type"].eqNullSafe(stats["_type"]), "left")
+    scored = scored.drop(stats["product_id"]).drop(stats["_type"])
+    scored = scored.join(previous_max_date(entries.withColumn("entry_date", F.col("_date"))), "entry_id", "left")
     q = F.col("change_quantity")
     checks = [
         (
