@@ -23,12 +23,8 @@ from stocksmith.streaming.receipts import receipt_inventory
 from tests.helpers import assert_same_rows
 
 
-def _split_copy(spark, source: str, target: str, streamed: str, order_col: str | None, copies: bool) -> None:
-    """Copy tables to ``target``; write ``streamed`` as two waves of files.
-
-    Returns after writing the first wave; the second wave is written by
-    ``_second_wave``.
-    """
+def _copy_others(spark, source: str, target: str, streamed: str) -> None:
+    """Copy every table but ``streamed`` to ``target``."""
     for name in TABLES + ("receipts",):
         if name != streamed:
             spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(
@@ -60,7 +56,7 @@ def _run_two_waves(spark, data_root, scratch, streamed, order_col, run, repeat_r
     source = os.path.join(data_root, "sf0.001")
     tables = os.path.join(scratch, "tables")
     out = os.path.join(scratch, "out")
-    _split_copy(spark, source, tables, streamed, order_col, repeat_rows)
+    _copy_others(spark, source, tables, streamed)
     first, second = _waves(spark, source, streamed, order_col, repeat_rows)
     target = os.path.join(tables, f"{streamed}.parquet")
     if order_col:
