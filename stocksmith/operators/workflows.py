@@ -30,6 +30,7 @@ from stocksmith.operators.commands import (
     validate_reorder_requests,
 )
 from stocksmith.operators.ids import next_id_base, number_in_order
+from stocksmith.sources.store import ensure_checkpoint_dir
 from stocksmith.sources.tables import Inventory
 
 RESTOCK = "Restock"
@@ -50,9 +51,16 @@ def _date_text(today) -> Column:
 
 
 def _numbered(results: DataFrame, accepted: Column) -> DataFrame:
-    """Add k (1-based, seq order) to accepted rows; NULL for the others."""
-    numbered = number_in_order(results.where(accepted).select("seq"), "seq", "k")
-    return results.join(numbered, "seq", "left")
+    """Add k (1-based, seq order) to accepted rows; NULL for the others.
+
+    The checked batch is checkpointed first: every table the workflow writes
+    derives from it, and the checkpoint keeps the lookups behind it from
+    running once per table.
+    """
+    ensure_checkpoint_dir(results.sparkSession)
+    checked = results.checkpoint(eager=True)
+    numbered = number_in_order(checked.where(accepted).select("seq"), "seq", "k")
+    return checked.join(numbered, "seq", "left")
 
 
 def add_products(inv: Inventory, commands: DataFrame, today=None) -> BatchResult:

@@ -18,10 +18,13 @@ import hashlib
 import json
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
+# tables of one version written at the same time
+MAX_CONCURRENT_WRITES = 4
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -112,11 +115,19 @@ def write_version(
     if is_committed(spark, version_dir):
         return False
     partition_by = partition_by or {}
-    for name, df in tables.items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         writer = df.write.mode("overwrite")
         if partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(os.path.join(version_dir, f"{name}.parquet"))
+
+    # the tables are independent Spark jobs; submitting them together lets
+    # small tables fill the slots that one large table leaves idle
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), MAX_CONCURRENT_WRITES))) as pool:
+        for _ in pool.map(write, tables.items()):
+            pass
     _mark_committed(spark, version_dir)
     return True
 
