@@ -4,7 +4,12 @@ The application keeps dates in text columns. A value counts as a date when,
 after trimming blanks, it reads year-month-day with a 4-digit year and a 1-2
 digit month and day, and names a real calendar day; anything else (``n/a``,
 ``31/12/2024``, ``2024-02-30``, empty text) becomes NULL instead of failing
-the job.
+the job. Year 0000 is not a calendar year (the era starts at year 1).
+
+Once the text has that shape, Spark's own string-to-date cast accepts it
+exactly when the day exists, and is several times cheaper per row than a
+pattern-based parser; the shape check keeps out what the cast would also
+accept (a bare year, a time part, signed or longer years).
 """
 
 from __future__ import annotations
@@ -23,7 +28,8 @@ def _col(c: str | Column) -> Column:
 def parse_date(c: str | Column) -> Column:
     """Parse date text; NULL when the text is not a valid calendar date."""
     text = F.trim(_col(c))
-    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "y-M-d")).cast("date")
+    shaped = text.rlike(ISO_DATE_TEXT) & ~text.startswith("0000")
+    return F.when(shaped, text.try_cast("date"))
 
 
 def is_bad_date(c: str | Column) -> Column:

@@ -84,10 +84,41 @@ def test_history_stacks_both_ledgers_with_product_supplier(inv):
 
 def test_bad_date_text_becomes_null(spark):
     df = spark.createDataFrame(
-        [("x",), ("2024-02-30",), (" 2025-7-4",), ("31/12/2024",), ("",), (None,), ("0000-00-00",)], "s string"
+        [
+            ("x",),
+            ("2024-02-30",),
+            (" 2025-7-4",),
+            ("31/12/2024",),
+            ("",),
+            (None,),
+            ("0000-00-00",),
+            ("0000-01-01",),
+            ("2024",),
+            ("2024-01-01 10:00",),
+            ("+2024-01-01",),
+            ("2024-1-1 ",),
+            ("2000-02-29",),
+            ("1900-02-29",),
+        ],
+        "s string",
     )
     got = [r.d for r in df.select(parse_date("s").alias("d")).collect()]
-    assert got == [None, None, dt.date(2025, 7, 4), None, None, None, None]
+    assert got == [
+        None,
+        None,
+        dt.date(2025, 7, 4),
+        None,
+        None,
+        None,
+        None,
+        None,
+        None,
+        None,
+        None,
+        dt.date(2024, 1, 1),
+        dt.date(2000, 2, 29),
+        None,
+    ]
 
 
 def test_name_resolution(spark, inv):
