@@ -220,3 +220,38 @@ def dead_stock_products(entries: DataFrame, products: DataFrame, months: int = R
         "stock_quantity",
         F.round(money_term("stock_quantity", "price"), 2).cast("double").alias("value"),
     )
+
+
+def stock_cover_days(entries: DataFrame, products: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
+    """Days each product's stock lasts at its recent rate of sale.
+
+    The rate is units sold in the dashboard's recent window divided by the
+    window's length in days (start and anchor inclusive). One row per
+    products row with an id: product_id, product_name, stock_quantity,
+    units_sold (0 without sales), daily_rate, and cover_days = stock /
+    daily_rate rounded to 0.1 day (NULL when nothing sold or no stock known).
+    """
+    from stocksmith.operators.kpis import recent_window_start
+
+    anchor = entries.select(F.max("entry_date")).scalar()
+    start = recent_window_start(entries, months)
+    days = F.datediff(anchor, start) + F.lit(1)
+    sold = (
+        sales(recent_entries(entries, months))
+        .where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum(abs_units()).alias("_units"))
+    )
+    rate = F.col("units_sold") / days
+    return (
+        products.where(F.col("product_id").isNotNull())
+        .select("product_id", "product_name", "stock_quantity")
+        .join(sold, "product_id", "left")
+        .withColumn("units_sold", F.coalesce("_units", F.lit(0)).cast("long"))
+        .withColumn("daily_rate", F.round(rate, 4))
+        .withColumn(
+            "cover_days",
+            F.when(rate > 0, F.round(F.try_divide(F.col("stock_quantity"), rate), 1)),
+        )
+        .select("product_id", "product_name", "stock_quantity", "units_sold", "daily_rate", "cover_days")
+    )

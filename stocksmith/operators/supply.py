@@ -237,3 +237,20 @@ def lead_time_by_supplier_product(lead_times: DataFrame) -> DataFrame:
             F.max("lead_days").alias("max_days"),
         )
     )
+
+
+def supplier_delivery_performance(lead_times: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per delivering supplier: received reorders matched to a delivery, how
+    many arrived within ``within_days`` days, the on-time share and the
+    average lead time. Received reorders with no later delivery form the
+    NULL-supplier row, with no on-time share."""
+    matched = F.col("lead_days").isNotNull()
+    return lead_times.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("reorders"),
+        F.count(F.when(matched, 1)).alias("delivered"),
+        F.count(F.when(F.col("lead_days") <= within_days, 1)).alias("on_time"),
+        F.round(
+            F.try_divide(F.count(F.when(F.col("lead_days") <= within_days, 1)), F.count(F.when(matched, 1))), 4
+        ).alias("on_time_share"),
+        F.round(F.avg("lead_days"), 2).alias("avg_lead_days"),
+    )

@@ -284,6 +284,18 @@ def reorder_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return supply.reorder_lead_time(inv.reorders, inv.shipments)
 
 
+def supplier_delivery_performance(spark: SparkSession, tables_dir: str, within_days: int = 30) -> DataFrame:
+    """On-time delivery per supplier, from matched reorder lead times."""
+    inv = _inv(spark, tables_dir)
+    return supply.supplier_delivery_performance(supply.reorder_lead_time(inv.reorders, inv.shipments), within_days)
+
+
+def stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of stock left per product at its recent rate of sale."""
+    inv = _inv(spark, tables_dir)
+    return sales.stock_cover_days(inv.stock_entries, inv.products, RECENT_MONTHS)
+
+
 # --- ledger --------------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stocksmith.operators import anomalies, forecast, sketches, supply
 from stocksmith.sources.schemas import PRODUCTS, REORDERS, SHIPMENTS, STOCK_ENTRIES
@@ -125,3 +126,34 @@ def test_anomaly_flags(spark):
     assert got[23] == {"zero_quantity", "bad_date"}
     assert got[24] == {"late_arrival"}
     assert not any(i in got for i in range(1, 11))
+
+
+def test_stock_cover_days(spark):
+    from stocksmith.operators import sales
+
+    rows = [
+        (1, 1, -30, "Sale", "2025-03-01"),
+        (2, 1, -60, "sale", "2025-05-31"),
+        (3, 2, 10, "Restock", "2025-05-01"),
+        (4, 1, -500, "Sale", "2025-01-01"),
+        (5, None, -5, "Sale", "2025-04-01"),
+    ]
+    products = spark.createDataFrame(
+        [(1, "A", "T", 1.0, 180, 1, 1), (2, "B", "T", 1.0, 5, 1, 1), (None, "C", "T", 1.0, 5, 1, 1)], PRODUCTS
+    )
+    got = {r.product_id: r for r in sales.stock_cover_days(_entries(spark, rows), products).collect()}
+    days = (dt.date(2025, 5, 31) - dt.date(2025, 2, 28)).days + 1
+    assert got[1].units_sold == 90
+    assert got[1].cover_days == round(180 / (90 / days), 1)
+    assert got[2].units_sold == 0 and got[2].cover_days is None
+    assert set(got) == {1, 2}
+
+
+def test_supplier_delivery_performance(spark):
+    lead = spark.createDataFrame(
+        [(1, 5, 2), (2, 5, 45), (3, 6, 2), (4, 6, None)], "reorder_id long, supplier_id long, lead_days int"
+    ).withColumn("supplier_id", F.when(F.col("lead_days").isNull(), None).otherwise(F.col("supplier_id")))
+    got = {r.supplier_id: r for r in supply.supplier_delivery_performance(lead, 30).collect()}
+    assert (got[5].reorders, got[5].delivered, got[5].on_time, got[5].on_time_share) == (2, 2, 1, 0.5)
+    assert (got[6].on_time_share, got[6].avg_lead_days) == (1.0, 2.0)
+    assert got[None].delivered == 0 and got[None].on_time_share is None
