@@ -13,9 +13,8 @@ A movement is flagged when any of these holds:
 * 'late_arrival': dated more than ``LATE_DAYS`` days before a movement that
   arrived earlier (smaller entry_id).
 
-Quartiles come from one ``percentile_approx`` per (product, type), which
-keeps a bounded sketch per group and merges it map-side, so a hot product
-costs no more memory than any other.
+Quartiles are exact: movements are first counted per distinct quantity,
+so a hot product costs one row per distinct quantity, not one per movement.
 """
 
 from __future__ import annotations
@@ -31,37 +30,54 @@ IQR_FACTOR = 10.0
 LATE_DAYS = 30
 
 
+def _type_quartiles(entries: DataFrame) -> DataFrame:
+    """Per (product_id, stored change_type): q1 and q3 of |quantity| over the
+    product's movements of the same type group.
+
+    Movements are counted per (product, stored spelling, units) with a hash
+    aggregate, so a hot product becomes one row per distinct quantity. The
+    spellings are folded under the collation on that small table, and the
+    quartiles are read off the cumulative counts (the value at rank
+    ceil(q x n)).
+    """
+    counts = (
+        entries.where(F.col("_units").isNotNull())
+        .groupBy("product_id", "change_type", "_units")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    group = ["product_id", "_type"]
+    folded = counts.withColumn("_type", ci("change_type"))
+    dist = folded.groupBy(*group, "_units").agg(F.sum("_c").alias("_c"))
+    running = Window.partitionBy(*group).orderBy("_units").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = dist.select("*", F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(Window.partitionBy(*group)).alias("_n"))
+    quartiles = cum.groupBy(*group).agg(
+        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * 0.25), F.col("_units"))).alias("_q1"),
+        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * 0.75), F.col("_units"))).alias("_q3"),
+    )
+    spellings = folded.select("product_id", "change_type", "_type").distinct()
+    return spellings.join(quartiles, ["product_id", "_type"]).drop("_type")
+
+
 def ledger_anomaly_flags(raw_entries: DataFrame, products: DataFrame) -> DataFrame:
     """Flagged movements: the five stored columns (date parsed) and ``flags``.
 
-    Movement types are grouped by a canonical spelling (the smallest spelling
-    of each case- and accent-insensitive group), looked up from the distinct
-    stored spellings, so the per-(product, type) quartiles hash-aggregate on
-    plain strings. Quartiles and the known-product flag are combined into
-    one small table per (product, type) before they meet the ledger.
+    The ledger meets two small tables: quartiles per (product, stored type
+    spelling) with the known-product flag, joined on plain keys, and the
+    latest earlier date per entry id.
     """
     entries = raw_entries.withColumn("_date", parse_date("entry_date")).withColumn(
         "_units", F.abs(F.col("change_quantity").cast("long"))
     )
-    spellings = entries.select("change_type").distinct()
-    canonical = spellings.withColumn("_type", F.min("change_type").over(Window.partitionBy(ci("change_type"))))
-    typed_rows = entries.join(canonical, entries["change_type"].eqNullSafe(canonical["change_type"]), "left").drop(
-        canonical["change_type"]
-    )
-    keys = ["product_id", "_type"]
-    quartiles = (
-        typed_rows.where(F.col("_units").isNotNull())
-        .groupBy(*keys)
-        .agg(F.percentile_approx("_units", [0.25, 0.75], 1000).alias("_q"))
-        .select(*keys, F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q3"))
-    )
     known = products.where(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn(
         "_known", F.lit(True)
     )
-    stats = typed_rows.select(*keys).distinct().join(quartiles, keys, "left").join(known, "product_id", "left")
-    scored = typed_rows.join(stats, entries["product_id"].eqNullSafe(stats["product_id"]) & typed_rows["_type"].eqNullSafe(stats["_type"]), "left")
-    scored = scored.drop(stats["product_id"]).drop(stats["_type"])
-    scored = scored.join(previous_max_date(entries.withColumn("entry_date", F.col("_date"))), "entry_id", "left")
+    stats = _type_quartiles(entries).join(known, "product_id", "left")
+    keyed = entries.join(
+        stats,
+        entries["product_id"].eqNullSafe(stats["product_id"]) & entries["change_type"].eqNullSafe(stats["change_type"]),
+        "left",
+    ).drop(stats["product_id"]).drop(stats["change_type"])
+    scored = keyed.join(previous_max_date(entries.withColumn("entry_date", F.col("_date"))), "entry_id", "left")
     q = F.col("change_quantity")
     checks = [
         (
