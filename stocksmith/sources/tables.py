@@ -71,3 +71,26 @@ def read_inventory(spark: SparkSession, tables_dir: str, parse_dates: bool = Tru
 def read_commands(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A command batch (new_products, reorder_requests or receipts)."""
     return read_table(spark, tables_dir, name)
+
+
+def align(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` in a table's stored column order and types (missing columns NULL)."""
+    from pyspark.sql import functions as F
+
+    schema = RAW_SCHEMAS.get(name) or COMMAND_SCHEMAS[name]
+    present = set(rows.columns)
+    return rows.select(
+        [
+            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def append_rows(rows: DataFrame, tables_dir: str, name: str) -> None:
+    """Append rows to a table stored as a folder of Parquet parts.
+
+    The rows are brought to the table's stored layout first. Each append is
+    one Spark job whose files become visible together when the job commits.
+    """
+    align(rows, name).write.mode("append").parquet(table_path(tables_dir, name))

@@ -23,3 +23,14 @@ def test_register_tables_exposes_a_folder_to_sql(spark, data_root):
     register_tables(spark, os.path.join(data_root, "sf0.001"))
     raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "stock_entries.parquet")).count()
     assert spark.sql("SELECT count(*) FROM stock_entries").first()[0] == raw
+
+
+def test_append_rows_keeps_stored_layout(spark, tmp_path):
+    from stocksmith.sources.tables import append_rows, read_table
+
+    folder = str(tmp_path)
+    first = spark.createDataFrame([(1, 2, 3)], "product_id long, reorder_id long, reorder_quantity int")
+    append_rows(first, folder, "reorders")
+    append_rows(spark.createDataFrame([(9,)], "reorder_id long"), folder, "reorders")
+    rows = sorted(tuple(r) for r in read_table(spark, folder, "reorders").collect())
+    assert rows == [(2, 1, 3, None, None), (9, None, None, None, None)]
