@@ -59,3 +59,50 @@ def next_id_base(df: DataFrame, id_col: str) -> int:
     """The current maximum of ``id_col``, 0 for an empty table or all NULLs."""
     value = df.agg(F.max(id_col)).first()[0]
     return int(value) if value is not None else 0
+
+
+def rank_within(df: DataFrame, group_col: str, value_col: str, out_col: str = "rank") -> DataFrame:
+    """SQL ``rank()`` of ``value_col`` descending within each ``group_col`` group.
+
+    A window partitioned by the group would rank a group holding a third of
+    the rows in a single task. Instead rows are range-partitioned by (group,
+    value descending), so a large group spans many partitions; equal
+    (group, value) keys always land in the same partition, so ties never
+    straddle a boundary. Each partition ranks its rows locally, and a small
+    table of (partition, group) counts gives each group's rows in earlier
+    partitions - all of which have a strictly greater value. ``value_col``
+    must not be NULL.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    placed = (
+        df.repartitionByRange(n_parts, F.col(group_col).asc_nulls_first(), F.col(value_col).desc())
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = placed.withColumn(
+        "_local", F.rank().over(Window.partitionBy("_part", group_col).orderBy(F.col(value_col).desc()))
+    )
+    # one row per (partition, group) present in it: bounded by partitions x groups per partition
+    before = (
+        placed.groupBy("_part", group_col)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn(
+            "_before",
+            F.coalesce(
+                F.sum("_rows").over(
+                    Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ),
+        )
+        .drop("_rows")
+    )
+    before = before.withColumnRenamed("_part", "_bpart").withColumnRenamed(group_col, "_bgroup")
+    joined = local.join(
+        before, (local["_part"] == before["_bpart"]) & local[group_col].eqNullSafe(before["_bgroup"])
+    )
+    return joined.withColumn(out_col, (F.col("_before") + F.col("_local")).cast("int")).drop(
+        "_part", "_local", "_before", "_bpart", "_bgroup"
+    )

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksmith.functions import ci, ci_eq, first_spelling, money, money_term, months_before
+from stocksmith.operators.ids import rank_within
+from stocksmith.sources.store import ensure_checkpoint_dir
 from stocksmith.operators.kpis import RECENT_MONTHS, RESTOCK, SALE, abs_units, recent_entries
 
 
@@ -156,12 +158,15 @@ def sales_rank_within_category(entries: DataFrame, products: DataFrame, months:
         first_spelling("category").alias("category"),
         money(F.sum("_value")).alias("value"),
     )
-    by_cat = Window.partitionBy("_cat").orderBy(F.col("value").desc())
-    return per_product.select(
-        F.min("category").over(Window.partitionBy("_cat")).alias("category"),
-        "product_id",
-        "value",
-        F.rank().over(by_cat).cast("int").alias("rank"),
+    # one row per (category, product): materialized once, since the range
+    # sampling, the ranking and the spelling lookup all read it
+    ensure_checkpoint_dir(per_product.sparkSession)
+    per_product = per_product.checkpoint(eager=True)
+    # the shown spelling is the group's smallest; one row per group, joined back
+    spelling = per_product.groupBy("_cat").agg(F.min("category").alias("_shown"))
+    ranked = rank_within(per_product, "_cat", "value")
+    return ranked.join(spelling, ranked["_cat"].eqNullSafe(spelling["_cat"])).select(
+        F.col("_shown").alias("category"), "product_id", "value", "rank"
     )
 
 
