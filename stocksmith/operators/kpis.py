@@ -79,19 +79,15 @@ def not_in_pending(products: DataFrame, reorders: DataFrame, statuses: tuple[str
         term = ci_eq("status", s)
         status_match = term if status_match is None else status_match | term
     pending = reorders.where(status_match).select("product_id")
-    guards = pending.agg(
-        F.max(F.col("product_id").isNull().cast("int")).alias("_has_null"),
-        F.count(F.lit(1)).alias("_size"),
-    )
-    kept = products.join(pending.where(F.col("product_id").isNotNull()).distinct(), "product_id", "left_anti")
-    return (
-        kept.crossJoin(F.broadcast(guards))
-        .where(
-            (F.coalesce(F.col("_has_null"), F.lit(0)) == 0)
-            & ((F.col("_size") == 0) | F.col("product_id").isNotNull())
+    # one scalar subquery: does the set hold a NULL, and is it empty
+    guards = pending.select(
+        F.struct(
+            F.coalesce(F.max(F.col("product_id").isNull().cast("int")), F.lit(0)).alias("has_null"),
+            F.count(F.lit(1)).alias("size"),
         )
-        .drop("_has_null", "_size")
-    )
+    ).scalar()
+    kept = products.join(pending.where(F.col("product_id").isNotNull()).distinct(), "product_id", "left_anti")
+    return kept.where((guards["has_null"] == 0) & ((guards["size"] == 0) | F.col("product_id").isNotNull()))
 
 
 def low_stock_products(products: DataFrame, reorders: DataFrame) -> DataFrame:
@@ -122,22 +118,15 @@ def low_stock_no_pending(products: DataFrame, reorders: DataFrame) -> DataFrame:
 
 def dashboard_kpis(inv) -> DataFrame:
     """The six figures as one row, in dashboard order."""
-    suppliers = inv.suppliers.agg(F.count(F.lit(1)).alias("total_suppliers"))
-    products = total_products(inv.products).crossJoin(total_categories(inv.products))
-    values = movement_values(inv.stock_entries, inv.products)
-    low = low_stock_products(inv.products, inv.reorders).agg(
-        F.count(F.lit(1)).alias("low_stock_no_pending")
-    )
-    return (
-        suppliers.crossJoin(products)
-        .crossJoin(values)
-        .crossJoin(low)
-        .select(
-            "total_suppliers",
-            "total_products",
-            "total_categories",
-            "sales_value",
-            "restock_value",
-            "low_stock_no_pending",
-        )
+    # each figure is a one-row aggregate; the others join the first as scalar subqueries
+    values = movement_values(inv.stock_entries, inv.products).select(
+        F.struct("sales_value", "restock_value")
+    ).scalar()
+    return total_suppliers(inv.suppliers).select(
+        "total_suppliers",
+        total_products(inv.products).scalar().alias("total_products"),
+        total_categories(inv.products).scalar().alias("total_categories"),
+        values["sales_value"].alias("sales_value"),
+        values["restock_value"].alias("restock_value"),
+        low_stock_no_pending(inv.products, inv.reorders).scalar().alias("low_stock_no_pending"),
     )
