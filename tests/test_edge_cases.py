@@ -190,3 +190,17 @@ def test_ambiguous_reorder_is_rejected(spark):
     assert row.shipment_id is None
     assert result.inventory.shipments.count() == 1
     assert result.inventory.reorders.where(F.col("status") == "Received").count() == 0
+
+
+def test_labels_map_back_to_reorder_ids(spark, inv):
+    labels = lookups.reorder_labels(inv.reorders, inv.products)
+    got = {r.label: r.reorder_id for r in labels.collect()}
+    assert got == {"ID 1 - Widget": 1, "ID 2 - widget": 2, "ID 3 - Mug": 3}
+    chosen = spark.createDataFrame([("ID 2 - widget",), ("ID 9 - Nothing",)], "label string")
+    back = {r.label: r.reorder_id for r in lookups.reorder_ids_for_labels(labels, chosen).collect()}
+    assert back == {"ID 2 - widget": 2, "ID 9 - Nothing": None}
+
+
+def test_labels_print_missing_values_as_none(spark):
+    inv = edge_inventory(spark, reorders=[(None, 1, 5, "2024-05-01", "Ordered")], products=[(1, None, "Tools", 1.0, 1, 1, 1)])
+    assert [r.label for r in lookups.reorder_labels(inv.reorders, inv.products).collect()] == ["ID None - None"]

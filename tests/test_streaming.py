@@ -52,8 +52,8 @@ def scratch(tmp_path):
     return str(tmp_path)
 
 
-def _run_two_waves(spark, data_root, scratch, streamed, order_col, run, repeat_rows=False):
-    source = os.path.join(data_root, "sf0.001")
+def _run_two_waves(spark, data_root, scratch, streamed, order_col, run, repeat_rows=False, folder="sf0.001"):
+    source = os.path.join(data_root, folder)
     tables = os.path.join(scratch, "tables")
     out = os.path.join(scratch, "out")
     _copy_others(spark, source, tables, streamed)
@@ -110,16 +110,20 @@ def test_status_counts_over_restarts(spark, data_root, scratch):
     assert_same_rows(got.collect(), want.collect(), "stream_reorder_status_counts")
 
 
-def test_clean_ledger_never_appends_a_row_twice(spark, data_root, scratch):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_clean_ledger_never_appends_a_row_twice(spark, data_root, scratch, folder):
     tables, _, got = _run_two_waves(
-        spark, data_root, scratch, "stock_entries", None, streams.stream_ledger_dedup_sink, repeat_rows=True
+        spark, data_root, scratch, "stock_entries", None, streams.stream_ledger_dedup_sink, repeat_rows=True, folder=folder
     )
     want = batch.dedupe_stock_entries(spark, tables, out_dir=os.path.join(scratch, "dedupe"))
     assert_same_rows(got.collect(), want.collect(), "stream_ledger_dedup_sink")
 
 
-def test_receipts_stream_equals_batch(spark, data_root, scratch):
-    tables, out, got = _run_two_waves(spark, data_root, scratch, "receipts", "seq", streams.stream_receive_reorders)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_receipts_stream_equals_batch(spark, data_root, scratch, folder):
+    tables, out, got = _run_two_waves(
+        spark, data_root, scratch, "receipts", "seq", streams.stream_receive_reorders, folder=folder
+    )
     inv = read_inventory(spark, tables, parse_dates=False)
     whole = workflows.receive_reorders(inv, read_commands(spark, tables, "receipts"), streams.BUSINESS_DATE)
     assert_same_rows(got.collect(), whole.results.collect(), "results")
