@@ -12,14 +12,16 @@ at once with the same end state as applying the commands one by one:
 * new rows are stamped with one business date per batch, so a rerun of the
   same batch writes the same rows.
 
-Each workflow returns a ``BatchResult``: one result row per command and the
-new inventory tables in their stored layout (dates as ISO text).
+Each workflow returns a ``BatchResult``: one result row per command, the
+tables it updated in place (``replaced``), the rows it appended to others
+(``appended``), and for convenience the whole new inventory in its stored
+layout (dates as ISO text).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +44,8 @@ RECEIVED = "Received"
 class BatchResult:
     results: DataFrame
     inventory: Inventory
+    replaced: dict[str, DataFrame] = field(default_factory=dict)
+    appended: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def _date_text(today) -> Column:
@@ -117,6 +121,7 @@ def add_products(inv: Inventory, commands: DataFrame, today=None) -> BatchResult
             shipments=inv.shipments.unionByName(new_shipments),
             stock_entries=inv.stock_entries.unionByName(new_entries),
         ),
+        appended={"products": new_products, "shipments": new_shipments, "stock_entries": new_entries},
     )
 
 
@@ -134,10 +139,14 @@ def place_reorders(inv: Inventory, requests: DataFrame, today=None) -> BatchResu
         _date_text(today).alias("reorder_date"),
         F.lit(ORDERED).alias("status"),
     )
-    return BatchResult(results, inv.with_tables(reorders=inv.reorders.unionByName(new_rows)))
+    return BatchResult(
+        results, inv.with_tables(reorders=inv.reorders.unionByName(new_rows)), appended={"reorders": new_rows}
+    )
 
 
-def receive_reorders(inv: Inventory, receipts: DataFrame, today=None, strict: bool = False) -> BatchResult:
+def receive_reorders(
+    inv: Inventory, receipts: DataFrame, today=None, strict: bool = False, id_bases: dict[str, int] | None = None
+) -> BatchResult:
     """Apply receipts: mark reorders received, raise stock, book the goods.
 
     Without ``strict`` the receipts apply with no guard, as the application's
@@ -150,6 +159,9 @@ def receive_reorders(inv: Inventory, receipts: DataFrame, today=None, strict: bo
     With ``strict`` a receipt is 'skipped' first when its reorder_id is NULL,
     unknown, already 'Received' before the batch, or repeats an earlier
     receipt's reorder_id in seq order.
+
+    ``id_bases`` may give the current maximum shipment_id and entry_id when
+    the caller already knows them, sparing a scan of both ledgers.
     """
     resolved = resolve_receipts_detail(receipts, inv.reorders, inv.products)
     reason = F.when(F.col("reorder_matches") > 1, F.lit("ambiguous_reorder")).when(
@@ -171,8 +183,12 @@ def receive_reorders(inv: Inventory, receipts: DataFrame, today=None, strict: bo
         reason = F.when(skipped, F.lit("skipped")).otherwise(reason)
     checked = resolved.withColumn("reject_reason", reason)
     numbered = _numbered(checked, F.col("reject_reason").isNull())
-    base_s = next_id_base(inv.shipments, "shipment_id")
-    base_e = next_id_base(inv.stock_entries, "entry_id")
+    if id_bases is None:
+        id_bases = {
+            "shipments": next_id_base(inv.shipments, "shipment_id"),
+            "stock_entries": next_id_base(inv.stock_entries, "entry_id"),
+        }
+    base_s, base_e = id_bases["shipments"], id_bases["stock_entries"]
     applied_flag = F.col("k").isNotNull()
 
     def if_applied(c: str) -> Column:
@@ -248,4 +264,6 @@ def receive_reorders(inv: Inventory, receipts: DataFrame, today=None, strict: bo
             shipments=inv.shipments.unionByName(new_shipments),
             stock_entries=inv.stock_entries.unionByName(new_entries),
         ),
+        replaced={"reorders": reorders, "products": products},
+        appended={"shipments": new_shipments, "stock_entries": new_entries},
     )

@@ -1,11 +1,16 @@
 """Jobs that write tables: loads, snapshots and the three write workflows.
 
-Each job writes its tables into one version folder with ``write_version``:
-all tables are written, then the folder is marked committed. A rerun of a
-committed run writes nothing and returns the stored result; a rerun after a
-stop rewrites the unfinished folder. By default the folder sits under the
-session's ``spark.checkpoint.dir`` and is keyed by the input folder and the
-job's parameters; pass ``out_dir`` to choose it.
+Each job writes its tables into one version folder: all tables are written,
+then the folder is marked committed. A rerun of a committed run writes
+nothing and returns the stored result; a rerun after a stop rewrites the
+unfinished folder. By default the folder sits under the session's
+``spark.checkpoint.dir`` and is keyed by the input folder and the job's
+parameters; pass ``out_dir`` to choose it.
+
+A workflow's version holds only what the batch changed: the tables it
+updated in place, whole, and the rows it appended to the others, plus one
+result row per command. ``applied_inventory`` reads the input folder with
+the version applied.
 """
 
 from __future__ import annotations
@@ -19,8 +24,9 @@ from stocksmith.functions.dates import is_bad_date
 from stocksmith.operators import history, kpis, ledger, quality, workflows
 from stocksmith.plans.params import BUSINESS_DATE
 from stocksmith.sources import read_commands, read_inventory, typed
+from stocksmith.sources.tables import Inventory, read_applied_inventory
 from stocksmith.sources.schemas import DATE_COLUMNS, TABLES
-from stocksmith.sources.store import output_dir, read_version_table, write_version
+from stocksmith.sources.store import output_dir, read_version_table, write_batch, write_version
 
 
 def _out(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None, *params) -> str:
@@ -108,18 +114,22 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def _apply(spark, out: str, result: workflows.BatchResult) -> DataFrame:
-    tables = dict(result.inventory.tables())
-    tables["results"] = result.results
-    write_version(spark, out, tables)
+    write_batch(spark, out, result.replaced, result.appended, {"results": result.results})
     return read_version_table(spark, out, "results")
 
 
+def applied_inventory(spark: SparkSession, tables_dir: str, out_dir: str) -> Inventory:
+    """The tables of ``tables_dir`` after the committed batch in ``out_dir``."""
+    return read_applied_inventory(spark, tables_dir, [out_dir])
+
+
 def add_products(
     spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Apply the folder's new_products batch; one result row per command.
 
-    The new version folder holds all five tables and ``results``.
+    The version folder holds the appended products, opening shipments and
+    opening entries, and ``results``.
     """
     out = _out(spark, "add_products", tables_dir, out_dir, today)
     if not _committed(spark, out):
@@ -180,9 +190,8 @@ def _committed(spark: SparkSession, out: str) -> bool:
 
 def _version_table(spark: SparkSession, job, tables_dir: str, table: str, today, out_dir: str | None) -> DataFrame:
     job(spark, tables_dir, today=today, out_dir=out_dir)
-    name = job.__name__
-    out = _out(spark, name, tables_dir, out_dir, today)
-    return read_version_table(spark, out, table)
+    out = _out(spark, job.__name__, tables_dir, out_dir, today)
+    return applied_inventory(spark, tables_dir, out).table(table)
 
 
 def add_products_shipments(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None) -> DataFrame:

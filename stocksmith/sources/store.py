@@ -132,6 +132,48 @@ def write_version(
     return True
 
 
+APPENDED_SUFFIX = ".appended"
+
+
+def write_batch(
+    spark: SparkSession,
+    version_dir: str,
+    replaced: Mapping[str, DataFrame],
+    appended: Mapping[str, DataFrame],
+    extra: Mapping[str, DataFrame] | None = None,
+) -> bool:
+    """Write one batch's changes as a version: a table the batch updated in
+    place is written whole (``<name>.parquet``); a table it only appended to
+    gets just the new rows (``<name>.appended.parquet``). Nothing else is
+    copied, so a batch costs what it changes, not the size of the ledgers.
+    ``extra`` holds other outputs, such as per-command results.
+    """
+    tables = dict(replaced)
+    tables.update({f"{name}{APPENDED_SUFFIX}": df for name, df in appended.items()})
+    tables.update(extra or {})
+    return write_version(spark, version_dir, tables)
+
+
+def read_applied(spark: SparkSession, base_dir: str, version_dirs, names, schemas) -> dict[str, DataFrame]:
+    """Tables after applying committed versions, in order, to the base folder.
+
+    For each table: a version that wrote it whole replaces what came before;
+    a version that appended to it adds its rows.
+    """
+    from stocksmith.sources.tables import table_path
+
+    frames = {name: spark.read.schema(schemas[name]).parquet(table_path(base_dir, name)) for name in names}
+    for version in version_dirs:
+        for name in names:
+            whole = os.path.join(version, f"{name}.parquet")
+            added = os.path.join(version, f"{name}{APPENDED_SUFFIX}.parquet")
+            if exists(spark, whole):
+                frames[name] = spark.read.schema(schemas[name]).parquet(whole)
+            if exists(spark, added):
+                frames[name] = frames[name].unionByName(spark.read.schema(schemas[name]).parquet(added))
+    return frames
+
+
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty if it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -68,6 +68,13 @@ def read_inventory(spark: SparkSession, tables_dir: str, parse_dates: bool = Tru
     return inv.typed() if parse_dates else inv
 
 
+def read_applied_inventory(spark: SparkSession, base_dir: str, version_dirs) -> Inventory:
+    """The inventory after committed batch versions, applied in order to a base folder."""
+    from stocksmith.sources.store import read_applied
+
+    return Inventory(**read_applied(spark, base_dir, list(version_dirs), TABLES, RAW_SCHEMAS))
+
+
 def read_commands(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A command batch (new_products, reorder_requests or receipts)."""
     return read_table(spark, tables_dir, name)

@@ -1,8 +1,11 @@
 """Receipts applied continuously, one table version per micro-batch.
 
-Micro-batch ``b`` reads the newest version committed before it (or the base
-tables), applies its receipts with the batch workflow, and writes all five
-tables plus its result rows into version ``b``. Because new ids continue from
+Micro-batch ``b`` reads the base tables with every version committed before
+it applied, runs the batch workflow on its receipts, and writes version
+``b``: products and reorders whole (they are updated in place), only the new
+shipments and entries, and its result rows. The ledgers are never copied,
+and their current maximum ids are kept between micro-batches instead of
+being rescanned. Because new ids continue from
 the current maxima and stock changes add up, applying the receipts in
 several consecutive batches gives the same final tables and result rows as
 applying them in one. A batch replayed after a restart finds its own version
@@ -15,30 +18,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocksmith.operators.ids import next_id_base
 from stocksmith.operators.workflows import receive_reorders
-from stocksmith.sources.schemas import RAW_SCHEMAS, TABLES
-from stocksmith.sources.store import write_version
-from stocksmith.sources.tables import Inventory, read_inventory
+from stocksmith.sources.schemas import ID_COLUMNS
+from stocksmith.sources.store import APPENDED_SUFFIX, write_batch
+from stocksmith.sources.tables import Inventory, read_applied_inventory, read_table
 from stocksmith.streaming.sinks import batch_dir, committed_batches
 
-RESULT_COLUMNS = ["seq", "reorder_id", "reject_reason", "product_id", "quantity", "supplier_id", "shipment_id", "entry_id"]
-
+LEDGERS = ("shipments", "stock_entries")
 
-def _read_version(spark: SparkSession, version_dir: str) -> Inventory:
-    return Inventory(
-        **{
-            name: spark.read.schema(RAW_SCHEMAS[name]).parquet(os.path.join(version_dir, f"{name}.parquet"))
-            for name in TABLES
-        }
-    )
+RESULT_COLUMNS = ["seq", "reorder_id", "reject_reason", "product_id", "quantity", "supplier_id", "shipment_id", "entry_id"]
 
 
 def current_inventory(spark: SparkSession, base_dir: str, out_dir: str, before: int | None = None) -> Inventory:
-    """The newest committed version (before batch ``before``), else the base tables."""
+    """The base tables with every version committed before batch ``before`` applied."""
     ids = [b for b in committed_batches(spark, out_dir) if before is None or b < before]
-    if not ids:
-        return read_inventory(spark, base_dir, parse_dates=False)
-    return _read_version(spark, batch_dir(out_dir, ids[-1]))
+    return read_applied_inventory(spark, base_dir, [batch_dir(out_dir, b) for b in ids])
 
 
 class ReceiptApplier:
@@ -49,17 +44,45 @@ class ReceiptApplier:
         self.out_dir = out_dir
         self.today = today
         self.strict = strict
+        self._base_max: dict[str, int] | None = None
+        self._batch_max: dict[int, dict[str, int]] = {}
+
+    def _id_bases(self, spark: SparkSession, batches: list[int]) -> dict[str, int]:
+        """Maximum ids of the ledgers: the base scanned once per run, each
+        committed batch's appended rows once."""
+        if self._base_max is None:
+            self._base_max = {
+                name: next_id_base(read_table(spark, self.base_dir, name), ID_COLUMNS[name]) for name in LEDGERS
+            }
+        bases = dict(self._base_max)
+        for b in batches:
+            if b not in self._batch_max:
+                folder = batch_dir(self.out_dir, b)
+                self._batch_max[b] = {
+                    name: next_id_base(
+                        spark.read.parquet(os.path.join(folder, f"{name}{APPENDED_SUFFIX}.parquet")), ID_COLUMNS[name]
+                    )
+                    for name in LEDGERS
+                }
+            for name in LEDGERS:
+                bases[name] = max(bases[name], self._batch_max[b][name])
+        return bases
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = batch_dir(self.out_dir, batch_id)
-        if batch_id in committed_batches(spark, self.out_dir):
+        committed = committed_batches(spark, self.out_dir)
+        if batch_id in committed:
             return
-        inv = current_inventory(spark, self.base_dir, self.out_dir, before=batch_id)
-        applied = receive_reorders(inv, batch, self.today, self.strict)
-        tables = dict(applied.inventory.tables())
-        tables["results"] = applied.results.select(*RESULT_COLUMNS)
-        write_version(spark, target, tables)
+        earlier = [b for b in committed if b < batch_id]
+        inv = read_applied_inventory(spark, self.base_dir, [batch_dir(self.out_dir, b) for b in earlier])
+        applied = receive_reorders(inv, batch, self.today, self.strict, self._id_bases(spark, earlier))
+        write_batch(
+            spark,
+            batch_dir(self.out_dir, batch_id),
+            applied.replaced,
+            applied.appended,
+            {"results": applied.results.select(*RESULT_COLUMNS)},
+        )
 
 
 def receipt_results(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_workflow_rerun_applies_batch_once(spark, data_root, out_dir):
     first = sorted(tuple(r) for r in batch.receive_reorders(spark, tables, out_dir=out_dir).collect())
     again = sorted(tuple(r) for r in batch.receive_reorders(spark, tables, out_dir=out_dir).collect())
     assert first == again
-    new = read_inventory(spark, out_dir, parse_dates=False)
+    new = batch.applied_inventory(spark, tables, out_dir)
     old = read_inventory(spark, tables, parse_dates=False)
     applied = sum(1 for r in first if r[6] is not None)
     assert new.shipments.count() == old.shipments.count() + applied
@@ -56,7 +56,19 @@ def test_add_products_version_holds_new_rows(spark, data_root, out_dir):
     tables = os.path.join(data_root, "sf0.001")
     results = batch.add_products(spark, tables, out_dir=out_dir)
     accepted = results.where(F.col("reject_reason").isNull()).count()
-    new = read_inventory(spark, out_dir, parse_dates=False)
+    new = batch.applied_inventory(spark, tables, out_dir)
     old = read_inventory(spark, tables, parse_dates=False)
     assert new.products.count() == old.products.count() + accepted
     assert new.shipments.where(F.col("shipment_date") == "2026-01-02").count() >= accepted
+
+
+def test_workflow_versions_hold_only_changes(spark, data_root, out_dir):
+    import os as _os
+
+    tables = _os.path.join(data_root, "sf0.001")
+    results = batch.receive_reorders(spark, tables, out_dir=out_dir)
+    applied = results.where(F.col("shipment_id").isNotNull()).count()
+    assert read_version_table(spark, out_dir, "shipments.appended").count() == applied
+    assert read_version_table(spark, out_dir, "stock_entries.appended").count() == applied
+    assert not _os.path.exists(_os.path.join(out_dir, "shipments.parquet"))
+    assert not _os.path.exists(_os.path.join(out_dir, "suppliers.parquet"))
