@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksmith.sources.schemas import DATE_COLUMNS, ID_COLUMNS, RAW_SCHEMAS, TABLES
-from stocksmith.sources.store import read_version_table, write_version
+from stocksmith.sources.store import is_committed, read_version_table, write_version
 from stocksmith.sources.tables import typed
 
 DEFAULT_PARTITIONS = 16
@@ -153,8 +153,8 @@ def export_tables(
 
 
 def lake_tables(spark: SparkSession, lake_dir: str) -> dict[str, DataFrame]:
-    """The five tables of a lake folder (as written by the load or import jobs)."""
-    return {
-        name: spark.read.parquet(os.path.join(lake_dir, f"{name}.parquet"))
-        for name in TABLES
-    }
+    """The five tables of a lake folder: a committed version written by the
+    load or import jobs, or a plain folder of tables."""
+    if is_committed(spark, lake_dir):
+        return {name: read_version_table(spark, lake_dir, name) for name in TABLES}
+    return {name: spark.read.parquet(os.path.join(lake_dir, f"{name}.parquet")) for name in TABLES}

@@ -1,11 +1,13 @@
 """Where jobs write, and how a batch is written exactly once.
 
 Parquet folders cannot be updated in place, and overwriting a folder that the
-same plan reads destroys the input. A batch job therefore writes every table
+same plan reads destroys the input. A batch job therefore writes the tables
 it changes into a *new* version folder, and marks the version committed only
-after all tables are written. A rerun of a committed batch does nothing; a
-rerun after a stop rewrites the unfinished version from scratch. Callers switch
-to the new folder only once it is committed.
+after all tables are written. Each attempt writes into a fresh subfolder of
+its own, and the commit marker names the attempt that completed, so nothing
+is ever overwritten or deleted: a rerun of a committed batch does nothing, a
+rerun after a stop starts a new attempt, and readers only ever see the
+committed one.
 
 Scratch and output folders live under the session's ``spark.checkpoint.dir``,
 the shared folder a cluster names for reliable checkpoints, so that every
@@ -17,12 +19,14 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
+ATTEMPT_PREFIX = "_attempt="
 # tables of one version written at the same time
 MAX_CONCURRENT_WRITES = 4
 
@@ -95,9 +99,35 @@ def is_committed(spark: SparkSession, version_dir: str) -> bool:
     return exists(spark, os.path.join(version_dir, COMMIT_MARKER))
 
 
-def _mark_committed(spark: SparkSession, version_dir: str) -> None:
+def committed_attempt(spark: SparkSession, version_dir: str) -> str:
+    """The subfolder holding the committed attempt of a version."""
     fs, hpath = _fs_and_path(spark, os.path.join(version_dir, COMMIT_MARKER))
-    fs.create(hpath, True).close()
+    stream = fs.open(hpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")).strip()
+    finally:
+        stream.close()
+
+
+def _mark_committed(spark: SparkSession, version_dir: str, attempt: str) -> None:
+    fs, hpath = _fs_and_path(spark, os.path.join(version_dir, COMMIT_MARKER))
+    if fs.exists(hpath):
+        return
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(attempt.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def version_path(spark: SparkSession, version_dir: str, name: str) -> str:
+    """Path of a table in the committed attempt of a version."""
+    return os.path.join(version_dir, committed_attempt(spark, version_dir), f"{name}.parquet")
+
+
+def version_has(spark: SparkSession, version_dir: str, name: str) -> bool:
+    return exists(spark, version_path(spark, version_dir, name))
 
 
 def write_version(
@@ -109,26 +139,27 @@ def write_version(
     """Write ``tables`` into ``version_dir`` together, once.
 
     Returns False when the version was already committed (nothing written).
-    Each table is written with ``overwrite`` so that the leftovers of a stopped
-    run are replaced, then the commit marker is created last.
+    The tables go into a new attempt subfolder, then the commit marker naming
+    it is created; a stopped attempt is left behind and never read.
     """
     if is_committed(spark, version_dir):
         return False
     partition_by = partition_by or {}
+    attempt = f"{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
 
     def write(item: tuple[str, DataFrame]) -> None:
         name, df = item
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
-        writer.parquet(os.path.join(version_dir, f"{name}.parquet"))
+        writer.parquet(os.path.join(version_dir, attempt, f"{name}.parquet"))
 
     # the tables are independent Spark jobs; submitting them together lets
     # small tables fill the slots that one large table leaves idle
     with ThreadPoolExecutor(max_workers=max(1, min(len(tables), MAX_CONCURRENT_WRITES))) as pool:
         for _ in pool.map(write, tables.items()):
             pass
-    _mark_committed(spark, version_dir)
+    _mark_committed(spark, version_dir, attempt)
     return True
 
 
@@ -164,9 +195,10 @@ def read_applied(spark: SparkSession, base_dir: str, version_dirs, names, schema
 
     frames = {name: spark.read.schema(schemas[name]).parquet(table_path(base_dir, name)) for name in names}
     for version in version_dirs:
+        attempt = os.path.join(version, committed_attempt(spark, version))
         for name in names:
-            whole = os.path.join(version, f"{name}.parquet")
-            added = os.path.join(version, f"{name}{APPENDED_SUFFIX}.parquet")
+            whole = os.path.join(attempt, f"{name}.parquet")
+            added = os.path.join(attempt, f"{name}{APPENDED_SUFFIX}.parquet")
             if exists(spark, whole):
                 frames[name] = spark.read.schema(schemas[name]).parquet(whole)
             if exists(spark, added):
@@ -183,4 +215,5 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_version_table(spark: SparkSession, version_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(version_dir, f"{name}.parquet"))
+    """A table of the committed attempt of a version."""
+    return spark.read.parquet(version_path(spark, version_dir, name))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocksmith.operators.ids import next_id_base
 from stocksmith.operators.workflows import receive_reorders
 from stocksmith.sources.schemas import ID_COLUMNS
-from stocksmith.sources.store import APPENDED_SUFFIX, write_batch
+from stocksmith.sources.store import APPENDED_SUFFIX, read_version_table, version_path, write_batch
 from stocksmith.sources.tables import Inventory, read_applied_inventory, read_table
 from stocksmith.streaming.sinks import batch_dir, committed_batches
 
@@ -59,9 +59,7 @@ class ReceiptApplier:
             if b not in self._batch_max:
                 folder = batch_dir(self.out_dir, b)
                 self._batch_max[b] = {
-                    name: next_id_base(
-                        spark.read.parquet(os.path.join(folder, f"{name}{APPENDED_SUFFIX}.parquet")), ID_COLUMNS[name]
-                    )
+                    name: next_id_base(read_version_table(spark, folder, f"{name}{APPENDED_SUFFIX}"), ID_COLUMNS[name])
                     for name in LEDGERS
                 }
             for name in LEDGERS:
@@ -95,7 +93,7 @@ def receipt_results(spark: SparkSession, out_dir: str) -> DataFrame:
             [StructField(c, StringType() if c == "reject_reason" else IntegerType() if c == "quantity" else LongType()) for c in RESULT_COLUMNS]
         )
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(*[os.path.join(batch_dir(out_dir, b), "results.parquet") for b in ids])
+    return spark.read.parquet(*[version_path(spark, batch_dir(out_dir, b), "results") for b in ids])
 
 
 def receipt_inventory(spark: SparkSession, base_dir: str, out_dir: str) -> Inventory:

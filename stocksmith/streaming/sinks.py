@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocksmith.sources.store import is_committed, list_subdirs, write_version
+from stocksmith.sources.store import is_committed, list_subdirs, read_version_table, write_version
 
 BATCH_PREFIX = "batch="
 
@@ -47,4 +47,4 @@ def latest_snapshot(spark: SparkSession, out_dir: str, table: str) -> DataFrame
     ids = committed_batches(spark, out_dir)
     if not ids:
         return None
-    return spark.read.parquet(os.path.join(batch_dir(out_dir, ids[-1]), f"{table}.parquet"))
+    return read_version_table(spark, batch_dir(out_dir, ids[-1]), table)

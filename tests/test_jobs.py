@@ -72,3 +72,21 @@ def test_workflow_versions_hold_only_changes(spark, data_root, out_dir):
     assert read_version_table(spark, out_dir, "stock_entries.appended").count() == applied
     assert not _os.path.exists(_os.path.join(out_dir, "shipments.parquet"))
     assert not _os.path.exists(_os.path.join(out_dir, "suppliers.parquet"))
+
+
+def test_versions_never_delete_what_they_find(spark, tmp_path):
+    from stocksmith.sources.store import committed_attempt, is_committed, write_version
+
+    version = tmp_path / "v"
+    stale = version / "_attempt=stopped" / "t.parquet"
+    stale.mkdir(parents=True)
+    (stale / "part-0.parquet").write_bytes(b"left by a stopped run")
+    (version / "notes.txt").write_text("kept")
+    df = spark.createDataFrame([(1,)], "x int")
+    assert write_version(spark, str(version), {"t": df})
+    assert is_committed(spark, str(version))
+    assert committed_attempt(spark, str(version)) != "_attempt=stopped"
+    assert (stale / "part-0.parquet").exists() and (version / "notes.txt").read_text() == "kept"
+    assert read_version_table(spark, str(version), "t").collect()[0].x == 1
+    # a second run of a committed version writes nothing
+    assert not write_version(spark, str(version), {"t": df})
