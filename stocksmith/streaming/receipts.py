@@ -14,8 +14,6 @@ committed and does nothing, or rewrites it if the stop came mid-write.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stocksmith.operators.ids import next_id_base
