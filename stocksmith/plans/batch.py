@@ -2,8 +2,8 @@
 
 Each job writes its tables into one version folder: all tables are written,
 then the folder is marked committed. A rerun of a committed run writes
-nothing and returns the stored result; a rerun after a stop rewrites the
-unfinished folder. By default the folder sits under the session's
+nothing and returns the stored result; a rerun after a stop writes a fresh
+attempt beside the unfinished one, which is never read. By default the folder sits under the session's
 ``spark.checkpoint.dir`` and is keyed by the input folder and the job's
 parameters; pass ``out_dir`` to choose it.
 

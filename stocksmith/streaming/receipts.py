@@ -9,7 +9,8 @@ being rescanned. Because new ids continue from
 the current maxima and stock changes add up, applying the receipts in
 several consecutive batches gives the same final tables and result rows as
 applying them in one. A batch replayed after a restart finds its own version
-committed and does nothing, or rewrites it if the stop came mid-write.
+committed and does nothing, or writes a fresh attempt if the stop came
+mid-write.
 """
 
 from __future__ import annotations
