@@ -222,3 +222,24 @@ def receive_reorders_entries(spark: SparkSession, tables_dir: str, today=BUSINES
 def receive_reorders_statuses(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None) -> DataFrame:
     """reorders after the receipts batch: received reorders marked 'Received'."""
     return _version_table(spark, receive_reorders, tables_dir, "reorders", today, out_dir)
+
+
+def compact_versions(spark: SparkSession, base_dir: str, version_dirs, out_dir: str) -> DataFrame:
+    """Write a base folder with its committed versions applied as a new plain
+    table folder (``<out_dir>/<table>.parquet``), so that later jobs read one
+    folder instead of a chain of versions. ``out_dir`` must not hold the
+    tables yet; nothing is overwritten. Returns (table_name, rows).
+    """
+    inv = read_applied_inventory(spark, base_dir, list(version_dirs))
+    counts = []
+    for name in TABLES:
+        inv.table(name).write.mode("errorifexists").parquet(os.path.join(out_dir, f"{name}.parquet"))
+        counts.append(
+            spark.read.parquet(os.path.join(out_dir, f"{name}.parquet"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table_name"), "rows")
+        )
+    result = counts[0]
+    for part in counts[1:]:
+        result = result.unionByName(part)
+    return result

@@ -130,3 +130,14 @@ def test_receipts_stream_equals_batch(spark, data_root, scratch, folder):
     final = receipt_inventory(spark, tables, out)
     for name in TABLES:
         assert_same_rows(final.table(name).collect(), whole.inventory.table(name).collect(), name)
+    # the chain of micro-batch versions compacts into one plain table folder
+    from stocksmith.streaming.receipts import committed_batches
+    from stocksmith.streaming.sinks import batch_dir
+
+    versions = [batch_dir(out, b) for b in committed_batches(spark, out)]
+    assert len(versions) >= 2
+    compacted = os.path.join(scratch, "compacted")
+    batch.compact_versions(spark, tables, versions, compacted).collect()
+    plain = read_inventory(spark, compacted, parse_dates=False)
+    for name in TABLES:
+        assert_same_rows(plain.table(name).collect(), whole.inventory.table(name).collect(), name)
