@@ -5,6 +5,9 @@ folder and returns the running ``StreamingQuery``; the plain-named function
 takes a table folder, runs the stream until the files present have been
 processed (``availableNow``), and returns the current result table. Running
 it again resumes from the checkpoint and processes only new files.
+
+Keyed aggregates run in ``update`` mode: each micro-batch stores only the
+keys it changed, and the result is each key's latest row.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from stocksmith.plans.params import BUSINESS_DATE
 from stocksmith.sources import read_inventory
 from stocksmith.sources.store import output_dir
 from stocksmith.streaming.receipts import ReceiptApplier, receipt_results
-from stocksmith.streaming.sinks import SnapshotWriter, latest_snapshot
+from stocksmith.streaming.sinks import SnapshotWriter, UpdatesWriter, latest_snapshot, merged_updates
 from stocksmith.streaming.sources import stream_table
 
 
@@ -36,6 +39,19 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _updates_query(agg: DataFrame, out_dir: str, table: str, trigger=None) -> StreamingQuery:
+    writer = agg.writeStream.outputMode("update").foreachBatch(UpdatesWriter(out_dir, table))
+    writer = writer.option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _merged(spark: SparkSession, out_dir: str, table: str, keys: list[str], schema: StructType, finish=None) -> DataFrame:
+    df = merged_updates(spark, out_dir, table, keys)
+    if df is None:
+        return spark.createDataFrame([], schema)
+    return finish(df) if finish else df
+
+
 def _snapshot_query(agg: DataFrame, out_dir: str, table: str, finish=None, name: str | None = None, trigger=None) -> StreamingQuery:
     writer = agg.writeStream.outputMode("complete").foreachBatch(SnapshotWriter(out_dir, table, finish))
     writer = writer.option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
@@ -44,11 +60,6 @@ def _snapshot_query(agg: DataFrame, out_dir: str, table: str, finish=None, name:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _result(spark: SparkSession, out_dir: str, table: str, schema: StructType) -> DataFrame:
-    df = latest_snapshot(spark, out_dir, table)
-    return df if df is not None else spark.createDataFrame([], schema)
-
-
 # --- stock balance -------------------------------------------------------------
 
 BALANCE_SCHEMA = StructType(
@@ -63,22 +74,16 @@ def start_stock_balance(entries: DataFrame, out_dir: str, trigger=None) -> Strea
         .groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("movements"),
-            F.sum(F.col("change_quantity").cast("long")).alias("net_change"),
+            F.coalesce(F.sum(F.col("change_quantity").cast("long")), F.lit(0)).alias("net_change"),
         )
     )
-
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select(
-            "product_id", "movements", F.coalesce("net_change", F.lit(0)).cast("long").alias("net_change")
-        )
-
-    return _snapshot_query(agg, out_dir, "stock_balance", finish, trigger=trigger)
+    return _updates_query(agg, out_dir, "stock_balance", trigger)
 
 
 def stream_stock_balance(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     out = _out(spark, "stream_stock_balance", tables_dir, out_dir)
     _run(start_stock_balance(stream_table(spark, tables_dir, "stock_entries", max_files_per_trigger), out))
-    return _result(spark, out, "stock_balance", BALANCE_SCHEMA)
+    return _merged(spark, out, "stock_balance", ["product_id"], BALANCE_SCHEMA)
 
 
 # --- daily sales ---------------------------------------------------------------
@@ -99,21 +104,18 @@ def start_daily_sales(entries: DataFrame, out_dir: str, trigger=None) -> Streami
     agg = (
         sales.where(F.col("entry_date").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("entry_date", "product_id")
-        .agg(F.sum(abs_units()).alias("units"), F.count(F.lit(1)).alias("sales"))
-    )
-
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select(
-            "entry_date", "product_id", F.coalesce("units", F.lit(0)).cast("long").alias("units"), "sales"
+        .agg(
+            F.coalesce(F.sum(abs_units()), F.lit(0)).alias("units"),
+            F.count(F.lit(1)).alias("sales"),
         )
-
-    return _snapshot_query(agg, out_dir, "daily_sales", finish, trigger=trigger)
+    )
+    return _updates_query(agg, out_dir, "daily_sales", trigger)
 
 
 def stream_daily_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     out = _out(spark, "stream_daily_sales", tables_dir, out_dir)
     _run(start_daily_sales(stream_table(spark, tables_dir, "stock_entries", max_files_per_trigger), out))
-    return _result(spark, out, "daily_sales", DAILY_SALES_SCHEMA)
+    return _merged(spark, out, "daily_sales", ["entry_date", "product_id"], DAILY_SALES_SCHEMA)
 
 
 # --- recent sales value ----------------------------------------------------------
@@ -162,19 +164,20 @@ def start_reorder_status_counts(reorders: DataFrame, out_dir: str, trigger=None)
     """Reorders per status group as reorders arrive.
 
     State is kept per exact spelling (state stores need binary-comparable
-    keys); spellings equal under case and accent folding are merged when each
-    micro-batch's result is written.
+    keys); spellings equal under case and accent folding are merged when the
+    table is read (``fold_statuses``).
     """
     agg = reorders.groupBy("status").agg(F.count(F.lit(1)).alias("reorders"))
+    return _updates_query(agg, out_dir, "status_counts", trigger)
 
-    def finish(df: DataFrame) -> DataFrame:
-        return (
-            df.groupBy(ci("status").alias("_key"))
-            .agg(F.min("status").alias("status"), F.sum("reorders").cast("long").alias("reorders"))
-            .drop("_key")
-        )
 
-    return _snapshot_query(agg, out_dir, "status_counts", finish, trigger=trigger)
+def fold_statuses(counts: DataFrame) -> DataFrame:
+    """Merge per-spelling counts into status groups (case and accents ignored)."""
+    return (
+        counts.groupBy(ci("status").alias("_key"))
+        .agg(F.min("status").alias("status"), F.sum("reorders").cast("long").alias("reorders"))
+        .drop("_key")
+    )
 
 
 def stream_reorder_status_counts(
@@ -182,7 +185,7 @@ def stream_reorder_status_counts(
 ) -> DataFrame:
     out = _out(spark, "stream_reorder_status_counts", tables_dir, out_dir)
     _run(start_reorder_status_counts(stream_table(spark, tables_dir, "reorders", max_files_per_trigger), out))
-    return _result(spark, out, "status_counts", STATUS_SCHEMA)
+    return _merged(spark, out, "status_counts", ["status"], STATUS_SCHEMA, fold_statuses)
 
 
 # --- clean ledger sink -----------------------------------------------------------------

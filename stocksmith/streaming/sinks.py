@@ -1,9 +1,15 @@
 """Exactly-once result tables for streaming aggregates.
 
-An aggregate in ``complete`` mode hands every micro-batch the whole current
-result. ``SnapshotWriter`` writes it into a folder named after the batch id
-and commits it last; a batch replayed after a restart overwrites its own
-unfinished folder, and readers take the newest committed one.
+An aggregate in ``update`` mode hands each micro-batch only the keys whose
+values changed. ``UpdatesWriter`` stores them in a version folder named
+after the batch id and commits it last; a batch replayed after a restart
+finds its version committed, or writes a fresh attempt. ``merged_updates``
+reads the current table: for every key, its row from the latest committed
+batch. Each micro-batch therefore writes in proportion to what it changed,
+not to the size of the result.
+
+``SnapshotWriter`` is for results that are small and recomputed whole each
+micro-batch (such as a single figure); readers take the newest snapshot.
 """
 
 from __future__ import annotations
@@ -12,6 +18,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocksmith.sources.store import is_committed, list_subdirs, read_version_table, write_version
 
@@ -43,6 +50,33 @@ class SnapshotWriter:
         write_version(spark, batch_dir(self.out_dir, batch_id), {self.table: self.finish(batch)})
 
 
+class UpdatesWriter:
+    """``foreachBatch`` function storing one micro-batch of changed keys."""
+
+    def __init__(self, out_dir: str, table: str):
+        self.out_dir = out_dir
+        self.table = table
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_version(batch.sparkSession, batch_dir(self.out_dir, batch_id), {self.table: batch})
+
+
+def merged_updates(spark: SparkSession, out_dir: str, table: str, keys: list[str]) -> DataFrame | None:
+    """The current table: each key's row from the latest committed batch."""
+    ids = committed_batches(spark, out_dir)
+    if not ids:
+        return None
+    parts = [
+        read_version_table(spark, batch_dir(out_dir, b), table).withColumn("_batch", F.lit(b)) for b in ids
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    values = [c for c in rows.columns if c not in keys and c != "_batch"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
 def latest_snapshot(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
     ids = committed_batches(spark, out_dir)
     if not ids:
