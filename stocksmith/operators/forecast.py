@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocksmith.operators.kpis import abs_units
-from stocksmith.operators.sales import sales
+from stocksmith.functions import ci_eq
+from stocksmith.operators.kpis import SALE, abs_units
 
 HORIZON_MONTHS = 3
 
@@ -29,14 +29,18 @@ def demand_forecast(entries: DataFrame, products: DataFrame, horizon: int = HORI
     """product_id, history_months, units_last_3_months, trend_per_month,
     forecast_units, stock_quantity and suggested_reorder (forecast minus stock,
     floored at 0)."""
-    dated = entries.where(F.col("entry_date").isNotNull())
-    last_month = dated.select(F.max(_month_index(F.col("entry_date")))).scalar()
-    monthly = (
-        sales(dated)
-        .where(F.col("product_id").isNotNull())
+    # one aggregation over every dated movement: the latest month comes from
+    # it too, so the ledger is read once
+    per_month = (
+        entries.where(F.col("entry_date").isNotNull())
         .groupBy("product_id", _month_index(F.col("entry_date")).alias("_m"))
-        .agg(F.coalesce(F.sum(abs_units()), F.lit(0)).cast("double").alias("_y"))
+        .agg(
+            F.count(F.when(ci_eq("change_type", SALE), 1)).alias("_sales"),
+            F.coalesce(F.sum(F.when(ci_eq("change_type", SALE), abs_units())), F.lit(0)).cast("double").alias("_y"),
+        )
     )
+    last_month = per_month.select(F.max("_m")).scalar()
+    monthly = per_month.where(F.col("product_id").isNotNull() & (F.col("_sales") > 0))
     per_product = monthly.groupBy("product_id").agg(
         F.min("_m").alias("_first"),
         F.sum("_y").alias("_sy"),

@@ -52,11 +52,11 @@ def monthly_sales_by_category(entries: DataFrame, products: DataFrame) -> DataFr
     )
 
 
-def month_ends(entries: DataFrame) -> DataFrame:
-    """One row per calendar month from the earliest to the latest entry_date."""
-    bounds = entries.agg(
-        F.trunc(F.min("entry_date"), "month").alias("_first"),
-        F.trunc(F.max("entry_date"), "month").alias("_last"),
+def month_ends(dated: DataFrame, date_col: str = "entry_date") -> DataFrame:
+    """One row per calendar month from the earliest to the latest date."""
+    bounds = dated.agg(
+        F.trunc(F.min(date_col), "month").alias("_first"),
+        F.trunc(F.max(date_col), "month").alias("_last"),
     )
     months = bounds.select(
         F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("_month")
@@ -71,13 +71,12 @@ def monthly_kpi_trend(entries: DataFrame, products: DataFrame, months: int = REC
     first summed per (product, day) and priced; each day's value then counts
     toward the month ends whose window holds it. A window spans at most
     ``months + 1`` months, so every day is replicated a bounded number of
-    times and no all-pairs join is formed.
+    times and no all-pairs join is formed. The month range comes from the
+    same per-(product, day) table (every movement type is kept in it), so the
+    ledger is read once.
     """
     daily = (
-        entries.where(
-            F.col("entry_date").isNotNull()
-            & (ci_eq("change_type", SALE) | ci_eq("change_type", RESTOCK))
-        )
+        entries.where(F.col("entry_date").isNotNull())
         .groupBy("entry_date", "product_id")
         .agg(
             F.sum(F.when(ci_eq("change_type", SALE), abs_units())).alias("sale_units"),
@@ -85,7 +84,7 @@ def monthly_kpi_trend(entries: DataFrame, products: DataFrame, months: int = REC
         )
     )
     priced = (
-        _priced(daily, products)
+        _priced(daily.where(F.col("sale_units").isNotNull() | F.col("restock_units").isNotNull()), products)
         .groupBy("entry_date")
         .agg(
             F.sum(money_term("sale_units", "price")).alias("sale_value"),
@@ -105,7 +104,7 @@ def monthly_kpi_trend(entries: DataFrame, products: DataFrame, months: int = REC
         money(F.sum("sale_value")).alias("sales_value"),
         money(F.sum("restock_value")).alias("restock_value"),
     )
-    ends = month_ends(entries)
+    ends = month_ends(daily)
     return (
         ends.join(values, "month_end", "left")
         .select(
