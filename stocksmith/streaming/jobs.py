@@ -25,7 +25,14 @@ from stocksmith.plans.params import BUSINESS_DATE
 from stocksmith.sources import read_inventory
 from stocksmith.sources.store import output_dir
 from stocksmith.streaming.receipts import ReceiptApplier, receipt_results
-from stocksmith.streaming.sinks import SnapshotWriter, UpdatesWriter, latest_snapshot, merged_updates
+from stocksmith.sources.store import ensure_checkpoint_dir, write_version
+from stocksmith.streaming.sinks import (
+    UpdatesWriter,
+    batch_dir,
+    committed_batches,
+    latest_snapshot,
+    merged_updates,
+)
 from stocksmith.streaming.sources import stream_table
 
 
@@ -52,14 +59,6 @@ def _merged(spark: SparkSession, out_dir: str, table: str, keys: list[str], sche
     return finish(df) if finish else df
 
 
-def _snapshot_query(agg: DataFrame, out_dir: str, table: str, finish=None, name: str | None = None, trigger=None) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("complete").foreachBatch(SnapshotWriter(out_dir, table, finish))
-    writer = writer.option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-    if name:
-        writer = writer.queryName(name)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
 # --- stock balance -------------------------------------------------------------
 
 BALANCE_SCHEMA = StructType(
@@ -121,34 +120,73 @@ def stream_daily_sales(spark: SparkSession, tables_dir: str, out_dir: str | None
 # --- recent sales value ----------------------------------------------------------
 
 
-def start_sales_value_last_3_months(
-    entries: DataFrame, products: DataFrame, out_dir: str, months: int = RECENT_MONTHS, trigger=None
-) -> StreamingQuery:
-    """The dashboard's recent sales value, with the window moving as dates arrive.
+class _DailySalesValue:
+    """``foreachBatch`` function keeping per-day sales value and the recent figure.
 
-    Each arriving movement is priced against the fixed products table (a
-    stream-static join, product rows multiplying as in the dashboard) and
-    summed per entry_date; the state holds one row per calendar day. Every
-    micro-batch recomputes the anchor (latest date of any movement) and sums
-    the days inside the window.
+    Each micro-batch is summed per (day, product) first, so a hot product is
+    one row per day; it is then priced in a batch join with products and
+    added to the per-day totals of earlier batches (a table with one row per
+    calendar day). The version of each batch holds the days it changed and
+    the recomputed figure: the anchor (latest day of any movement) moves as
+    later dates arrive.
     """
-    dated = entries.withColumn("entry_date", parse_date("entry_date"))
-    priced = dated.join(products.select("product_id", "price"), "product_id", "left")
-    per_day = priced.groupBy("entry_date").agg(
-        F.sum(F.when(ci_eq("change_type", SALE), money_term(abs_units(), "price"))).alias("value")
-    )
 
-    def finish(days: DataFrame) -> DataFrame:
-        start = days.select(months_before(F.max("entry_date"), months)).scalar()
-        return days.where(F.col("entry_date") >= start).agg(money(F.sum("value")).alias("sales_value"))
+    def __init__(self, products: DataFrame, out_dir: str, months: int):
+        self.products = products.select("product_id", "price")
+        self.out_dir = out_dir
+        self.months = months
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        committed = committed_batches(spark, self.out_dir)
+        if batch_id in committed:
+            return
+        dated = batch.withColumn("entry_date", parse_date("entry_date")).where(F.col("entry_date").isNotNull())
+        per_product = dated.groupBy("entry_date", "product_id").agg(
+            F.sum(F.when(ci_eq("change_type", SALE), abs_units())).alias("_units")
+        )
+        per_day = (
+            per_product.join(self.products, "product_id", "left")
+            .groupBy("entry_date")
+            .agg(F.sum(money_term("_units", "price")).alias("_new"))
+        )
+        earlier = [b for b in committed if b < batch_id]
+        previous = merged_updates(spark, self.out_dir, "daily_value", ["entry_date"], batches=earlier)
+        if previous is None:
+            changed = per_day.select("entry_date", F.col("_new").alias("value"))
+        else:
+            joined = per_day.join(previous, "entry_date", "left")
+            changed = joined.select(
+                "entry_date",
+                F.when(F.col("value").isNull(), F.col("_new"))
+                .when(F.col("_new").isNull(), F.col("value"))
+                .otherwise(F.col("value") + F.col("_new"))
+                .alias("value"),
+            )
+        changed = changed.checkpoint(eager=True)
+        days = changed if previous is None else previous.join(changed, "entry_date", "left_anti").unionByName(changed)
+        start = days.select(months_before(F.max("entry_date"), self.months)).scalar()
+        figure = days.where(F.col("entry_date") >= start).agg(money(F.sum("value")).alias("sales_value"))
+        write_version(spark, batch_dir(self.out_dir, batch_id), {"daily_value": changed, "sales_value": figure})
+
 
-    return _snapshot_query(per_day, out_dir, "sales_value", finish, trigger=trigger)
+def start_sales_value_last_3_months(
+    entries: DataFrame, products: DataFrame, out_dir: str, months: int = RECENT_MONTHS, trigger=None
+) -> StreamingQuery:
+    """The dashboard's recent sales value, with the window moving as dates arrive."""
+    return (
+        entries.writeStream.foreachBatch(_DailySalesValue(products, out_dir, months))
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
 
 
 def stream_sales_value_last_3_months(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     out = _out(spark, "stream_sales_value_last_3_months", tables_dir, out_dir)
+    ensure_checkpoint_dir(spark)
     products = read_inventory(spark, tables_dir).products
     _run(start_sales_value_last_3_months(stream_table(spark, tables_dir, "stock_entries", max_files_per_trigger), products, out))
     df = latest_snapshot(spark, out, "sales_value")

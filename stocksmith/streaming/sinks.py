@@ -8,15 +8,13 @@ reads the current table: for every key, its row from the latest committed
 batch. Each micro-batch therefore writes in proportion to what it changed,
 not to the size of the result.
 
-``SnapshotWriter`` is for results that are small and recomputed whole each
-micro-batch (such as a single figure); readers take the newest snapshot.
+``latest_snapshot`` reads a table that each micro-batch writes whole, such
+as a single recomputed figure.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,19 +35,6 @@ def committed_batches(spark: SparkSession, out_dir: str) -> list[int]:
     return sorted(ids)
 
 
-class SnapshotWriter:
-    """``foreachBatch`` function writing ``finish(batch)`` as a committed snapshot."""
-
-    def __init__(self, out_dir: str, table: str, finish: Callable[[DataFrame], DataFrame] | None = None):
-        self.out_dir = out_dir
-        self.table = table
-        self.finish = finish or (lambda df: df)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_version(spark, batch_dir(self.out_dir, batch_id), {self.table: self.finish(batch)})
-
-
 class UpdatesWriter:
     """``foreachBatch`` function storing one micro-batch of changed keys."""
 
@@ -61,9 +46,12 @@ class UpdatesWriter:
         write_version(batch.sparkSession, batch_dir(self.out_dir, batch_id), {self.table: batch})
 
 
-def merged_updates(spark: SparkSession, out_dir: str, table: str, keys: list[str]) -> DataFrame | None:
-    """The current table: each key's row from the latest committed batch."""
-    ids = committed_batches(spark, out_dir)
+def merged_updates(
+    spark: SparkSession, out_dir: str, table: str, keys: list[str], batches: list[int] | None = None
+) -> DataFrame | None:
+    """The current table: each key's row from the latest committed batch
+    (among ``batches`` when given)."""
+    ids = committed_batches(spark, out_dir) if batches is None else sorted(batches)
     if not ids:
         return None
     parts = [
