@@ -90,3 +90,19 @@ def test_versions_never_delete_what_they_find(spark, tmp_path):
     assert read_version_table(spark, str(version), "t").collect()[0].x == 1
     # a second run of a committed version writes nothing
     assert not write_version(spark, str(version), {"t": df})
+
+
+def test_workflow_after_a_stopped_attempt(spark, data_root, tmp_path):
+    """A folder left by a stopped run is ignored; the batch applies once."""
+    tables = os.path.join(data_root, "sf0.001")
+    clean = batch.place_reorders(spark, tables, out_dir=str(tmp_path / "clean"))
+    stopped = tmp_path / "stopped"
+    leftover = stopped / "_attempt=stopped" / "reorders.appended.parquet"
+    leftover.mkdir(parents=True)
+    (leftover / "part-0.parquet").write_bytes(b"incomplete")
+    again = batch.place_reorders(spark, tables, out_dir=str(stopped))
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in clean.collect())
+    after = batch.applied_inventory(spark, tables, str(stopped))
+    before = read_inventory(spark, tables, parse_dates=False)
+    accepted = again.where(F.col("reject_reason").isNull()).count()
+    assert after.reorders.count() == before.reorders.count() + accepted
