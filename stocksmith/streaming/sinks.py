@@ -46,17 +46,37 @@ class UpdatesWriter:
         write_version(batch.sparkSession, batch_dir(self.out_dir, batch_id), {self.table: batch})
 
 
+COMPACTED_PREFIX = "compacted="
+
+
+def _compactions(spark: SparkSession, out_dir: str) -> list[int]:
+    ids = []
+    for name in list_subdirs(spark, out_dir):
+        if name.startswith(COMPACTED_PREFIX) and is_committed(spark, os.path.join(out_dir, name)):
+            ids.append(int(name[len(COMPACTED_PREFIX):]))
+    return sorted(ids)
+
+
+def _compaction_dir(out_dir: str, batch_id: int) -> str:
+    return os.path.join(out_dir, f"{COMPACTED_PREFIX}{batch_id:012d}")
+
+
 def merged_updates(
     spark: SparkSession, out_dir: str, table: str, keys: list[str], batches: list[int] | None = None
 ) -> DataFrame | None:
     """The current table: each key's row from the latest committed batch
-    (among ``batches`` when given)."""
+    (among ``batches`` when given). Reading starts from the newest compaction
+    that those batches cover, so only later batches are merged."""
     ids = committed_batches(spark, out_dir) if batches is None else sorted(batches)
     if not ids:
         return None
-    parts = [
-        read_version_table(spark, batch_dir(out_dir, b), table).withColumn("_batch", F.lit(b)) for b in ids
-    ]
+    covered = [c for c in _compactions(spark, out_dir) if c <= ids[-1] and c in ids]
+    parts = []
+    if covered:
+        base = covered[-1]
+        parts.append(read_version_table(spark, _compaction_dir(out_dir, base), table).withColumn("_batch", F.lit(base)))
+        ids = [b for b in ids if b > base]
+    parts += [read_version_table(spark, batch_dir(out_dir, b), table).withColumn("_batch", F.lit(b)) for b in ids]
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
@@ -65,6 +85,17 @@ def merged_updates(
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def compact_updates(spark: SparkSession, out_dir: str, table: str, keys: list[str]) -> int | None:
+    """Write the current table as of the latest committed batch once, so later
+    reads start from it. Returns that batch id (None if there is none)."""
+    ids = committed_batches(spark, out_dir)
+    if not ids:
+        return None
+    merged = merged_updates(spark, out_dir, table, keys, ids)
+    write_version(spark, _compaction_dir(out_dir, ids[-1]), {table: merged})
+    return ids[-1]
+
+
 def latest_snapshot(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
     ids = committed_batches(spark, out_dir)
     if not ids:

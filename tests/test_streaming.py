@@ -141,3 +141,13 @@ def test_receipts_stream_equals_batch(spark, data_root, scratch, folder):
     plain = read_inventory(spark, compacted, parse_dates=False)
     for name in TABLES:
         assert_same_rows(plain.table(name).collect(), whole.inventory.table(name).collect(), name)
+
+
+def test_compacted_results_read_the_same(spark, data_root, scratch):
+    from stocksmith.streaming.sinks import compact_updates, merged_updates
+
+    tables, out, got = _run_two_waves(spark, data_root, scratch, "stock_entries", None, streams.stream_stock_balance)
+    before = got.collect()
+    assert compact_updates(spark, out, "stock_balance", ["product_id"]) is not None
+    after = merged_updates(spark, out, "stock_balance", ["product_id"]).collect()
+    assert_same_rows(after, before, "compacted")
