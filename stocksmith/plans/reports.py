@@ -27,14 +27,17 @@ def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def total_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier rows, repeats included."""
     return kpis.total_suppliers(_inv(spark, tables_dir).suppliers)
 
 
 def total_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product rows, repeats included."""
     return kpis.total_products(_inv(spark, tables_dir).products)
 
 
 def total_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-NULL categories, ignoring case and accents."""
     return kpis.total_categories(_inv(spark, tables_dir).products)
 
 
@@ -51,6 +54,7 @@ def restock_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def low_stock_no_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products below their reorder level whose id is not among pending reorders (SQL NOT IN rules)."""
     inv = _inv(spark, tables_dir)
     return kpis.low_stock_no_pending(inv.products, inv.reorders)
 
@@ -106,23 +110,28 @@ def low_stock_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct categories ascending, NULL first, each by its smallest spelling: the category picker."""
     return reports.list_categories(_inv(spark, tables_dir).products)
 
 
 def list_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier ids and names by name, then id: the supplier picker."""
     return reports.list_suppliers(_inv(spark, tables_dir).suppliers)
 
 
 def list_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product ids and names by name, then id: the product picker."""
     return reports.list_products(_inv(spark, tables_dir).products)
 
 
 def reorders_with_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reorders of every status paired with product rows of equal id."""
     inv = _inv(spark, tables_dir)
     return lookups.reorders_with_product_names(inv.reorders, inv.products)
 
 
 def reorder_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'ID <id> - <name>' labels for the reorders offered for receipt."""
     inv = _inv(spark, tables_dir)
     return lookups.reorder_labels(inv.reorders, inv.products)
 
@@ -144,11 +153,13 @@ def shipments_for_product(spark: SparkSession, tables_dir: str, product_id: int
 
 
 def stock_entries_for_product(spark: SparkSession, tables_dir: str, product_id: int | None = None) -> DataFrame:
+    """One product's stock movements; by default the product with most movements."""
     inv = _inv(spark, tables_dir)
     return lookups.rows_for_product(inv.stock_entries, _product(inv, product_id))
 
 
 def reorders_for_product(spark: SparkSession, tables_dir: str, product_id: int | None = None) -> DataFrame:
+    """One product's reorders, highest id first; by default the product with most movements."""
     inv = _inv(spark, tables_dir)
     return lookups.reorders_for_product(inv.reorders, _product(inv, product_id))
 
@@ -179,63 +190,76 @@ def resolve_supplier_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and sales value per calendar month and category group."""
     inv = _inv(spark, tables_dir)
     return sales.monthly_sales_by_category(inv.stock_entries, inv.products)
 
 
 def monthly_kpi_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recent sales and restock values recomputed at every month end."""
     inv = _inv(spark, tables_dir)
     return sales.monthly_kpi_trend(inv.stock_entries, inv.products, RECENT_MONTHS)
 
 
 def top_selling_products(spark: SparkSession, tables_dir: str, limit: int = TOP_PRODUCTS) -> DataFrame:
+    """The products with the highest recent sales value, ranked."""
     inv = _inv(spark, tables_dir)
     return sales.top_selling_products(inv.stock_entries, inv.products, limit, RECENT_MONTHS)
 
 
 def sales_rank_within_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent sales value of each product ranked within its category group."""
     inv = _inv(spark, tables_dir)
     return sales.sales_rank_within_category(inv.stock_entries, inv.products, RECENT_MONTHS)
 
 
 def sales_value_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent sales units and value per supplier of the products sold."""
     inv = _inv(spark, tables_dir)
     return sales.sales_value_by_supplier(inv.stock_entries, inv.products, inv.suppliers, RECENT_MONTHS)
 
 
 def product_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: units sold, restocked and net flow in the recent window."""
     return sales.product_net_flow(_inv(spark, tables_dir).stock_entries, RECENT_MONTHS)
 
 
 def days_since_last_sale(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE) -> DataFrame:
+    """Every product's latest sale date and the days since then."""
     inv = _inv(spark, tables_dir)
     return sales.days_since_last_sale(inv.stock_entries, inv.products, today)
 
 
 def dead_stock_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding stock with no sale in the recent window, with the value tied up."""
     inv = _inv(spark, tables_dir)
     return sales.dead_stock_products(inv.stock_entries, inv.products, RECENT_MONTHS)
 
 
 def approx_distinct_products_sold_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct products sold per month (HyperLogLog++)."""
     return sketches.approx_distinct_products_sold_by_month(_inv(spark, tables_dir).stock_entries)
 
 
 def approx_sale_quantity_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of units per sale, per category group."""
     inv = _inv(spark, tables_dir)
     return sketches.sale_quantity_percentiles(inv.stock_entries, inv.products)
 
 
 def approx_top_selling_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with at least one percent of all sale movements, with their counts."""
     return sketches.top_selling_by_count(_inv(spark, tables_dir).stock_entries)
 
 
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units expected to sell in the next three months per product, and a suggested reorder."""
     inv = _inv(spark, tables_dir)
     return forecast.demand_forecast(inv.stock_entries, inv.products)
 
 
 def ledger_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements flagged for review: outsized, misdirected, empty, unknown, undated or late."""
     raw = read_inventory(spark, tables_dir, parse_dates=False)
     return anomalies.ledger_anomaly_flags(raw.stock_entries, raw.products)
 
@@ -244,42 +268,51 @@ def ledger_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def supplier_shipment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries per shipment supplier: count, units, products, first and last dates."""
     return supply.supplier_shipment_summary(_inv(spark, tables_dir).shipments)
 
 
 def supplier_mismatch_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments delivered by a supplier other than the product's listed one."""
     inv = _inv(spark, tables_dir)
     return supply.supplier_mismatch_shipments(inv.shipments, inv.products)
 
 
 def reorder_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reorders per status group: count, quantity and distinct products."""
     return supply.reorder_status_summary(_inv(spark, tables_dir).reorders)
 
 
 def open_reorder_aging(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE) -> DataFrame:
+    """Open reorders with their age in days at the business date."""
     inv = _inv(spark, tables_dir)
     return supply.open_reorder_aging(inv.reorders, inv.products, today)
 
 
 def open_reorder_quantity_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open reorders and quantity still to arrive, per product supplier."""
     inv = _inv(spark, tables_dir)
     return supply.open_reorder_quantity_by_supplier(inv.reorders, inv.products)
 
 
 def movement_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock movements per type group: rows, units in and units out."""
     return supply.movement_type_summary(_inv(spark, tables_dir).stock_entries)
 
 
 def products_per_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product supplier: known supplier, products, units and products below level."""
     inv = _inv(spark, tables_dir)
     return supply.products_per_supplier(inv.products, inv.suppliers)
 
 
 def inventory_valuation_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock on hand and its value at current prices, per category group."""
     return supply.inventory_valuation_by_category(_inv(spark, tables_dir).products)
 
 
 def reorder_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from placing each received reorder to the delivery that filled it."""
     inv = _inv(spark, tables_dir)
     return supply.reorder_lead_time(inv.reorders, inv.shipments)
 
@@ -300,19 +333,23 @@ def stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stock_ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored stock next to the ledger's sum of movements, per product row."""
     inv = _inv(spark, tables_dir)
     return ledger.stock_ledger_reconciliation(inv.products, inv.stock_entries)
 
 
 def ledger_balance_as_of(spark: SparkSession, tables_dir: str, as_of=BALANCE_DATE) -> DataFrame:
+    """Each product's ledger balance and movement count as of a date."""
     return ledger.ledger_balance_as_of(_inv(spark, tables_dir).stock_entries, as_of)
 
 
 def daily_ledger_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product and day: net movement and running ledger balance."""
     return ledger.daily_ledger_balance(_inv(spark, tables_dir).stock_entries)
 
 
 def late_entries_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movements dated before a movement that arrived earlier, with days late."""
     return ledger.late_entries_report(_inv(spark, tables_dir).stock_entries)
 
 
@@ -320,30 +357,37 @@ def late_entries_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date texts that do not parse, per table and column, with counts."""
     return quality.date_quality_report(_raw(spark, tables_dir))
 
 
 def duplicate_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table: row values occurring more than once and the surplus rows."""
     return quality.duplicate_rows_report(_raw(spark, tables_dir))
 
 
 def conflicting_ids_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids held by two or more distinct row values, per table."""
     return quality.conflicting_ids_report(_raw(spark, tables_dir))
 
 
 def orphan_references_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per relationship: referring rows, NULL references and dangling ones."""
     return quality.orphan_references_report(_raw(spark, tables_dir))
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every stored column."""
     return quality.column_profile(_raw(spark, tables_dir))
 
 
 def category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of each category group, to clean category names."""
     return quality.category_variants(_inv(spark, tables_dir).products)
 
 
 def product_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact product names shared by several product ids."""
     return quality.product_name_collisions(_inv(spark, tables_dir).products)
 
 
@@ -351,6 +395,7 @@ def product_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first failed add-product rule of each new-product command (NULL if accepted)."""
     from stocksmith.operators.commands import validate_new_products as validate
 
     inv = _inv(spark, tables_dir)
@@ -360,6 +405,7 @@ def validate_new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_reorder_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first failed rule of each reorder request (NULL if accepted)."""
     from stocksmith.operators.commands import validate_reorder_requests as validate
 
     inv = _inv(spark, tables_dir)
@@ -369,6 +415,7 @@ def validate_reorder_requests(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def resolve_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each receipt would receive: the reorder's product and quantity and its supplier."""
     from stocksmith.operators.commands import resolve_receipts as resolve
 
     inv = _inv(spark, tables_dir)

@@ -80,6 +80,7 @@ def start_stock_balance(entries: DataFrame, out_dir: str, trigger=None) -> Strea
 
 
 def stream_stock_balance(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per product: movements and net change, kept current from the streamed ledger."""
     out = _out(spark, "stream_stock_balance", tables_dir, out_dir)
     _run(start_stock_balance(stream_table(spark, tables_dir, "stock_entries", max_files_per_trigger), out))
     return _merged(spark, out, "stock_balance", ["product_id"], BALANCE_SCHEMA)
@@ -112,6 +113,7 @@ def start_daily_sales(entries: DataFrame, out_dir: str, trigger=None) -> Streami
 
 
 def stream_daily_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Units sold and sales per (day, product), late rows included, from the streamed ledger."""
     out = _out(spark, "stream_daily_sales", tables_dir, out_dir)
     _run(start_daily_sales(stream_table(spark, tables_dir, "stock_entries", max_files_per_trigger), out))
     return _merged(spark, out, "daily_sales", ["entry_date", "product_id"], DAILY_SALES_SCHEMA)
@@ -185,6 +187,7 @@ def start_sales_value_last_3_months(
 def stream_sales_value_last_3_months(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """The dashboard's recent sales value, kept current from the streamed ledger."""
     out = _out(spark, "stream_sales_value_last_3_months", tables_dir, out_dir)
     ensure_checkpoint_dir(spark)
     products = read_inventory(spark, tables_dir).products
@@ -221,6 +224,7 @@ def fold_statuses(counts: DataFrame) -> DataFrame:
 def stream_reorder_status_counts(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Reorders per status group, kept current from the streamed reorders."""
     out = _out(spark, "stream_reorder_status_counts", tables_dir, out_dir)
     _run(start_reorder_status_counts(stream_table(spark, tables_dir, "reorders", max_files_per_trigger), out))
     return _merged(spark, out, "status_counts", ["status"], STATUS_SCHEMA, fold_statuses)
@@ -251,6 +255,7 @@ def start_ledger_dedup_sink(entries: DataFrame, out_dir: str, trigger=None) -> S
 def stream_ledger_dedup_sink(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """The clean ledger written by the dedup stream: each distinct stored row once."""
     out = _out(spark, "stream_ledger_dedup_sink", tables_dir, out_dir)
     _run(start_ledger_dedup_sink(stream_table(spark, tables_dir, "stock_entries", max_files_per_trigger), out))
     return spark.read.parquet(os.path.join(out, "stock_entries"))
