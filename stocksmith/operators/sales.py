@@ -232,8 +232,9 @@ def stock_cover_days(entries: DataFrame, products: DataFrame, months: int = RECE
     The rate is units sold in the dashboard's recent window divided by the
     window's length in days (start and anchor inclusive). One row per
     products row with an id: product_id, product_name, stock_quantity,
-    units_sold (0 without sales), daily_rate, and cover_days = stock /
-    daily_rate rounded to 0.1 day (NULL when nothing sold or no stock known).
+    units_sold (0 without sales), daily_rate (rounded to 4 places), and
+    cover_days = stock / daily_rate rounded half up to 0.1 day (NULL when
+    nothing sold or no stock known).
     """
     from stocksmith.operators.kpis import recent_window_start
 
@@ -246,16 +247,21 @@ def stock_cover_days(entries: DataFrame, products: DataFrame, months: int = RECE
         .groupBy("product_id")
         .agg(F.sum(abs_units()).alias("_units"))
     )
-    rate = F.col("units_sold") / days
+    # exact ratios in decimal, rounded half up: stock / (units / days) = stock * days / units
+    units = F.col("units_sold").cast("decimal(20,0)")
+    span = days.cast("decimal(20,0)")
     return (
         products.where(F.col("product_id").isNotNull())
         .select("product_id", "product_name", "stock_quantity")
         .join(sold, "product_id", "left")
         .withColumn("units_sold", F.coalesce("_units", F.lit(0)).cast("long"))
-        .withColumn("daily_rate", F.round(rate, 4))
+        .withColumn("daily_rate", F.round(units / span, 4).cast("double"))
         .withColumn(
             "cover_days",
-            F.when(rate > 0, F.round(F.try_divide(F.col("stock_quantity"), rate), 1)),
+            F.when(
+                F.col("units_sold") > 0,
+                F.round(F.col("stock_quantity").cast("decimal(20,0)") * span / units, 1).cast("double"),
+            ),
         )
         .select("product_id", "product_name", "stock_quantity", "units_sold", "daily_rate", "cover_days")
     )
