@@ -59,3 +59,34 @@ def test_pending_set_is_not_broadcast_whole(spark, data_root):
         assert "BroadcastHashJoin" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _report_jobs():
+    import inspect
+
+    return sorted(
+        name
+        for name, fn in inspect.getmembers(reports, inspect.isfunction)
+        if fn.__module__ == reports.__name__ and not name.startswith("_")
+    )
+
+
+BOUNDED_WINDOW_ORDER = ("_part ASC",)  # per-partition tables: one row per partition
+
+
+def test_no_unpartitioned_window_over_a_table(spark, data_root):
+    """A window without partitioning runs in one task; it may only cover a
+    one-row-per-partition table or the rows kept by a top-k limit."""
+    import re
+
+    tables = os.path.join(data_root, "sf0.001")
+    for name in _report_jobs():
+        plan = _plan(getattr(reports, name)(spark, tables))
+        for line in plan.splitlines():
+            if "Window [" not in line or not re.search(r"windowspecdefinition\([^,()]+ (ASC|DESC)", line):
+                continue
+            spec = re.sub(r"#\d+L?", "", line)
+            assert any(order in spec for order in BOUNDED_WINDOW_ORDER) or name == "top_selling_products", (
+                name,
+                spec,
+            )
