@@ -8,7 +8,6 @@ by how often they occur, then decide.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -17,9 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocksmith.llm.shingles import Shingler, mixed
+from stocksmith.llm.shingles import PUNCTUATION, Shingler
 
-WORD = re.compile(r"\w+")
 BLOCKS, RADIUS = 8, 7
 ITEMS_AT_ONCE = 20_000
 DOCS_AT_ONCE = 256
@@ -28,7 +26,7 @@ WINDOWS_AT_ONCE = 4096
 
 def fingerprints(windows: np.ndarray) -> np.ndarray:
     """64-bit SimHash of each row of word hashes."""
-    bits = np.unpackbits(mixed(windows)[:, :, None].view(np.uint8), axis=2)
+    bits = np.unpackbits(np.ascontiguousarray(windows)[:, :, None].view(np.uint8), axis=2)
     votes = bits.sum(axis=1, dtype=np.int32) * 2
     return np.packbits(votes > windows.shape[1], axis=1).view(np.uint64)[:, 0]
 
@@ -38,8 +36,8 @@ class PassageFinder:
 
     def __init__(self, ids: list[int], texts: list[str | None], words: int, similarity: float):
         self.similarity = similarity
-        self.shingler = Shingler(words, WORD, str.lower)
-        items = [(i, x) for i, x in zip(ids, self.shingler.words(texts)) if len(x) >= words]
+        self.shingler = Shingler(words, PUNCTUATION)
+        items = [(i, x) for i, x in zip(ids, self._words(texts)) if len(x) >= words]
         self.ids, self.items = [i for i, _ in items], [x for _, x in items]
         self.counts = [Counter(self.shingler.in_order(x).tolist()) for x in self.items]
         self.known = np.unique(np.concatenate(self.items)) if items else np.zeros(0, np.uint64)
@@ -57,9 +55,12 @@ class PassageFinder:
             begins = [np.searchsorted(blocks[order, b], np.arange(257)) for b, order in enumerate(orders)]
             self.indexes[size] = np.array(found), prints, orders, begins
 
+    def _words(self, texts: list[str | None]) -> list[np.ndarray]:
+        return self.shingler.words([text and text.lower() for text in texts])
+
     def find(self, texts: list[str | None]) -> list[dict[int, tuple[float, int]]]:
         """For each text the items it holds: item id -> (similarity, first word's position)."""
-        split = self.shingler.words(texts)
+        split = self._words(texts)
         words = np.concatenate(split) if split else np.zeros(0, np.uint64)
         lengths = np.array([len(x) for x in split], np.int64)
         owner, begins = np.repeat(np.arange(len(split)), lengths), np.cumsum(lengths) - lengths
@@ -77,6 +78,8 @@ class PassageFinder:
             for i in range(0, len(windows), WINDOWS_AT_ONCE):
                 for window, item, shift in self._candidates(words, windows[i : i + WINDOWS_AT_ONCE], size, index):
                     text = owner[window]
+                    if found[text].get(self.ids[item], (0.0, 0))[0] == 1:
+                        continue
                     first = window - begins[text] - shift
                     score = self._similarity(split[text], first, item)
                     if score >= self.similarity:
@@ -92,9 +95,11 @@ class PassageFinder:
             window = np.repeat(np.arange(len(own)), high - low)
             rank = np.arange(len(window)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
             place = orders[b][low[window] + rank]
-            close = np.bitwise_count(own[window] ^ prints[place]) <= RADIUS
-            pairs.append(np.stack([windows[window[close]], place[close]], axis=1))
-        return [(window, *places[place]) for window, place in np.unique(np.concatenate(pairs), axis=0)]
+            distance = np.bitwise_count(own[window] ^ prints[place]).astype(np.int64)
+            close = distance <= RADIUS
+            pairs.append(np.stack([distance[close], windows[window[close]], place[close]], axis=1))
+        nearest_first = np.unique(np.concatenate(pairs), axis=0)
+        return [(window, *places[place]) for _, window, place in nearest_first]
 
     def _similarity(self, words: np.ndarray, first: int, item: int) -> float:
         last = first + len(self.items[item])

@@ -1,21 +1,25 @@
-"""Word shingles of texts as sets of 64-bit hashes."""
+"""Word shingles of texts as 64-bit hashes, computed over the texts' bytes at once."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
-
 import numpy as np
 
-from stocksmith.llm.words import WordTable
-
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 PRIME = np.uint64(0x9E3779B97F4A7C15)
+PLACES = np.random.default_rng(1_442_695).integers(0, 1 << 63, 4096, np.uint64) * np.uint64(2) + np.uint64(1)
+
 
+def _letters(separators: bytes) -> np.ndarray:
+    """What each byte counts as inside a word (A-Z as a-z), 0 for separators."""
+    values = np.arange(1, 257, dtype=np.uint64)
+    values[ord("A") : ord("Z") + 1] += np.uint64(32)
+    values[list(separators)] = 0
+    return values
 
-def lower_ascii(text: str) -> str:
-    return text.lower() if text.isascii() else text.translate(LOWER)
+
+#: Words are what white space separates.
+BLANKS = _letters(b" \t\n\v\f\r")
+#: Words are letters and digits, so that punctuation doesn't count.
+PUNCTUATION = _letters(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -25,29 +29,27 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(words: list[str]) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, as a column."""
-    data = [word.encode("utf-8", "surrogatepass") + b"\x00" for word in words]
-    lengths = np.fromiter(map(len, data), np.int64, len(data))
-    begins = np.cumsum(lengths) - lengths
-    letters = np.frombuffer(b"".join(data), np.uint8).astype(np.uint64) + np.uint64(1)
-    offset = np.arange(len(letters)) - np.repeat(begins, lengths)
-    return mixed(np.add.reduceat(mixed(letters + (offset.astype(np.uint64) << np.uint64(9))), begins))[:, None]
-
-
 class Shingler:
-    """Cuts lower-cased words of texts into shingles of `size` words; by default only A-Z are lowered."""
+    """Cuts words of texts into shingles of `size` words."""
 
-    def __init__(self, size: int, word: re.Pattern = WORD, lower: Callable[[str], str] = lower_ascii):
-        self.size, self.word, self.lower = size, word, lower
-        self.table = WordTable(word_hashes)
+    def __init__(self, size: int, letters: np.ndarray = BLANKS):
+        self.size, self.letters = size, letters
 
     def words(self, texts: list[str | None]) -> list[np.ndarray]:
         """The hashes of each text's words, in order."""
-        split = [self.word.findall(self.lower(text)) if text else [] for text in texts]
-        codes = self.table.codes([word for words in split for word in words])
-        hashes = self.table.rows[codes, 0] if len(codes) else np.zeros(0, np.uint64)
-        return np.split(hashes, np.cumsum([len(words) for words in split])[:-1]) if split else []
+        data = [(text or "").encode("utf-8", "surrogatepass") + b"\n" for text in texts]
+        letters = self.letters[np.frombuffer(b"".join(data), np.uint8)]
+        inside = np.concatenate([[False], letters > 0]).view(np.int8)
+        turns = np.flatnonzero(np.diff(inside))  # a text ends with a separator, so begins and ends pair up
+        begins, lengths = turns[::2], turns[1::2] - turns[::2]
+        letters = letters[letters > 0]
+        firsts = np.cumsum(lengths) - lengths
+        offset = np.arange(len(letters)) - np.repeat(firsts, lengths)
+        weights = PLACES[offset & 4095]
+        if len(lengths) and lengths.max() > 4096:
+            weights += (offset >> 12).astype(np.uint64) * PRIME
+        hashes = mixed(np.add.reduceat(letters * weights, firsts)) if len(firsts) else np.zeros(0, np.uint64)
+        return np.split(hashes, np.searchsorted(begins, np.cumsum([len(x) for x in data])[:-1])) if data else []
 
     def sets(self, texts: list[str | None]) -> list[np.ndarray]:
         """Each text's sorted distinct shingles; of a short text all words as one; none without words."""
