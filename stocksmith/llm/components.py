@@ -13,7 +13,8 @@ def components(links: DataFrame) -> DataFrame:
     component is a star. Each step is a few joins and groupings over the links that are left; a hub's
     links spread over tasks.
     """
-    stars = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct()
+    stars = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
+    stars = stars.distinct().checkpoint()
     before = None
     while True:
         both = stars.union(stars.select(F.col("to"), F.col("node")))

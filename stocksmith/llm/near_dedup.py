@@ -28,7 +28,7 @@ from stocksmith.llm.shingles import Shingler
 UNIVERSE = 1 << 20
 BAND_ROWS, BANDS = 4, 20  # misses 1 pair in 40,000 at a similarity of 0.8, 1 in 2,000,000 at 0.85
 COORDINATES = BAND_ROWS * BANDS
-BLOCK = 256
+SKETCH_BLOCK, SET_BLOCK = 1024, 256
 DOCS_AT_ONCE = 256
 
 
@@ -69,11 +69,11 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
     return docs.withColumn("profile", profile("text")).select("doc_id", "profile.*")
 
 
-def _in_blocks(members: DataFrame, group: str, node: str) -> DataFrame:
-    """Gives each member its block and a row for each pair of blocks of its group (`one`, `other`)."""
+def _in_blocks(members: DataFrame, group: str, rows: int) -> DataFrame:
+    """Deals groups out in blocks of about `rows`, and a member's row to each pair of blocks (`one`, `other`)."""
     sizes = members.groupBy(group).agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64(node), blocks).cast("int")
+    blocks = F.ceil(F.col("size") / rows).cast("int")
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     dealt = members.join(sizes, group).withColumn("own", own).withColumn("_with", F.explode(F.sequence(F.lit(0), blocks - 1)))
     return dealt.select(*members.columns, F.least("own", "_with").alias("one"), F.greatest("own", "_with").alias("other"))
 
@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .select("digest", "node", "own.*")
         .checkpoint()
     )
-    buckets = _in_blocks(classes.select(F.explode("bands").alias("band"), "node"), "band", "node")
+    buckets = _in_blocks(classes.select(F.explode("bands").alias("band"), "node"), "band", SKETCH_BLOCK)
     candidates = _links(buckets.join(classes.select("node", "sketch"), "node"), "band", "sketch", _plausible(percent / 100))
     families = components(candidates)
 
@@ -174,9 +174,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         for batch in texts:
             yield pd.Series([x.tobytes() for i in range(0, len(batch), DOCS_AT_ONCE) for x in shingler.sets(batch.iloc[i : i + DOCS_AT_ONCE].tolist())], dtype=object)
 
-    members = docs.select(F.col("doc_id").alias("node"), "text").join(families, "node")
-    members = members.select("node", "component", shingle_sets("text").alias("shingles")).dropDuplicates(["node"])
-    links = _links(_in_blocks(members, "component", "node"), "component", "shingles", _similar(percent))
+    members = docs.select(F.col("doc_id").alias("node"), "text").join(families.select("node"), "node")
+    sets = members.groupBy("node").agg(F.max("text").alias("text")).select("node", shingle_sets("text").alias("shingles"))
+    blocks = _in_blocks(families, "component", SET_BLOCK).join(sets, "node")
+    links = _links(blocks, "component", "shingles", _similar(percent))
     linked = components(links.union(profiles.join(classes.select("digest", "node"), "digest").where("doc_id <> node").select("doc_id", "node").distinct()))
 
     joined = profiles.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
