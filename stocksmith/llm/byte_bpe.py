@@ -10,7 +10,6 @@ crosses. Decoding concatenates the halves' bytes.
 from __future__ import annotations
 
 import base64
-import functools
 import heapq
 import struct
 from collections.abc import Iterator
@@ -26,7 +25,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 LEAF_BYTES = 16
 LONG_PIECE = 256
-MEMO_PIECES = 400_000
+MEMO_PIECES = 200_000
 NEVER = 1 << 62
 
 
@@ -133,12 +132,6 @@ class _PieceMemo(dict):
         return ids
 
 
-@functools.lru_cache(maxsize=2)
-def _codec(rank_file: bytes) -> BytePairCodec:
-    """A worker process keeps its codec, and what that has memorised, from task to task."""
-    return BytePairCodec(rank_file)
-
-
 def encode(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
     """Adds `token_ids` (binary: little-endian unsigned 32-bit ids) and `n_tokens` (long).
 
@@ -147,7 +140,7 @@ def encode(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
 
     @F.pandas_udf("binary")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(rank_file)
+        codec = BytePairCodec(rank_file)
         for batch in texts:
             yield pd.Series([codec.encode(x) for x in batch], dtype=object)
 
@@ -160,7 +153,7 @@ def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
 
     @F.pandas_udf("binary")
     def texts(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(rank_file)
+        codec = BytePairCodec(rank_file)
         for batch in ids:
             yield pd.Series([None if x is None else codec.decode(x) for x in batch], dtype=object)
 

@@ -28,7 +28,7 @@ from stocksmith.llm.shingles import Shingler
 UNIVERSE = 1 << 20
 BAND_ROWS, BANDS = 4, 20  # misses 1 pair in 40,000 at a similarity of 0.8, 1 in 2,000,000 at 0.85
 COORDINATES = BAND_ROWS * BANDS
-SKETCH_BLOCK, SET_BLOCK = 1024, 256
+SKETCH_BLOCK, SET_BLOCK = 1024, 128
 DOCS_AT_ONCE = 256
 
 

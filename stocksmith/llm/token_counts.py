@@ -8,7 +8,6 @@ frequencies and adds them.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 BLANK = "▁"  # how the vocabulary writes a blank
 DOCS_AT_ONCE = 256
-MEMO_PIECES = 400_000
+MEMO_PIECES = 200_000
 
 
 class PieceCounter:
@@ -45,12 +44,6 @@ class PieceCounter:
         return [sum(n * self.counts[piece] for piece, n in frequency.items()) for frequency in frequencies]
 
 
-@functools.lru_cache(maxsize=2)
-def _counter(model: bytes) -> PieceCounter:
-    """A worker process keeps its counter, and the counts it knows, from task to task."""
-    return PieceCounter(model)
-
-
 def count_tokens(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """Adds `n_tokens` (long), without begin, end or special tokens; a null or empty text has 0.
 
@@ -59,7 +52,7 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
 
     @F.pandas_udf("long")
     def counts(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = _counter(model)
+        counter = PieceCounter(model)
         for batch in texts:
             batch = batch.tolist()
             yield pd.Series([n for i in range(0, len(batch), DOCS_AT_ONCE) for n in counter.count(batch[i : i + DOCS_AT_ONCE])], dtype="int64")

@@ -37,7 +37,7 @@ def subword_buckets(words: list[str], buckets: int, sizes: tuple[int, ...] = (3,
 class WordTable(dict):
     """A row of numbers for each distinct word, made by `describe` when the word first comes."""
 
-    def __init__(self, describe: Callable[[list[str]], np.ndarray], limit: int = 300_000):
+    def __init__(self, describe: Callable[[list[str]], np.ndarray], limit: int = 150_000):
         self.describe, self.limit = describe, limit
         self.fresh: list[str] = []
         self.rows: np.ndarray | None = None
