@@ -225,16 +225,17 @@ def reorder_lead_time(reorders: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def lead_time_by_supplier_product(lead_times: DataFrame) -> DataFrame:
-    """Per (supplier, product): matched reorders and min / average / max lead days."""
+def supplier_product_lead_time(lead_times: DataFrame) -> DataFrame:
+    """Per delivering supplier and product: matched reorders, mean and longest lead days.
+
+    Reorders without a delivery are left out; deliveries that name no supplier form a group."""
     return (
         lead_times.where(F.col("lead_days").isNotNull())
         .groupBy("supplier_id", "product_id")
         .agg(
             F.count(F.lit(1)).alias("reorders"),
-            F.min("lead_days").alias("min_days"),
-            F.avg("lead_days").alias("avg_days"),
-            F.max("lead_days").alias("max_days"),
+            F.avg("lead_days").alias("average_days"),
+            F.max("lead_days").alias("longest_days"),
         )
     )
 

@@ -4,13 +4,15 @@ Each job writes its tables into one version folder: all tables are written,
 then the folder is marked committed. A rerun of a committed run writes
 nothing and returns the stored result; a rerun after a stop writes a fresh
 attempt beside the unfinished one, which is never read. By default the folder sits under the session's
-``spark.checkpoint.dir`` and is keyed by the input folder and the job's
-parameters; pass ``out_dir`` to choose it.
+``spark.checkpoint.dir`` and is keyed by the files read and the job's
+parameters, so new rows or commands give a new version; pass ``out_dir`` to
+choose it.
 
 A workflow's version holds only what the batch changed: the tables it
 updated in place, whole, and the rows it appended to the others, plus one
 result row per command. ``applied_inventory`` reads the input folder with
-the version applied.
+the version applied. To let one batch follow another, pass
+``AppliedTables(folder, versions)`` in place of the folder.
 """
 
 from __future__ import annotations
@@ -24,13 +26,13 @@ from stocksmith.functions.dates import is_bad_date
 from stocksmith.operators import history, kpis, ledger, quality, workflows
 from stocksmith.plans.params import BUSINESS_DATE
 from stocksmith.sources import read_commands, read_inventory, typed
-from stocksmith.sources.tables import Inventory, read_applied_inventory
+from stocksmith.sources.tables import AppliedTables, Inventory, input_state, read_applied_inventory
 from stocksmith.sources.schemas import DATE_COLUMNS, TABLES
 from stocksmith.sources.store import output_dir, read_version_table, write_batch, write_version
 
 
 def _out(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None, *params) -> str:
-    return out_dir or output_dir(spark, job, os.path.abspath(tables_dir), *params)
+    return out_dir or output_dir(spark, job, input_state(spark, tables_dir), *params)
 
 
 def dashboard_kpis(
@@ -120,6 +122,8 @@ def _apply(spark, out: str, result: workflows.BatchResult) -> DataFrame:
 
 def applied_inventory(spark: SparkSession, tables_dir: str, out_dir: str) -> Inventory:
     """The tables of ``tables_dir`` after the committed batch in ``out_dir``."""
+    if isinstance(tables_dir, AppliedTables):
+        return read_applied_inventory(spark, tables_dir.base, [*tables_dir.versions, out_dir])
     return read_applied_inventory(spark, tables_dir, [out_dir])
 
 
@@ -194,6 +198,16 @@ def _version_table(spark: SparkSession, job, tables_dir: str, table: str, today,
     return applied_inventory(spark, tables_dir, out).table(table)
 
 
+def add_products_products(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None) -> DataFrame:
+    """products after the new-product batch: accepted products appended."""
+    return _version_table(spark, add_products, tables_dir, "products", today, out_dir)
+
+
+def place_reorders_reorders(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None) -> DataFrame:
+    """reorders after the reorder batch, with DATE dates: accepted requests appended as 'Ordered'."""
+    return typed(_version_table(spark, place_reorders, tables_dir, "reorders", today, out_dir), "reorders")
+
+
 def add_products_shipments(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None) -> DataFrame:
     """shipments after the new-product batch: opening shipments appended."""
     return _version_table(spark, add_products, tables_dir, "shipments", today, out_dir)

@@ -317,6 +317,12 @@ def reorder_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return supply.reorder_lead_time(inv.reorders, inv.shipments)
 
 
+def supplier_product_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usual and longest lead time per supplier and product, to know how early to reorder."""
+    inv = _inv(spark, tables_dir)
+    return supply.supplier_product_lead_time(supply.reorder_lead_time(inv.reorders, inv.shipments))
+
+
 def supplier_delivery_performance(spark: SparkSession, tables_dir: str, within_days: int = 30) -> DataFrame:
     """On-time delivery per supplier, from matched reorder lead times."""
     inv = _inv(spark, tables_dir)

@@ -51,33 +51,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
-def _code_fingerprint() -> str:
-    digest = hashlib.sha1()
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(fh.read())
-    return digest.hexdigest()[:12]
-
-
-_FINGERPRINT: str | None = None
+#: Raise by hand when results stored by earlier library versions must not be taken up again.
+FORMAT = 2
 
 
 def run_key(*parts: object) -> str:
     """A stable folder name for a job run over given inputs and parameters.
 
-    The same inputs, parameters and library code give the same key, so a rerun
-    finds the version an earlier run committed.
+    The same inputs and parameters give the same key, so a rerun finds the
+    version an earlier run committed, also after an update of the library.
     """
-    global _FINGERPRINT
-    if _FINGERPRINT is None:
-        _FINGERPRINT = _code_fingerprint()
-    text = json.dumps([str(p) for p in parts] + [_FINGERPRINT])
+    text = json.dumps([str(p) for p in parts] + [FORMAT])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+def files_state(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """(path, bytes, modification time) of each file under the given paths; missing paths have none."""
+    found = []
+    for path in paths:
+        fs, hpath = _fs_and_path(spark, path)
+        if not fs.exists(hpath):
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
 def output_dir(spark: SparkSession, job: str, *key_parts: object) -> str:
     """Default output folder of a job run under the shared folder."""
     return os.path.join(shared_dir(spark), "stocksmith", job, run_key(job, *key_parts))

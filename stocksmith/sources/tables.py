@@ -14,10 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocksmith.functions.dates import parse_date
 from stocksmith.sources.schemas import COMMAND_SCHEMAS, DATE_COLUMNS, RAW_SCHEMAS, TABLES
+from stocksmith.sources.store import files_state, read_applied
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return os.path.join(tables_dir, f"{name}.parquet")
+@dataclass(frozen=True)
+class AppliedTables:
+    """A table folder with committed batch versions applied to it in order.
+
+    Jobs and reports take it in place of a folder, and so start from the
+    state that earlier batches left. Command batches come from the folder.
+    """
+
+    base: str
+    versions: tuple[str, ...] = ()
+
+
+TableFolder = str | AppliedTables
+
+
+def table_path(tables_dir: TableFolder, name: str) -> str:
+    base = tables_dir.base if isinstance(tables_dir, AppliedTables) else tables_dir
+    return os.path.join(base, f"{name}.parquet")
+
+
+def input_state(spark: SparkSession, tables_dir: TableFolder) -> tuple:
+    """What a job over these tables reads: the files now present, and the versions applied."""
+    paths = [table_path(tables_dir, name) for name in (*TABLES, *COMMAND_SCHEMAS)]
+    return (files_state(spark, paths), tables_dir.versions if isinstance(tables_dir, AppliedTables) else ())
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,16 +85,17 @@ class Inventory:
         return Inventory(**{name: typed(df, name) for name, df in self.tables().items()})
 
 
-def read_inventory(spark: SparkSession, tables_dir: str, parse_dates: bool = True) -> Inventory:
+def read_inventory(spark: SparkSession, tables_dir: TableFolder, parse_dates: bool = True) -> Inventory:
     """The five inventory tables of a folder; dates parsed unless asked not to."""
-    inv = Inventory(**{name: read_table(spark, tables_dir, name) for name in TABLES})
+    if isinstance(tables_dir, AppliedTables):
+        inv = read_applied_inventory(spark, tables_dir.base, tables_dir.versions)
+    else:
+        inv = Inventory(**{name: read_table(spark, tables_dir, name) for name in TABLES})
     return inv.typed() if parse_dates else inv
 
 
 def read_applied_inventory(spark: SparkSession, base_dir: str, version_dirs) -> Inventory:
     """The inventory after committed batch versions, applied in order to a base folder."""
-    from stocksmith.sources.store import read_applied
-
     return Inventory(**read_applied(spark, base_dir, list(version_dirs), TABLES, RAW_SCHEMAS))
 
 
