@@ -128,17 +128,17 @@ def test_name_resolution(spark, inv):
 
 
 def test_add_products_sample(spark, inv):
-    batch = commands(spark, "new_products", [(1, "Smart watch", "electronics", 99.99, 100, 25, 5)])
+    batch = commands(spark, "new_products", [(1, "Bench vice", "workshop", 41.5, 60, 12, 5)])
     result = workflows.add_products(inv, batch, dt.date(2026, 1, 2))
     row = result.results.first()
     assert row.reject_reason == "unknown_category"
     # the write itself has no guard: with the category known it gets ids 6, 2, 7
-    known = commands(spark, "new_products", [(1, "Smart watch", "Tools", 99.99, 100, 25, 5)])
+    known = commands(spark, "new_products", [(1, "Bench vice", "Tools", 41.5, 60, 12, 5)])
     applied = workflows.add_products(inv, known, dt.date(2026, 1, 2))
     row = applied.results.first()
     assert (row.product_id, row.shipment_id, row.entry_id) == (6, 2, 7)
     new_entry = applied.inventory.stock_entries.where("entry_id = 7").first()
-    assert (new_entry.change_type, new_entry.entry_date, new_entry.change_quantity) == ("Restock", "2026-01-02", 100)
+    assert (new_entry.change_type, new_entry.entry_date, new_entry.change_quantity) == ("Restock", "2026-01-02", 60)
 
 
 def test_place_reorders(spark, inv):
