@@ -12,37 +12,40 @@ from pyspark.sql import functions as F
 
 SKETCH_BITS = 8  # 256 registers: a standard error of about 7 %
 NEAR = 0.35  # five standard errors: beyond them the estimate alone decides
+SALTS = 32
 
 
 def _lines(text: str) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _row(docs: DataFrame) -> Column:
+    """A hash that tells rows apart; rows that agree in it are served alike."""
+    return F.xxhash64(*[F.col(name) for name, kind in docs.dtypes if kind in ("bigint", "int", "string")])
+
+
+def _long_lines(docs: DataFrame, site: str, text: str, min_chars: int) -> DataFrame:
+    """(row, site, line's hash) for each distinct line of at least `min_chars` characters in each row."""
+    lines = docs.select(_row(docs).alias("row"), F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(_lines(text))).alias("line"))
+    return lines.where(F.length(F.trim("line")) >= min_chars).select("row", "site", F.xxhash64("line").alias("line"))
+
+
+def _with_line_in(lines: DataFrame, marked: DataFrame) -> DataFrame:
+    """The rows whose line is one of `marked`; those of a very common line spread over `SALTS` tasks."""
+    salted = lines.withColumn("salt", F.pmod("row", F.lit(SALTS)))
+    every_salt = marked.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return salted.join(every_salt, ["line", "salt"], "left_semi")
+
+
 def shared_lines(docs: DataFrame, site: str, text: str, min_sites: int, min_chars: int) -> DataFrame:
     """Hashes (`line`) of the lines of at least `min_chars` characters that occur on `min_sites` sites."""
-    lines = (
-        docs.select(F.col(site).cast("string").alias("site"), F.explode(_lines(text)).alias("line"))
-        .where(F.length(F.trim("line")) >= min_chars)
-        .select("site", F.xxhash64("line").alias("line"))
-    )
+    lines = _long_lines(docs, site, text, min_chars).where(F.col("site").isNotNull())
     spread = F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS))
-    estimated = (
-        lines.where(F.col("site").isNotNull())
-        .groupBy("line")
-        .agg(spread.alias("sites"))
-        .where(F.col("sites") >= min_sites * (1 - NEAR))
-        .checkpoint()
-    )
+    estimated = lines.groupBy("line").agg(spread.alias("sites")).where(F.col("sites") >= min_sites * (1 - NEAR)).checkpoint()
     sure = estimated.where(F.col("sites") > min_sites * (1 + NEAR)).select("line")
     near = estimated.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line")
-    counted = (
-        lines.join(near, "line", "left_semi")
-        .groupBy("line")
-        .agg(F.count_distinct("site").alias("sites"))
-        .where(F.col("sites") >= min_sites)
-        .select("line")
-    )
-    return sure.union(counted)
+    counted = _with_line_in(lines, near).groupBy("line").agg(F.count_distinct("site").alias("sites"))
+    return sure.union(counted.where(F.col("sites") >= min_sites).select("line"))
 
 
 def drop_shared_lines(
@@ -61,17 +64,8 @@ def drop_shared_lines(
     none; null and empty texts stay as they are.
     """
     shared = shared_lines(docs, site, text, min_sites, min_chars)
-    # the filter below compares hashes, so that rows with equal keys are served alike
-    key = F.xxhash64(*[F.col(name) for name, kind in docs.dtypes if kind in ("bigint", "int", "string")])
-    hits = (
-        docs.select(key.alias("_key"), F.explode(F.array_distinct(_lines(text))).alias("line"))
-        .where(F.length(F.trim("line")) >= min_chars)
-        .select("_key", F.xxhash64("line").alias("line"))
-        .join(shared, "line", "left_semi")
-        .groupBy("_key")
-        .agg(F.collect_set("line").alias("_shared"))
-    )
+    hits = _with_line_in(_long_lines(docs, site, text, min_chars), shared).groupBy("row").agg(F.collect_set("line").alias("_shared"))
     kept = F.array_join(F.filter(_lines(text), lambda line: ~F.array_contains("_shared", F.xxhash64(line))), "\n")
-    cleaned = docs.withColumn("_key", key).join(hits, "_key", "left").withColumn("_kept", F.when(F.col("_shared").isNotNull(), kept))
+    cleaned = docs.withColumn("_row", _row(docs)).join(hits.withColumnRenamed("row", "_row"), "_row", "left").withColumn("_kept", F.when(F.col("_shared").isNotNull(), kept))
     changes = F.length("_kept") >= F.length(text) * (1 - max_share)
     return cleaned.withColumn(text, F.when(changes, F.col("_kept")).otherwise(F.col(text))).select(docs.columns)
