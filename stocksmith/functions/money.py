@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# decimal type that holds any stored price exactly as written
+# decimal type for prices; a product with units keeps 6 decimals
 PRICE_TYPE = "decimal(28,8)"
 # decimal type for unit totals
 UNITS_TYPE = "decimal(20,0)"

@@ -10,8 +10,10 @@ A movement is flagged when any of these holds:
 * 'zero_quantity': a quantity of 0 or NULL;
 * 'unknown_product': a NULL product id or one with no products row;
 * 'bad_date': date text that is not a calendar date;
+* 'future_date': dated after ``today``;
 * 'late_arrival': dated more than ``LATE_DAYS`` days before a movement that
-  arrived earlier (smaller entry_id).
+  arrived earlier (smaller entry_id); future dates don't count as earlier
+  ones, so that one wrong date can't make all later movements look late.
 
 Quartiles are exact: movements are first counted per distinct quantity,
 so a hot product costs one row per distinct quantity, not one per movement.
@@ -19,12 +21,14 @@ so a hot product costs one row per distinct quantity, not one per movement.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksmith.functions import ci, ci_eq, parse_date
 from stocksmith.operators.kpis import RESTOCK, SALE
-from stocksmith.operators.ledger import previous_max_date
+from stocksmith.operators.ledger import with_previous_max_date
 
 IQR_FACTOR = 10.0
 LATE_DAYS = 30
@@ -58,12 +62,11 @@ def _type_quartiles(entries: DataFrame) -> DataFrame:
     return spellings.join(quartiles, ["product_id", "_type"]).drop("_type")
 
 
-def ledger_anomaly_flags(raw_entries: DataFrame, products: DataFrame) -> DataFrame:
+def ledger_anomaly_flags(raw_entries: DataFrame, products: DataFrame, today: dt.date) -> DataFrame:
     """Flagged movements: the five stored columns (date parsed) and ``flags``.
 
-    The ledger meets two small tables: quartiles per (product, stored type
-    spelling) with the known-product flag, joined on plain keys, and the
-    latest earlier date per entry id.
+    The ledger meets one small table: quartiles per (product, stored type
+    spelling) with the known-product flag, joined on plain keys.
     """
     entries = raw_entries.withColumn("_date", parse_date("entry_date")).withColumn(
         "_units", F.abs(F.col("change_quantity").cast("long"))
@@ -72,12 +75,12 @@ def ledger_anomaly_flags(raw_entries: DataFrame, products: DataFrame) -> DataFra
         "_known", F.lit(True)
     )
     stats = _type_quartiles(entries).join(known, "product_id", "left")
-    keyed = entries.join(
+    dated = with_previous_max_date(entries, F.when(F.col("_date") <= F.lit(today), F.col("_date")))
+    scored = dated.join(
         stats,
-        entries["product_id"].eqNullSafe(stats["product_id"]) & entries["change_type"].eqNullSafe(stats["change_type"]),
+        dated["product_id"].eqNullSafe(stats["product_id"]) & dated["change_type"].eqNullSafe(stats["change_type"]),
         "left",
     ).drop(stats["product_id"]).drop(stats["change_type"])
-    scored = keyed.join(previous_max_date(entries.withColumn("entry_date", F.col("_date"))), "entry_id", "left")
     q = F.col("change_quantity")
     checks = [
         (
@@ -89,6 +92,7 @@ def ledger_anomaly_flags(raw_entries: DataFrame, products: DataFrame) -> DataFra
         ("zero_quantity", q.isNull() | (q == 0)),
         ("unknown_product", F.col("_known").isNull()),
         ("bad_date", F.col("entry_date").isNotNull() & F.col("_date").isNull()),
+        ("future_date", F.col("_date") > F.lit(today)),
         ("late_arrival", F.datediff("previous_max_date", "_date") > LATE_DAYS),
     ]
     flags = F.filter(

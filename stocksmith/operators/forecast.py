@@ -1,13 +1,14 @@
 """Demand forecast per product from its monthly sales.
 
-For each product the monthly units sold, from the month of its first sale to
-the last month in the ledger (months without sales count as 0), are fitted
-with a least-squares line ``units = a + b x month``. The forecast for the
-next ``horizon`` months is the sum of the line's values there, floored at 0.
+The forecast is the product's mean monthly units sold, from the month of its
+first sale to the last month in the ledger (months without sales count as 0),
+times the months ahead. ``QUIET_MONTHS`` months without sales are added to each
+history, since a short one starts with a sale and so overstates the mean. On
+held-out months this beats both the plain mean and a fitted trend line, which
+follows chance. The trend is reported, but doesn't enter the forecast.
 
-The fit needs only five sums per product (n, sum t, sum t^2, sum y, sum t*y);
-sum t and sum t^2 over the dense month range have closed forms, so empty
-months are never materialized and the whole fit is one aggregation.
+The figures need only sums per product; those over the dense month range have
+closed forms, so empty months are never materialized.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from stocksmith.functions import ci_eq
 from stocksmith.operators.kpis import SALE, abs_units
 
 HORIZON_MONTHS = 3
+QUIET_MONTHS = 3
 
 
 def _month_index(d):
@@ -29,8 +31,6 @@ def demand_forecast(entries: DataFrame, products: DataFrame, horizon: int = HORI
     """product_id, history_months, units_last_3_months, trend_per_month,
     forecast_units, stock_quantity and suggested_reorder (forecast minus stock,
     floored at 0)."""
-    # one aggregation over every dated movement: the latest month comes from
-    # it too, so the ledger is read once
     per_month = (
         entries.where(F.col("entry_date").isNotNull())
         .groupBy("product_id", _month_index(F.col("entry_date")).alias("_m"))
@@ -60,21 +60,16 @@ def demand_forecast(entries: DataFrame, products: DataFrame, horizon: int = HORI
         n.cast("int").alias("history_months"),
         F.coalesce("_recent", F.lit(0.0)).cast("long").alias("units_last_3_months"),
         slope.alias("trend_per_month"),
-        ((sy - slope * st) / n).alias("_intercept"),
-        n.alias("_n"),
+        F.round(horizon * sy / (n + QUIET_MONTHS), 2).alias("forecast_units"),
     )
-    forecast = None
-    for h in range(horizon):
-        value = F.greatest(F.col("_intercept") + F.col("trend_per_month") * (F.col("_n") + h), F.lit(0.0))
-        forecast = value if forecast is None else forecast + value
     stock = (
         products.where(F.col("product_id").isNotNull())
+        .distinct()  # a repeated row is the same stock
         .groupBy("product_id")
         .agg(F.sum(F.col("stock_quantity").cast("long")).alias("stock_quantity"))
     )
     return (
-        fitted.withColumn("forecast_units", F.round(forecast, 2))
-        .join(stock, "product_id", "left")
+        fitted.join(stock, "product_id", "left")
         .select(
             "product_id",
             "history_months",

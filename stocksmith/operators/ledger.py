@@ -7,11 +7,12 @@ These operators compute what the ledger itself says.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksmith.functions import parse_date
-from stocksmith.sources.store import ensure_checkpoint_dir
+
+PART_BITS = 17  # 131,072 consecutive entry ids form a part
 
 
 def _net(c: str = "change_quantity"):
@@ -79,42 +80,34 @@ def dedupe_stock_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def previous_max_date(entries: DataFrame) -> DataFrame:
-    """Per non-NULL entry_id: the latest entry_date among rows with a smaller id.
+def with_previous_max_date(entries: DataFrame, date: Column) -> DataFrame:
+    """Adds ``previous_max_date``: the latest ``date`` among rows with a smaller entry_id.
 
-    The running maximum over entry_id order is computed in parallel: the
-    distinct ids are range-partitioned, each partition computes its local
-    running maximum, and a small per-partition table carries the maximum of
-    all earlier partitions. The placement is checkpointed to the shared
-    folder so a retried task sees the same partitions.
+    The running maximum works part by part, in parallel. A part holds
+    consecutive ids, so it depends on the id alone; a table of one row per part
+    carries the maximum of all earlier parts. Rows without an id get NULL; they
+    spread over parts of their own, behind all others.
     """
-    spark = entries.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    per_id = (
-        entries.where(F.col("entry_id").isNotNull() & F.col("entry_date").isNotNull())
-        .groupBy("entry_id")
-        .agg(F.max("entry_date").alias("_id_max"))
-    )
-    placed = (
-        per_id.repartitionByRange(n_parts, "entry_id")
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    no_id = F.lit(1 << 50) + F.pmod(F.xxhash64(*entries.columns), F.lit(1024))
+    placed = entries.withColumns(
+        {
+            "_part": F.coalesce(F.shiftright("entry_id", PART_BITS), no_id),
+            "_place": F.col("entry_id").bitwiseAND(F.lit((1 << PART_BITS) - 1)),
+            "_counted": date,
+        }
     )
-    in_part = Window.partitionBy("_part").orderBy("entry_id").rowsBetween(Window.unboundedPreceding, -1)
-    local = placed.withColumn("_local_prev", F.max("_id_max").over(in_part))
-    # one row per partition: bounded by the partition count
+    in_part = Window.partitionBy("_part").orderBy("_place").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         placed.groupBy("_part")
-        .agg(F.max("_id_max").alias("_pmax"))
-        .withColumn(
-            "_carry",
-            F.max("_pmax").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-        )
-        .select("_part", "_carry")
+        .agg(F.max("_counted").alias("_latest"))
+        .select("_part", F.max("_latest").over(earlier_parts).alias("_carried"))
     )
-    return local.join(F.broadcast(carried), "_part").select(
-        "entry_id", F.greatest("_local_prev", "_carry").alias("previous_max_date")
+    previous = F.when(F.col("entry_id").isNotNull(), F.greatest("_in_part", "_carried"))
+    return (
+        placed.withColumn("_in_part", F.max("_counted").over(in_part))
+        .join(carried, "_part")
+        .select(*entries.columns, previous.alias("previous_max_date"))
     )
 
 
@@ -128,8 +121,40 @@ def late_entries_report(entries: DataFrame) -> DataFrame:
         "entry_id", "product_id", "entry_date"
     )
     return (
-        dated.join(previous_max_date(entries), "entry_id")
+        with_previous_max_date(dated, F.col("entry_date"))
         .withColumn("lateness_days", F.datediff("previous_max_date", "entry_date"))
         .where(F.col("lateness_days") >= 1)
         .select("entry_id", "product_id", "entry_date", "lateness_days")
     )
+
+
+def stockout_periods(entries: DataFrame) -> DataFrame:
+    """Runs of days on which a product's ledger balance is 0 or less.
+
+    A product is followed from its first movement to the latest date in the
+    ledger; days without movements keep the balance before. Works on one row
+    per product and day with movements, each standing for the days up to the
+    next one.
+    """
+    last_day = entries.select(F.max("entry_date")).scalar()
+    days = Window.partitionBy("product_id").orderBy("entry_date")
+    spans = daily_ledger_balance(entries).select(
+        "product_id",
+        "entry_date",
+        "balance",
+        F.coalesce(F.date_sub(F.lead("entry_date").over(days), 1), last_day).alias("until"),
+        # days in stock so far: equal within a run out of stock
+        F.count(F.when(F.col("balance") > 0, 1)).over(days).alias("_run"),
+    )
+    runs = spans.where(F.col("balance") <= 0).groupBy("product_id", "_run")
+    periods = runs.agg(
+        F.min("entry_date").alias("start_date"), F.max("until").alias("end_date"), F.min("balance").alias("lowest_balance")
+    )
+    return periods.select(
+        "product_id",
+        "start_date",
+        "end_date",
+        (F.datediff("end_date", "start_date") + 1).alias("days"),
+        "lowest_balance",
+        (F.col("end_date") == last_day).alias("ongoing"),
+    )

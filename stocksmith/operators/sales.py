@@ -265,3 +265,49 @@ def stock_cover_days(entries: DataFrame, products: DataFrame, months: int = RECE
         )
         .select("product_id", "product_name", "stock_quantity", "units_sold", "daily_rate", "cover_days")
     )
+
+
+def abc_classes(entries: DataFrame, products: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
+    """Products by their share of recent sales value: product_id, value, class.
+
+    Going from the highest value down, products are 'A' until 80 % of the total
+    lies ahead of them, 'B' until 95 %, then 'C', as are all without sales. The
+    running total works in parallel on parts of similar values; a small table
+    carries the total of all higher parts.
+    """
+    sold = (
+        sales(recent_entries(entries, months))
+        .where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum(abs_units()).alias("units"))
+    )
+    valued = (
+        products.where(F.col("product_id").isNotNull())
+        .join(sold, "product_id", "left")
+        .groupBy("product_id")
+        .agg(F.coalesce(F.round(F.sum(money_term("units", "price")), 2), F.lit(0)).cast("decimal(38,2)").alias("_value"))
+    )
+    # higher values come in lower parts; what has no value spreads over parts behind them
+    worthless = F.lit(1 << 20) + F.pmod(F.xxhash64("product_id"), F.lit(1024))
+    part = F.when(F.col("_value") > 0, -F.floor(F.log(F.col("_value").cast("double")) * 32)).otherwise(worthless)
+    placed = valued.withColumn("_part", part).withColumn("_gain", F.greatest("_value", F.lit(0).cast("decimal(38,2)")))
+    every_part = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    higher_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_part").agg(F.sum("_gain").cast("decimal(38,2)").alias("_gain")).select(
+        "_part", F.sum("_gain").over(every_part).alias("_total"), F.sum("_gain").over(higher_parts).alias("_higher")
+    )
+    ahead = Window.partitionBy("_part").orderBy(F.desc("_value"), "product_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce("_ahead", F.lit(0)) + F.coalesce("_higher", F.lit(0))
+    return (
+        placed.withColumn("_ahead", F.sum("_gain").over(ahead))
+        .join(parts, "_part")
+        .select(
+            "product_id",
+            F.col("_value").cast("double").alias("value"),
+            F.when(F.col("_value") <= 0, "C")
+            .when(before * 100 < F.col("_total") * 80, "A")
+            .when(before * 100 < F.col("_total") * 95, "B")
+            .otherwise("C")
+            .alias("class"),
+        )
+    )

@@ -240,18 +240,27 @@ def supplier_product_lead_time(lead_times: DataFrame) -> DataFrame:
     )
 
 
-def supplier_delivery_performance(lead_times: DataFrame, within_days: int = 30) -> DataFrame:
-    """Per delivering supplier: received reorders matched to a delivery, how
-    many arrived within ``within_days`` days, the on-time share and the
-    average lead time. Received reorders with no later delivery form the
-    NULL-supplier row, with no on-time share."""
-    matched = F.col("lead_days").isNotNull()
-    return lead_times.groupBy("supplier_id").agg(
+def supplier_delivery_performance(lead_times: DataFrame, products: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per listed supplier of the ordered products: received reorders, how many
+    match a delivery, how many of those came within ``within_days`` days, the
+    on-time share of all reorders and the average lead time.
+
+    A reorder without a delivery counts against the supplier it was meant for.
+    Of several suppliers listed for one product the smallest id counts; products
+    without one form the NULL row.
+    """
+    per_product = lead_times.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("reorders"),
-        F.count(F.when(matched, 1)).alias("delivered"),
+        F.count("lead_days").alias("delivered"),
         F.count(F.when(F.col("lead_days") <= within_days, 1)).alias("on_time"),
-        F.round(
-            F.try_divide(F.count(F.when(F.col("lead_days") <= within_days, 1)), F.count(F.when(matched, 1))), 4
-        ).alias("on_time_share"),
-        F.round(F.avg("lead_days"), 2).alias("avg_lead_days"),
+        F.sum("lead_days").alias("_days"),
+    )
+    listed = products.groupBy("product_id").agg(F.min("supplier_id").alias("supplier_id"))
+    totals = per_product.join(listed, "product_id", "left").groupBy("supplier_id")
+    return totals.agg(
+        F.sum("reorders").alias("reorders"),
+        F.sum("delivered").alias("delivered"),
+        F.sum("on_time").alias("on_time"),
+        F.round(F.sum("on_time") / F.sum("reorders"), 4).alias("on_time_share"),
+        F.round(F.try_divide(F.sum("_days"), F.sum("delivered")), 2).alias("avg_lead_days"),
     )

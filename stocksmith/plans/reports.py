@@ -258,10 +258,16 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.demand_forecast(inv.stock_entries, inv.products)
 
 
-def ledger_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_anomaly_flags(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE) -> DataFrame:
     """Movements flagged for review: outsized, misdirected, empty, unknown, undated or late."""
     raw = read_inventory(spark, tables_dir, parse_dates=False)
-    return anomalies.ledger_anomaly_flags(raw.stock_entries, raw.products)
+    return anomalies.ledger_anomaly_flags(raw.stock_entries, raw.products, today)
+
+
+def abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products classed A, B or C by their share of recent sales value."""
+    inv = _inv(spark, tables_dir)
+    return sales.abc_classes(inv.stock_entries, inv.products, RECENT_MONTHS)
 
 
 # --- suppliers and reorders ----------------------------------------------------
@@ -326,7 +332,8 @@ def supplier_product_lead_time(spark: SparkSession, tables_dir: str) -> DataFram
 def supplier_delivery_performance(spark: SparkSession, tables_dir: str, within_days: int = 30) -> DataFrame:
     """On-time delivery per supplier, from matched reorder lead times."""
     inv = _inv(spark, tables_dir)
-    return supply.supplier_delivery_performance(supply.reorder_lead_time(inv.reorders, inv.shipments), within_days)
+    lead_times = supply.reorder_lead_time(inv.reorders, inv.shipments)
+    return supply.supplier_delivery_performance(lead_times, inv.products, within_days)
 
 
 def stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,6 +366,11 @@ def late_entries_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.late_entries_report(_inv(spark, tables_dir).stock_entries)
 
 
+def stockout_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each product was out of stock according to its ledger, and for how long."""
+    return ledger.stockout_periods(_inv(spark, tables_dir).stock_entries)
+
+
 # --- data quality ----------------------------------------------------------------
 
 

@@ -7,12 +7,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from stocksmith.operators import anomalies, forecast, sketches, supply
+from stocksmith.operators import anomalies, forecast, ledger, sketches, supply
+from stocksmith.sources import read_inventory
 from stocksmith.sources.schemas import PRODUCTS, REORDERS, SHIPMENTS, STOCK_ENTRIES
 from stocksmith.sources.tables import typed
 
@@ -21,8 +24,8 @@ def _entries(spark, rows):
     return typed(spark.createDataFrame(rows, STOCK_ENTRIES), "stock_entries")
 
 
-def test_forecast_matches_least_squares(spark):
-    # product 1: a clean linear trend over 6 months; product 2: one sale, then silence
+def test_forecast_of_small_histories(spark):
+    # product 1 sells more each month; product 2 has one sale, then silence
     rows, eid = [], 0
     for m in range(6):
         for _ in range(3):
@@ -32,18 +35,30 @@ def test_forecast_matches_least_squares(spark):
     rows.append((eid + 2, 2, 50, "Restock", "2025-06-20"))
     rows.append((eid + 3, None, -5, "Sale", "2025-06-21"))
     rows.append((eid + 4, 1, -5, "Sale", "bad"))
-    products = spark.createDataFrame([(1, "A", "T", 1.0, 12, 1, 1), (2, "B", "T", 1.0, 0, 1, 1)], PRODUCTS)
+    # the repeated row of product 1 is one stock of 12
+    products = spark.createDataFrame([(1, "A", "T", 1.0, 12, 1, 1)] * 2 + [(2, "B", "T", 1.0, 0, 1, 1)], PRODUCTS)
     got = {r.product_id: r for r in forecast.demand_forecast(_entries(spark, rows), products).collect()}
-    for pid, monthly in ((1, [3 * (10 + 4 * m) for m in range(6)]), (2, [0, 30, 0, 0, 0])):
+    for pid, monthly in ((1, [3 * (10 + 4 * m) for m in range(6)]), (2, [30, 0, 0, 0, 0])):
         n = len(monthly)
-        t = np.arange(n)
-        slope, intercept = np.polyfit(t, np.array(monthly, dtype=float), 1)
-        want = sum(max(0.0, intercept + slope * (n + h)) for h in range(3))
         assert got[pid].history_months == n
-        assert math.isclose(got[pid].forecast_units, round(want, 2), abs_tol=0.011)
+        assert got[pid].forecast_units == round(3 * sum(monthly) / (n + 3), 2)
+        assert math.isclose(got[pid].trend_per_month, np.polyfit(np.arange(n), monthly, 1)[0], abs_tol=1e-4)
+    assert got[1].stock_quantity == 12
     assert got[1].suggested_reorder == math.ceil(got[1].forecast_units - 12)
 
 
+@pytest.mark.parametrize("cut", ["2025-10-01", "2025-07-01"])
+def test_forecast_beats_the_monthly_mean_on_held_out_months(spark, data_root, cut):
+    inv = read_inventory(spark, os.path.join(data_root, "sf0.01"))
+    known = inv.stock_entries.where(F.col("entry_date") < cut)
+    end = F.add_months(F.lit(cut).cast("date"), 3)
+    later = inv.stock_entries.where((F.col("entry_date") >= cut) & (F.col("entry_date") < end) & (F.lower("change_type") == "sale"))
+    sold = later.groupBy("product_id").agg(F.sum(F.abs("change_quantity")).alias("sold"))
+    made = forecast.demand_forecast(known, inv.products).join(sold, "product_id", "left").fillna(0, ["sold"]).toPandas()
+    mean = made["forecast_units"] * (made["history_months"] + forecast.QUIET_MONTHS) / made["history_months"]
+    assert (made["forecast_units"] - made["sold"]).abs().sum() <= (mean - made["sold"]).abs().sum()
+
+
 def test_percentiles_are_exact_ranks(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice([1, 2, 3]), -rng.randint(1, 40), rng.choice(["Sale", "SALE"]), "2025-01-01") for i in range(400)]
@@ -109,7 +124,9 @@ def test_lead_time_takes_next_shipment(spark):
 
 
 def test_anomaly_flags(spark):
-    rows = [(i, 1, -rng_q, "Sale", "2025-01-02") for i, rng_q in enumerate([3, 4, 5, 4, 3, 5, 4, 4, 3, 5], start=1)]
+    # entry 0 is dated far in the future and must not make the others late
+    rows = [(0, 1, -4, "Sale", "2055-01-02"), (None, 1, -4, "Sale", "2024-01-02")]
+    rows += [(i, 1, -rng_q, "Sale", "2025-01-02") for i, rng_q in enumerate([3, 4, 5, 4, 3, 5, 4, 4, 3, 5], start=1)]
     rows += [
         (20, 1, -400, "Sale", "2025-01-03"),
         (21, 1, 6, "Sale", "2025-01-03"),
@@ -119,7 +136,8 @@ def test_anomaly_flags(spark):
     ]
     products = spark.createDataFrame([(1, "A", "T", 1.0, 1, 1, 1)], PRODUCTS)
     raw = spark.createDataFrame(rows, STOCK_ENTRIES)
-    got = {r.entry_id: set(r.flags) for r in anomalies.ledger_anomaly_flags(raw, products).collect()}
+    got = {r.entry_id: set(r.flags) for r in anomalies.ledger_anomaly_flags(raw, products, dt.date(2025, 6, 1)).collect()}
+    assert got[0] == {"future_date"} and None not in got
     assert got[20] == {"outsized_quantity"}
     assert "direction_mismatch" in got[21]
     assert got[22] == {"unknown_product"}
@@ -150,10 +168,28 @@ def test_stock_cover_days(spark):
 
 
 def test_supplier_delivery_performance(spark):
+    # reorder 3 was never delivered and counts against supplier 5; another supplier delivered reorder 2
     lead = spark.createDataFrame(
-        [(1, 5, 2), (2, 5, 45), (3, 6, 2), (4, 6, None)], "reorder_id long, supplier_id long, lead_days int"
-    ).withColumn("supplier_id", F.when(F.col("lead_days").isNull(), None).otherwise(F.col("supplier_id")))
-    got = {r.supplier_id: r for r in supply.supplier_delivery_performance(lead, 30).collect()}
-    assert (got[5].reorders, got[5].delivered, got[5].on_time, got[5].on_time_share) == (2, 2, 1, 0.5)
-    assert (got[6].on_time_share, got[6].avg_lead_days) == (1.0, 2.0)
-    assert got[None].delivered == 0 and got[None].on_time_share is None
+        [(1, 10, 5, 2), (2, 10, 6, 45), (3, 11, None, None), (4, 12, None, 2), (5, 99, 6, 3)],
+        "reorder_id long, product_id long, supplier_id long, lead_days int",
+    )
+    products = spark.createDataFrame(
+        [(10, "A", "T", 1.0, 1, 1, 5), (10, "A", "T", 1.0, 1, 1, 5), (11, "B", "T", 1.0, 1, 1, 5), (12, "C", "T", 1.0, 1, 1, 6)],
+        PRODUCTS,
+    )
+    got = {r.supplier_id: tuple(r)[1:] for r in supply.supplier_delivery_performance(lead, products, 30).collect()}
+    assert got == {5: (3, 2, 1, 0.3333, 23.5), 6: (1, 1, 1, 1.0, 2.0), None: (1, 1, 1, 1.0, 3.0)}
+
+
+def test_late_entries_across_parts_of_the_id_range(spark):
+    rng = random.Random(11)
+    ids = [rng.choice([-(1 << 40), 0, 1 << 17, 1 << 45]) + rng.randint(-3, 40) for _ in range(300)] + [None] * 3
+    days = [dt.date(2025, 1, 1) + dt.timedelta(rng.randint(0, 60)) for _ in ids]
+    rows = [(i, 1, -1, "Sale", str(day)) for i, day in zip(ids, days)]
+    want = []
+    for i, day in zip(ids, days):
+        earlier = [other for j, other in zip(ids, days) if i is not None and j is not None and j < i]
+        if earlier and max(earlier) > day:
+            want.append((i, day, (max(earlier) - day).days))
+    got = [(r.entry_id, r.entry_date, r.lateness_days) for r in ledger.late_entries_report(_entries(spark, rows)).collect()]
+    assert sorted(got) == sorted(want)
