@@ -1,4 +1,4 @@
-"""The three write workflows, applied to whole batches of commands.
+"""The write workflows, applied to whole batches of commands.
 
 The application adds one product, places one reorder or receives one reorder
 per call. Here a batch of commands, ordered by a unique ``seq``, is applied
@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocksmith.functions import ci_in
 from stocksmith.operators.commands import (
     resolve_receipts_detail,
     validate_new_products,
@@ -36,6 +37,7 @@ from stocksmith.sources.store import ensure_checkpoint_dir
 from stocksmith.sources.tables import Inventory
 
 RESTOCK = "Restock"
+PENDING = "Pending"
 ORDERED = "Ordered"
 RECEIVED = "Received"
 
@@ -144,6 +146,36 @@ def place_reorders(inv: Inventory, requests: DataFrame, today=None) -> BatchResu
     )
 
 
+def reorder_low_stock(inv: Inventory, today=None) -> BatchResult:
+    """Order goods for every product below its reorder level without an open reorder.
+
+    Repeated rows of a product order once, by their greatest shortage. New ids
+    follow product_id order. Once the orders are placed, nothing needs goods.
+    """
+    is_open = ci_in("status", (PENDING, ORDERED)) & F.col("product_id").isNotNull()
+    shortage = F.col("reorder_level").cast("long") - F.col("stock_quantity")
+    needed = (
+        inv.products.where(F.col("product_id").isNotNull() & (shortage > 0))
+        .groupBy("product_id")
+        .agg(F.max(shortage).alias("reorder_quantity"))
+        .join(inv.reorders.where(is_open).select("product_id").distinct(), "product_id", "left_anti")
+    )
+    base = next_id_base(inv.reorders, "reorder_id")
+    results = number_in_order(needed, "product_id", "k").select(
+        "product_id", (F.col("k") + F.lit(base)).alias("reorder_id"), "reorder_quantity"
+    )
+    new_rows = results.select(
+        "reorder_id",
+        "product_id",
+        F.col("reorder_quantity").cast("int").alias("reorder_quantity"),
+        _date_text(today).alias("reorder_date"),
+        F.lit(ORDERED).alias("status"),
+    )
+    return BatchResult(
+        results, inv.with_tables(reorders=inv.reorders.unionByName(new_rows)), appended={"reorders": new_rows}
+    )
+
+
 def receive_reorders(
     inv: Inventory, receipts: DataFrame, today=None, strict: bool = False, id_bases: dict[str, int] | None = None
 ) -> BatchResult:

@@ -17,18 +17,19 @@ the version applied. To let one batch follow another, pass
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksmith.functions.dates import is_bad_date
-from stocksmith.operators import history, kpis, ledger, quality, workflows
+from stocksmith.operators import history, kpis, labels, ledger, quality, workflows
 from stocksmith.plans.params import BUSINESS_DATE
 from stocksmith.sources import read_commands, read_inventory, typed
 from stocksmith.sources.tables import AppliedTables, Inventory, input_state, read_applied_inventory
 from stocksmith.sources.schemas import DATE_COLUMNS, TABLES
-from stocksmith.sources.store import output_dir, read_version_table, write_batch, write_version
+from stocksmith.sources.store import appended_rows, output_dir, read_version_table, write_batch, write_version
 
 
 def _out(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None, *params) -> str:
@@ -179,6 +180,71 @@ def receive_reorders_strict(
     return receive_reorders(spark, tables_dir, today, strict=True, out_dir=out_dir)
 
 
+def reorder_low_stock(
+    spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Order goods for every product below its reorder level that has no open reorder; one row per order."""
+    out = _out(spark, "reorder_low_stock", tables_dir, out_dir, today)
+    if not _committed(spark, out):
+        return _apply(spark, out, workflows.reorder_low_stock(read_inventory(spark, tables_dir, parse_dates=False), today))
+    return read_version_table(spark, out, "results")
+
+
+def run_daily_batches(
+    spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Apply the day's new products, reorder requests and receipts in turn.
+
+    Each batch starts from the state the last one left. Returns the dashboard's
+    figures as stored (step 0) and after each batch (steps 1 to 3). The version
+    folder leads from ``tables_dir`` to the final state in one step and holds
+    each batch's result rows as ``<batch>_results``. The batches keep versions
+    of their own inside it, so a rerun after a stop goes on after the last
+    batch that was applied.
+    """
+    out = _out(spark, "run_daily_batches", tables_dir, out_dir, today)
+    if not _committed(spark, out):
+        state = tables_dir if isinstance(tables_dir, AppliedTables) else AppliedTables(tables_dir)
+        figures, extra, folders = [kpis.dashboard_kpis(read_inventory(spark, state))], {}, []
+        for job in (add_products, place_reorders, receive_reorders):
+            folders.append(os.path.join(out, job.__name__))
+            extra[f"{job.__name__}_results"] = job(spark, state, today=today, out_dir=folders[-1])
+            state = AppliedTables(state.base, (*state.versions, folders[-1]))
+            figures.append(kpis.dashboard_kpis(read_inventory(spark, state)))
+        steps = [row.select(F.lit(step).alias("step"), "*") for step, row in enumerate(figures)]
+        extra["dashboard"] = functools.reduce(DataFrame.unionByName, steps)
+        final = read_inventory(spark, state, parse_dates=False)
+        appended = {
+            name: appended_rows(spark, folders[0], name).unionByName(appended_rows(spark, folders[2], name))
+            for name in ("shipments", "stock_entries")
+        }
+        write_batch(spark, out, {"products": final.products, "reorders": final.reorders}, appended, extra)
+    return read_version_table(spark, out, "dashboard")
+
+
+def standardize_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write products, reorders and stock_entries with one spelling per category, status and movement type.
+
+    Returns the stored values that changed, with their labels and numbers of rows.
+    """
+    out = _out(spark, "standardize_labels", tables_dir, out_dir)
+    raw = read_inventory(spark, tables_dir, parse_dates=False)
+    changes = os.path.join(out, "changes")
+    # written first: Spark then knows their size when it plans the joins with the tables
+    write_version(
+        spark, changes, {name: labels.misspelt_labels(raw.table(name), *columns) for name, columns in labels.LABEL_COLUMNS.items()}
+    )
+    misspelt = {name: read_version_table(spark, changes, name) for name in labels.LABEL_COLUMNS}
+    write_version(
+        spark, out, {name: labels.with_labels(raw.table(name), column, misspelt[name]) for name, (column, _) in labels.LABEL_COLUMNS.items()}
+    )
+    rows = [
+        misspelt[name].select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "stored_value", "label", "rows")
+        for name, (column, _) in labels.LABEL_COLUMNS.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, rows)
+
+
 def _committed(spark: SparkSession, out: str) -> bool:
     from stocksmith.sources.store import is_committed
 

@@ -218,3 +218,8 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
 def read_version_table(spark: SparkSession, version_dir: str, name: str) -> DataFrame:
     """A table of the committed attempt of a version."""
     return spark.read.parquet(version_path(spark, version_dir, name))
+
+
+def appended_rows(spark: SparkSession, version_dir: str, name: str) -> DataFrame:
+    """The rows that a committed batch appended to a table."""
+    return read_version_table(spark, version_dir, f"{name}{APPENDED_SUFFIX}")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocksmith.operators.ids import next_id_base
 from stocksmith.operators.workflows import receive_reorders
 from stocksmith.sources.schemas import ID_COLUMNS
-from stocksmith.sources.store import APPENDED_SUFFIX, read_version_table, version_path, write_batch
+from stocksmith.sources.store import appended_rows, version_path, write_batch
 from stocksmith.sources.tables import Inventory, read_applied_inventory, read_table
 from stocksmith.streaming.sinks import batch_dir, committed_batches
 
@@ -58,7 +58,7 @@ class ReceiptApplier:
             if b not in self._batch_max:
                 folder = batch_dir(self.out_dir, b)
                 self._batch_max[b] = {
-                    name: next_id_base(read_version_table(spark, folder, f"{name}{APPENDED_SUFFIX}"), ID_COLUMNS[name])
+                    name: next_id_base(appended_rows(spark, folder, name), ID_COLUMNS[name])
                     for name in LEDGERS
                 }
             for name in LEDGERS:
