@@ -27,24 +27,55 @@ from stocksmith.functions.dates import is_bad_date
 from stocksmith.operators import history, kpis, labels, ledger, quality, workflows
 from stocksmith.plans.params import BUSINESS_DATE
 from stocksmith.sources import read_commands, read_inventory, typed
-from stocksmith.sources.tables import AppliedTables, Inventory, input_state, read_applied_inventory
+from stocksmith.sources.tables import AppliedTables, Inventory, TableFolder, input_state, read_applied_inventory
 from stocksmith.sources.schemas import DATE_COLUMNS, TABLES
-from stocksmith.sources.store import appended_rows, output_dir, read_version_table, write_batch, write_version
+from stocksmith.sources.store import (
+    absolute,
+    appended_rows,
+    is_committed as _committed,
+    list_subdirs,
+    output_dir,
+    read_version_table,
+    run_key,
+    version_path,
+    write_batch,
+    write_version,
+)
 
 
 def _out(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None, *params) -> str:
     return out_dir or output_dir(spark, job, input_state(spark, tables_dir), *params)
 
 
+def _snapshots_dir(spark: SparkSession, tables_dir: TableFolder) -> str:
+    base = tables_dir.base if isinstance(tables_dir, AppliedTables) else tables_dir
+    return output_dir(spark, "dashboard_kpis", absolute(base))
+
+
 def dashboard_kpis(
     spark: SparkSession, tables_dir: str, snapshot_date=BUSINESS_DATE, out_dir: str | None = None
 ) -> DataFrame:
-    """The six dashboard figures, also written as a dated KPI snapshot."""
-    out = _out(spark, "dashboard_kpis", tables_dir, out_dir, snapshot_date)
+    """The six dashboard figures, also written as a dated KPI snapshot (see ``kpi_snapshots``)."""
+    out = out_dir or os.path.join(
+        _snapshots_dir(spark, tables_dir), str(snapshot_date), run_key(input_state(spark, tables_dir))
+    )
     row = kpis.dashboard_kpis(read_inventory(spark, tables_dir))
-    snapshot = row.withColumn("snapshot_date", F.lit(str(snapshot_date)).cast("date"))
+    snapshot = row.withColumns({"snapshot_date": F.lit(str(snapshot_date)).cast("date"), "taken_at": F.current_timestamp()})
     write_version(spark, out, {"kpi_snapshot": snapshot.coalesce(1)})
-    return read_version_table(spark, out, "kpi_snapshot").drop("snapshot_date")
+    return read_version_table(spark, out, "kpi_snapshot").drop("snapshot_date", "taken_at")
+
+
+def kpi_snapshots(spark: SparkSession, tables_dir: str, snapshot_date=BUSINESS_DATE) -> DataFrame:
+    """The dashboard's figures over time: one row per snapshot date, the last one taken on it.
+
+    Takes the snapshot of ``snapshot_date`` first if the tables have changed since.
+    """
+    figures = dashboard_kpis(spark, tables_dir, snapshot_date).columns
+    root = _snapshots_dir(spark, tables_dir)
+    versions = [os.path.join(root, date, key) for date in list_subdirs(spark, root) for key in list_subdirs(spark, os.path.join(root, date))]
+    rows = spark.read.parquet(*[version_path(spark, v, "kpi_snapshot") for v in versions if _committed(spark, v)])
+    last = rows.groupBy("snapshot_date").agg(F.max_by(F.struct(*figures), "taken_at").alias("last"))
+    return last.select("snapshot_date", "last.*")
 
 
 def load_inventory_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -245,12 +276,6 @@ def standardize_labels(spark: SparkSession, tables_dir: str, out_dir: str | None
     return functools.reduce(DataFrame.unionByName, rows)
 
 
-def _committed(spark: SparkSession, out: str) -> bool:
-    from stocksmith.sources.store import is_committed
-
-    return is_committed(spark, out)
-
-
 # --- the tables each workflow leaves behind ---------------------------------------
 #
 # A workflow writes every table it changes into one version folder; these

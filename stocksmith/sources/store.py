@@ -79,6 +79,11 @@ def files_state(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, i
     return sorted(found)
 
 
+def absolute(path: str) -> str:
+    """A path that means the same from any working directory; paths with a scheme already do."""
+    return path if "://" in path else os.path.abspath(path)
+
+
 def output_dir(spark: SparkSession, job: str, *key_parts: object) -> str:
     """Default output folder of a job run under the shared folder."""
     return os.path.join(shared_dir(spark), "stocksmith", job, run_key(job, *key_parts))

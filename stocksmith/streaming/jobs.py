@@ -23,13 +23,13 @@ from stocksmith.functions import ci, ci_eq, money, money_term, months_before, pa
 from stocksmith.operators.kpis import RECENT_MONTHS, SALE, abs_units
 from stocksmith.plans.params import BUSINESS_DATE
 from stocksmith.sources import read_inventory
-from stocksmith.sources.store import output_dir
 from stocksmith.streaming.receipts import ReceiptApplier, receipt_results
-from stocksmith.sources.store import ensure_checkpoint_dir, write_version
+from stocksmith.sources.store import absolute, ensure_checkpoint_dir, output_dir, write_version
 from stocksmith.streaming.sinks import (
     UpdatesWriter,
     batch_dir,
     committed_batches,
+    compact_regularly,
     latest_snapshot,
     merged_updates,
 )
@@ -37,7 +37,7 @@ from stocksmith.streaming.sources import stream_table
 
 
 def _out(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None, *params) -> str:
-    return out_dir or output_dir(spark, job, os.path.abspath(tables_dir), *params)
+    return out_dir or output_dir(spark, job, absolute(tables_dir), *params)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -46,8 +46,8 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _updates_query(agg: DataFrame, out_dir: str, table: str, trigger=None) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").foreachBatch(UpdatesWriter(out_dir, table))
+def _updates_query(agg: DataFrame, out_dir: str, table: str, keys: list[str], trigger=None) -> StreamingQuery:
+    writer = agg.writeStream.outputMode("update").foreachBatch(UpdatesWriter(out_dir, table, keys))
     writer = writer.option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -76,7 +76,7 @@ def start_stock_balance(entries: DataFrame, out_dir: str, trigger=None) -> Strea
             F.coalesce(F.sum(F.col("change_quantity").cast("long")), F.lit(0)).alias("net_change"),
         )
     )
-    return _updates_query(agg, out_dir, "stock_balance", trigger)
+    return _updates_query(agg, out_dir, "stock_balance", ["product_id"], trigger)
 
 
 def stream_stock_balance(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def start_daily_sales(entries: DataFrame, out_dir: str, trigger=None) -> Streami
             F.count(F.lit(1)).alias("sales"),
         )
     )
-    return _updates_query(agg, out_dir, "daily_sales", trigger)
+    return _updates_query(agg, out_dir, "daily_sales", ["entry_date", "product_id"], trigger)
 
 
 def stream_daily_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -170,6 +170,7 @@ class _DailySalesValue:
         start = days.select(months_before(F.max("entry_date"), self.months)).scalar()
         figure = days.where(F.col("entry_date") >= start).agg(money(F.sum("value")).alias("sales_value"))
         write_version(spark, batch_dir(self.out_dir, batch_id), {"daily_value": changed, "sales_value": figure})
+        compact_regularly(spark, self.out_dir, "daily_value", ["entry_date"], batch_id)
 
 
 def start_sales_value_last_3_months(
@@ -209,7 +210,7 @@ def start_reorder_status_counts(reorders: DataFrame, out_dir: str, trigger=None)
     table is read (``fold_statuses``).
     """
     agg = reorders.groupBy("status").agg(F.count(F.lit(1)).alias("reorders"))
-    return _updates_query(agg, out_dir, "status_counts", trigger)
+    return _updates_query(agg, out_dir, "status_counts", ["status"], trigger)
 
 
 def fold_statuses(counts: DataFrame) -> DataFrame:
@@ -233,23 +234,34 @@ def stream_reorder_status_counts(
 # --- clean ledger sink -----------------------------------------------------------------
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_ledger_dedup_sink(entries: DataFrame, out_dir: str, trigger=None) -> StreamingQuery:
     """Append each distinct stored movement to a clean ledger exactly once.
 
     Streaming ``dropDuplicates`` over all five stored columns remembers every
     row value seen, so a copy arriving much later is still dropped; the file
-    sink's commit log makes appends exactly-once across restarts.
+    sink's commit log makes appends exactly-once across restarts. That state
+    grows with the ledger, so it is kept in RocksDB, which spills to disk.
     """
     clean = entries.dropDuplicates().select(
         "entry_id", "product_id", "change_quantity", "change_type", parse_date("entry_date").alias("entry_date")
     )
-    return (
+    writer = (
         clean.writeStream.format("parquet")
         .option("path", os.path.join(out_dir, "stock_entries"))
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    conf = entries.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()  # the query keeps the settings that it starts with
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def stream_ledger_dedup_sink(

@@ -71,7 +71,8 @@ class ReceiptApplier:
         if batch_id in committed:
             return
         earlier = [b for b in committed if b < batch_id]
-        inv = read_applied_inventory(spark, self.base_dir, [batch_dir(self.out_dir, b) for b in earlier])
+        # the newest version holds products and reorders whole; of the ledgers only the maximum ids are needed
+        inv = read_applied_inventory(spark, self.base_dir, [batch_dir(self.out_dir, b) for b in earlier[-1:]])
         applied = receive_reorders(inv, batch, self.today, self.strict, self._id_bases(spark, earlier))
         write_batch(
             spark,

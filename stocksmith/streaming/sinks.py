@@ -38,15 +38,19 @@ def committed_batches(spark: SparkSession, out_dir: str) -> list[int]:
 class UpdatesWriter:
     """``foreachBatch`` function storing one micro-batch of changed keys."""
 
-    def __init__(self, out_dir: str, table: str):
+    def __init__(self, out_dir: str, table: str, keys: list[str]):
         self.out_dir = out_dir
         self.table = table
+        self.keys = keys
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         write_version(batch.sparkSession, batch_dir(self.out_dir, batch_id), {self.table: batch})
+        compact_regularly(batch.sparkSession, self.out_dir, self.table, self.keys, batch_id)
 
 
 COMPACTED_PREFIX = "compacted="
+#: Micro-batches between two compactions, and so the most that a read has to merge.
+COMPACT_EVERY = 20
 
 
 def _compactions(spark: SparkSession, out_dir: str) -> list[int]:
@@ -96,6 +100,12 @@ def compact_updates(spark: SparkSession, out_dir: str, table: str, keys: list[st
     return ids[-1]
 
 
+def compact_regularly(spark: SparkSession, out_dir: str, table: str, keys: list[str], batch_id: int) -> None:
+    """Compacts after every ``COMPACT_EVERY``-th micro-batch, so that reads don't slow down over time."""
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        compact_updates(spark, out_dir, table, keys)
+
+
 def latest_snapshot(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
     ids = committed_batches(spark, out_dir)
     if not ids:

@@ -61,3 +61,12 @@ def test_unchanged_input_writes_nothing_again(spark, data_root, tmp_path):
     folder = _copy(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "tables"))
     first = batch.place_reorders(spark, folder).inputFiles()
     assert batch.place_reorders(spark, folder).inputFiles() == first
+
+
+def test_snapshots_form_one_table_over_time(spark, data_root, tmp_path):
+    folder = _copy(spark, os.path.join(data_root, "sf0.001"), str(tmp_path / "tables"))
+    first = batch.dashboard_kpis(spark, folder, "2026-01-01").first()
+    batch.dashboard_kpis(spark, folder, "2026-01-02").collect()
+    append_rows(spark.createDataFrame([(1,), (2,)], "supplier_id long"), folder, "suppliers")
+    rows = {str(r.snapshot_date): r.total_suppliers for r in batch.kpi_snapshots(spark, folder, "2026-01-02").collect()}
+    assert rows == {"2026-01-01": first.total_suppliers, "2026-01-02": first.total_suppliers + 2}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stocksmith.operators import workflows
 from stocksmith.plans import batch, reports
-from stocksmith.sources import read_commands, read_inventory
+from stocksmith.sources import read_commands, read_inventory, read_table
 from stocksmith.sources.schemas import TABLES
 from stocksmith.streaming import jobs as streams
 from stocksmith.streaming.receipts import receipt_inventory
@@ -151,3 +151,20 @@ def test_compacted_results_read_the_same(spark, data_root, scratch):
     assert compact_updates(spark, out, "stock_balance", ["product_id"]) is not None
     after = merged_updates(spark, out, "stock_balance", ["product_id"]).collect()
     assert_same_rows(after, before, "compacted")
+
+
+def test_reads_merge_few_batches_however_many_ran(spark, data_root, scratch, monkeypatch):
+    from stocksmith.streaming import sinks
+
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 3)
+    tables, out = os.path.join(scratch, "many"), os.path.join(scratch, "many-out")
+    entries = read_table(spark, os.path.join(data_root, "odd"), "stock_entries")
+    entries.repartition(8).write.parquet(os.path.join(tables, "stock_entries.parquet"))
+    got = streams.stream_stock_balance(spark, tables, out_dir=out, max_files_per_trigger=1)
+    folders = {path.split(out)[1].split("/")[1] for path in got.inputFiles()}
+    assert len(sinks.committed_batches(spark, out)) == 8
+    assert folders == {"compacted=000000000005", "batch=000000000006", "batch=000000000007"}
+    want = entries.where("product_id IS NOT NULL").groupBy("product_id").agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("change_quantity"), F.lit(0)).cast("long")
+    )
+    assert_same_rows(got.collect(), want.collect())
