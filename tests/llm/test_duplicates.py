@@ -62,6 +62,15 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert line_dedup.drop_shared_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_short_pages_lose_long_menus(spark):
+    menu = "\n".join(f"Menu entry {i} that every site has" for i in range(20))
+    article = "An article that many sites copied\nand its second line"
+    rows = [(i, f"{menu}\nPage {i} is short", f"site{i}", "") for i in range(6)]
+    rows += [(10 + i, f"{article}\n{menu.splitlines()[0]}", f"site{i}", "") for i in range(6)] + [(20, menu, "site1", "")]
+    kept = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == {i: f"Page {i} is short" for i in range(6)} | {10 + i: article for i in range(6)} | {20: ""}
+
+
 def test_passages_are_found_at_any_place(spark):
     source = random.Random(5)
     items = [(i, " ".join(_made_up(source, 7 + 6 * i))) for i in range(9)]
