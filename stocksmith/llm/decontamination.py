@@ -1,14 +1,12 @@
 """Finds passages of benchmark items in documents.
 
-Item-sized windows slide over every text, word by word. A window's SimHash fingerprint is looked up
-among those of the items: cut into eight blocks, any two fingerprints that differ in up to seven bits
-share a block, so the index misses none within that radius. The shingles of window and item, weighted
-by how often they occur, then decide.
+An index leads from the shingles of the items to the items. A text that doesn't have most of an item's
+shingles can't hold it. For the others, item-sized stretches that begin at every word are compared with
+the item, all at once, by their shingles and how often they occur. So no similar passage is missed.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,17 +16,8 @@ from pyspark.sql import functions as F
 
 from stocksmith.llm.shingles import PUNCTUATION, Shingler
 
-BLOCKS, RADIUS = 8, 7
 ITEMS_AT_ONCE = 20_000
 DOCS_AT_ONCE = 256
-WINDOWS_AT_ONCE = 4096
-
-
-def fingerprints(windows: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of each row of word hashes."""
-    bits = np.unpackbits(np.ascontiguousarray(windows)[:, :, None].view(np.uint8), axis=2)
-    votes = bits.sum(axis=1, dtype=np.int32) * 2
-    return np.packbits(votes > windows.shape[1], axis=1).view(np.uint64)[:, 0]
 
 
 class PassageFinder:
@@ -37,23 +26,17 @@ class PassageFinder:
     def __init__(self, ids: list[int], texts: list[str | None], words: int, similarity: float):
         self.similarity = similarity
         self.shingler = Shingler(words, PUNCTUATION)
-        items = [(i, x) for i, x in zip(ids, self._words(texts)) if len(x) >= words]
-        self.ids, self.items = [i for i, _ in items], [x for _, x in items]
-        self.counts = [Counter(self.shingler.in_order(x).tolist()) for x in self.items]
-        self.known = np.unique(np.concatenate(self.items)) if items else np.zeros(0, np.uint64)
-        self.indexes = {}
-        places: dict[int, list[tuple[int, int]]] = {}
-        for i, item in enumerate(self.items):
-            # few window sizes serve all items: an item's first and last words in one of them stand for it
-            size = 1 << (len(item).bit_length() - 1)
-            size += size // 2 * (len(item) >= size + size // 2)
-            places.setdefault(size, []).extend({(i, 0), (i, len(item) - size)})
-        for size, found in places.items():
-            prints = fingerprints(np.stack([self.items[i][begin : begin + size] for i, begin in found]))
-            blocks = prints[:, None].view(np.uint8)
-            orders = [np.argsort(blocks[:, b], kind="stable") for b in range(BLOCKS)]
-            begins = [np.searchsorted(blocks[order, b], np.arange(257)) for b, order in enumerate(orders)]
-            self.indexes[size] = np.array(found), prints, orders, begins
+        items = [(i, self.shingler.in_order(x)) for i, x in zip(ids, self._words(texts)) if len(x) >= words]
+        self.ids, self.sizes = [i for i, _ in items], np.array([len(x) for _, x in items], np.int64)
+        if not items:
+            return
+        self.known, codes = np.unique(np.concatenate([x for _, x in items]), return_inverse=True)
+        # (code, count) of each item's distinct shingles, and the same by code
+        self.parts = [np.unique(x, return_counts=True) for x in np.split(codes, np.cumsum(self.sizes)[:-1])]
+        codes, counts = (np.concatenate(x) for x in zip(*self.parts))
+        order = np.argsort(codes, kind="stable")
+        self.item = np.repeat(np.arange(len(items)), [len(x) for x, _ in self.parts])[order]
+        self.count, self.begins = counts[order], np.searchsorted(codes[order], np.arange(len(self.known) + 1))
 
     def _words(self, texts: list[str | None]) -> list[np.ndarray]:
         return self.shingler.words([text and text.lower() for text in texts])
@@ -61,52 +44,49 @@ class PassageFinder:
     def find(self, texts: list[str | None]) -> list[dict[int, tuple[float, int]]]:
         """For each text the items it holds: item id -> (similarity, first word's position)."""
         split = self._words(texts)
-        words = np.concatenate(split) if split else np.zeros(0, np.uint64)
-        lengths = np.array([len(x) for x in split], np.int64)
-        owner, begins = np.repeat(np.arange(len(split)), lengths), np.cumsum(lengths) - lengths
+        words, size = np.concatenate(split) if split else np.zeros(0, np.uint64), self.shingler.size
         found: list[dict[int, tuple[float, int]]] = [{} for _ in texts]
-        if not len(words) or not self.items:
+        if len(words) < size or not self.ids:
             return found
-        near = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
-        known = np.concatenate([[0], np.cumsum(self.known[near] == words)])
-        for size, index in self.indexes.items():
-            if len(words) < size:
-                continue
-            # a window with over a fifth of words that no item has can't be similar enough
-            enough = known[size:] - known[:-size] >= 0.8 * size
-            windows = np.flatnonzero(enough & (owner[size - 1 :] == owner[: len(owner) - size + 1]))
-            for i in range(0, len(windows), WINDOWS_AT_ONCE):
-                for window, item, shift in self._candidates(words, windows[i : i + WINDOWS_AT_ONCE], size, index):
-                    text = owner[window]
-                    if found[text].get(self.ids[item], (0.0, 0))[0] == 1:
-                        continue
-                    first = window - begins[text] - shift
-                    score = self._similarity(split[text], first, item)
-                    if score >= self.similarity:
-                        found[text][self.ids[item]] = max(found[text].get(self.ids[item], (0.0, 0)), (score, int(first)))
+        lengths = np.array([len(x) for x in split], np.int64)
+        owner, begins = np.repeat(np.arange(len(split)), lengths), np.cumsum(lengths) - lengths
+        shingles = self.shingler.in_order(words)
+        codes = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        within = owner[size - 1 :] == owner[: len(shingles)]
+        places = np.flatnonzero(within & (self.known[codes] == shingles))
+        texts_with_any, firsts = np.unique(owner[places], return_index=True)
+        for text, own in zip(texts_with_any, np.split(places, firsts[1:])):
+            for item in self._possible(np.unique(codes[own])):
+                score, first = self._best_place(item, codes[own], own - begins[text], int(lengths[text]) - size + 1)
+                if score >= self.similarity and score > found[text].get(self.ids[item], (0.0, 0))[0]:
+                    found[text][self.ids[item]] = score, first
         return found
 
-    def _candidates(self, words: np.ndarray, windows: np.ndarray, size: int, index: tuple) -> list[tuple[int, int, int]]:
-        places, prints, orders, begins = index
-        own = fingerprints(words[windows[:, None] + np.arange(size)])
-        blocks, pairs = own[:, None].view(np.uint8), []
-        for b in range(BLOCKS):
-            low, high = begins[b][blocks[:, b]], begins[b][blocks[:, b].astype(np.int64) + 1]
-            window = np.repeat(np.arange(len(own)), high - low)
-            rank = np.arange(len(window)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-            place = orders[b][low[window] + rank]
-            distance = np.bitwise_count(own[window] ^ prints[place]).astype(np.int64)
-            close = distance <= RADIUS
-            pairs.append(np.stack([distance[close], windows[window[close]], place[close]], axis=1))
-        nearest_first = np.unique(np.concatenate(pairs), axis=0)
-        return [(window, *places[place]) for _, window, place in nearest_first]
-
-    def _similarity(self, words: np.ndarray, first: int, item: int) -> float:
-        last = first + len(self.items[item])
-        if first < 0 or last > len(words):
-            return 0.0
-        here, there = Counter(self.shingler.in_order(words[first:last]).tolist()), self.counts[item]
-        return (here & there).total() / (here | there).total()
+    def _possible(self, codes: np.ndarray) -> np.ndarray:
+        """The items that have enough of their shingles among `codes`."""
+        sizes = self.begins[codes + 1] - self.begins[codes]
+        rows = np.arange(sizes.sum()) + np.repeat(self.begins[codes] - (np.cumsum(sizes) - sizes), sizes)
+        items, owner = np.unique(self.item[rows], return_inverse=True)
+        return items[np.bincount(owner, self.count[rows]) >= self.similarity * self.sizes[items] - 1e-6]
+
+    def _best_place(self, item: int, codes: np.ndarray, places: np.ndarray, length: int) -> tuple[float, int]:
+        """The highest similarity of a stretch of a text of `length` shingles, and where it begins."""
+        size, (own, counts) = int(self.sizes[item]), self.parts[item]
+        if length < size:
+            return 0.0, 0
+        rank = np.minimum(np.searchsorted(own, codes), len(own) - 1)
+        shared = np.flatnonzero(own[rank] == codes)
+        shared = shared[np.argsort(rank[shared], kind="stable")]
+        rank, places = rank[shared], places[shared]
+        # a shingle that the item has n times counts up to n times: from after its n-th last occurrence on
+        earlier = np.arange(len(rank)) - counts[rank]
+        repeated = (earlier >= 0) & (rank[np.maximum(earlier, 0)] == rank)
+        begins = np.maximum(places - size + 1, np.where(repeated, places[np.maximum(earlier, 0)] + 1, -size)) + size
+        change = np.bincount(begins, minlength=length + size + 1) - np.bincount(places + size + 1, minlength=length + size + 1)
+        common = np.cumsum(change)[size : length + 1]
+        scores = common / (2 * size - common)
+        best = int(np.argmax(scores))
+        return float(scores[best]), best
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:

@@ -84,3 +84,16 @@ def test_passages_are_found_at_any_place(spark):
     places = {r.doc_id: [(p.item_id, p.first_word) for p in r.passages] for r in found}
     assert places == {i: [(i, 50)] for i in range(9)} | {50: [], 51: [], 52: [], 53: [(8, 0)], 54: [(8, 0)]}
     assert decontamination.find_passages(spark.createDataFrame(rows, DOCS), benchmark.limit(0)).count() == len(rows)
+
+
+def test_edited_passages_are_found_down_to_the_similarity():
+    source = random.Random(6)
+    items = [_made_up(source, length) for length in (40, 95, 100, 191, 200) for _ in range(40)]
+    finder = decontamination.PassageFinder(list(range(len(items))), [" ".join(x) for x in items], 5, 0.8)
+    texts = []
+    for item in items:
+        run = (len(item) - 4) // 9 - 4  # replacing one more word would leave a similarity below 0.8
+        begin = source.randrange(5, len(item) - run - 5)
+        texts.append(" ".join([*_made_up(source, 30), *item[:begin], *_made_up(source, run), *item[begin + run :], *_made_up(source, 30)]))
+    found = finder.find(texts)
+    assert [{i: first for i, (_, first) in x.items()} for x in found] == [{i: 30} for i in range(len(items))]
