@@ -1,8 +1,9 @@
 """Finds passages of benchmark items in documents.
 
 An index leads from the shingles of the items to the items. A text that doesn't have most of an item's
-shingles can't hold it. For the others, item-sized stretches that begin at every word are compared with
-the item, all at once, by their shingles and how often they occur. So no similar passage is missed.
+shingles can't hold it. For the others, item-sized stretches at every place are compared with the item,
+all at once, by their shingles and how often they occur. Stretches may reach past either end of the text,
+where it begins or ends amid an item. So no similar passage is missed.
 """
 
 from __future__ import annotations
@@ -31,11 +32,12 @@ class PassageFinder:
         if not items:
             return
         self.known, codes = np.unique(np.concatenate([x for _, x in items]), return_inverse=True)
-        # (code, count) of each item's distinct shingles, and the same by code
-        self.parts = [np.unique(x, return_counts=True) for x in np.split(codes, np.cumsum(self.sizes)[:-1])]
-        codes, counts = (np.concatenate(x) for x in zip(*self.parts))
+        # code, first place, count and last place of each item's distinct shingles; then items and counts by code
+        in_order = np.split(codes, np.cumsum(self.sizes)[:-1])
+        self.parts = [(*np.unique(x, return_index=True, return_counts=True), len(x) - 1 - np.unique(x[::-1], return_index=True)[1]) for x in in_order]
+        codes, _, counts, _ = (np.concatenate(x) for x in zip(*self.parts))
         order = np.argsort(codes, kind="stable")
-        self.item = np.repeat(np.arange(len(items)), [len(x) for x, _ in self.parts])[order]
+        self.item = np.repeat(np.arange(len(items)), [len(x) for x, *_ in self.parts])[order]
         self.count, self.begins = counts[order], np.searchsorted(codes[order], np.arange(len(self.known) + 1))
 
     def _words(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -71,9 +73,7 @@ class PassageFinder:
 
     def _best_place(self, item: int, codes: np.ndarray, places: np.ndarray, length: int) -> tuple[float, int]:
         """The highest similarity of a stretch of a text of `length` shingles, and where it begins."""
-        size, (own, counts) = int(self.sizes[item]), self.parts[item]
-        if length < size:
-            return 0.0, 0
+        size, (own, firsts, counts, lasts) = int(self.sizes[item]), self.parts[item]
         rank = np.minimum(np.searchsorted(own, codes), len(own) - 1)
         shared = np.flatnonzero(own[rank] == codes)
         shared = shared[np.argsort(rank[shared], kind="stable")]
@@ -83,10 +83,14 @@ class PassageFinder:
         repeated = (earlier >= 0) & (rank[np.maximum(earlier, 0)] == rank)
         begins = np.maximum(places - size + 1, np.where(repeated, places[np.maximum(earlier, 0)] + 1, -size)) + size
         change = np.bincount(begins, minlength=length + size + 1) - np.bincount(places + size + 1, minlength=length + size + 1)
-        common = np.cumsum(change)[size : length + 1]
-        scores = common / (2 * size - common)
+        common, first = np.cumsum(change)[1 : length + size], np.arange(1 - size, length)
+        within = np.minimum(first + size, length) - np.maximum(first, 0)
+        # past an end of the text, only where a shingle of the item lies in its own place
+        aligned = within == size
+        aligned[places - firsts[rank] + size - 1] = aligned[places - lasts[rank] + size - 1] = True
+        scores = aligned * common / (size + within - common)
         best = int(np.argmax(scores))
-        return float(scores[best]), best
+        return float(scores[best]), max(int(first[best]), 0)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:

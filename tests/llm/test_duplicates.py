@@ -97,3 +97,11 @@ def test_edited_passages_are_found_down_to_the_similarity():
         texts.append(" ".join([*_made_up(source, 30), *item[:begin], *_made_up(source, run), *item[begin + run :], *_made_up(source, 30)]))
     found = finder.find(texts)
     assert [{i: first for i, (_, first) in x.items()} for x in found] == [{i: 30} for i in range(len(items))]
+
+
+def test_passages_cut_off_by_the_ends_of_a_text_are_found():
+    item, filler = _made_up(random.Random(7), 40), _made_up(random.Random(8), 20)
+    finder = decontamination.PassageFinder([1], [" ".join(item)], 5, 0.8)
+    texts = [item[:-1], item[1:], item[2:-2], [*filler, *item[:-3]], [*item[3:], *filler], item[:20]]
+    found = finder.find([" ".join(text) for text in texts])
+    assert found == [{1: (35 / 36, 0)}, {1: (35 / 36, 0)}, {1: (32 / 36, 0)}, {1: (33 / 36, 20)}, {1: (33 / 36, 0)}, {}]
