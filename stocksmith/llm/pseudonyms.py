@@ -22,16 +22,29 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
-#: Formats by name. Phone numbers may have a few other signs between their groups of digits.
+#: Country codes have one, two or three digits, which their beginning tells.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+
+#: Phone numbers: North American ones with and without country code, others with one, and those that begin
+#: with 0. The first and the third may have a few other signs between their groups of digits.
+PHONES = (
+    r"(?<!\w)\+1\W{0,4}\d{3}\W{0,4}\d{3}\W{0,4}\d{4}(?!\w)",
+    r"(?<!\w)(?:\+|00(?=[1-9]))\d(?:[ \xa0()./-]{0,3}\d){7,14}(?<=\d\d)(?!\w)",
+    r"(?<!\w)\+\d{1,3}\W{0,4}\d{2,4}\W{0,4}\d{3}\W{0,4}\d{3,4}(?!\w)",
+    r"(?<![\w.,+-])(?:1[ \xa0.-])?(?:\([2-9]\d\d\)[ \xa0.-]?|[2-9]\d\d[ \xa0./-])[2-9]\d\d[ \xa0.-]\d{4}(?!\w|[.-]\d)",
+    r"(?<![\w.,+-])\(?0[1-9](?:[ \xa0()./-]{0,2}\d){7,10}(?<=\d\d)(?!\w|[.-]\d)",
+)
+
+#: Formats by name; where several begin at one place, the first counts.
 FORMATS = {
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "date": r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w/-])",
+    "date": r"(?<![\w./-])(?:\d{4}[./-]\d{1,2}[./-]\d{1,2}|\d{1,2}[./-]\d{1,2}[./-]\d{4})(?=T\d\d|(?![\w/-]))",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
-    "phone": r"(?<!\w)\+\d{1,3}\W{0,4}\d{2,4}\W{0,4}\d{3}\W{0,4}\d{3,4}(?!\w)",
-    "card": r"(?<![\w-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\w)",
+    "card": r"(?<![\w-])(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))(?!\w)",
+    "phone": "|".join(PHONES),
 }
 
 
@@ -102,15 +115,24 @@ class Pseudonymiser:
         return f"{value[:2]}{98 - remainder(f'{value[:2]}00{body}'.replace(' ', '')):02d}{body}"
 
     def _date(self, value: str) -> str | None:
-        format = "%Y-%m-%d" if value[4] == "-" else f"%d{value[2]}%m{value[5]}%Y"
-        try:
-            day = datetime.datetime.strptime(value, format).date().toordinal()
-        except ValueError:
+        parts = re.split(r"(\D)", value)
+        numbers = [int(part) for part in parts[::2]]
+        for order in ((0, 1, 2),) if len(parts[0]) == 4 else ((2, 1, 0), (2, 0, 1)):  # day first if both are possible
+            try:
+                day = datetime.date(*(numbers[i] for i in order)).toordinal()
+                break
+            except ValueError:
+                pass
+        else:
             return None
         if not FIRST_DAY <= day <= LAST_DAY:
             return None
         day = FIRST_DAY + self.permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
-        return datetime.date.fromordinal(day).strftime(format)
+        new = datetime.date.fromordinal(day)
+        width = min(map(len, parts[::2]))  # 1 if a day or month lacks its leading zero
+        for i, number in zip(order, (new.year, new.month, new.day)):
+            parts[2 * i] = f"{number:0{width}d}"
+        return "".join(parts)
 
     def _ssn(self, value: str) -> str | None:
         def valid(number: str) -> bool:
@@ -129,8 +151,25 @@ class Pseudonymiser:
         return ".".join(map(str, self.permute(int.from_bytes(bytes(parts)), 1 << 32, "ip").to_bytes(4)))
 
     def _phone(self, value: str) -> str:
-        country = re.match(r"\+\d{1,3}", value)[0]
-        return country + self._characters(value[len(country) :], f"phone {country}")
+        """Keeps the country code or leading 0; a number that could be dialled turns into another such one."""
+        american = re.match(r"\+?1?(?=\D*[2-9]\d\d\D*[2-9]\d\d\D*\d{4}$)", value)
+        if american or value.startswith("+1"):
+            country, rule = "+1", r"[2-9]\d\d[2-9]"
+            begin = american.end() if american else 2
+        elif value.startswith(("+", "00")):
+            begin = re.match(COUNTRY, value.replace("00", "+", 1) if value[0] == "0" else value).end() + (value[0] == "0")
+            country, rule = "+" + value[:begin].lstrip("+0"), ""
+        else:
+            country, rule, begin = "0", "[1-9]", value.index("0") + 1
+        number = value[begin:]
+
+        def fits(number: str) -> bool:
+            return re.match(rule, re.sub(r"\D", "", number)) is not None
+
+        new = self._characters(number, f"phone {country}")
+        while fits(new) != fits(number):
+            new = self._characters(new, f"phone {country}")
+        return value[:begin] + new
 
     def _card(self, value: str) -> str | None:
         digits = re.sub(r"\D", "", value)

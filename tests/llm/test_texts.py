@@ -40,6 +40,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sorted(other.permute(i, 1000, "n") for i in range(1000)) == list(range(1000))
 
 
+def test_pseudonyms_for_many_ways_to_write_a_value():
+    # made-up personal data: none of it belongs to anyone
+    pseudonymiser = pseudonyms.Pseudonymiser(b"key")
+    phones = ["(212) 555-0147", "212-555-0147", "1-212-555-0147", "+1 212 555 0147", "020 7946 0958", "(020) 7946 0958", "+44 20 7946 0958", "0044 20 7946 0958", "+33 6 12 34 56 78", "+33612345678", "06 12 34 56 78"]
+    dates = ["12/31/1999", "31/12/1999", "31.12.1999", "1999-12-31", "1999-12-31T10:00:00", "3.5.1990", "5/3/1990"]
+    for value in [*phones, *dates, "3782 822463 10005", "3782-822463-10005"]:
+        new, replaced = pseudonymiser.replace(f"See {value}, 3 times.")
+        assert replaced == 1 and value not in new, value
+        assert re.sub(r"\d+", "9", new) == re.sub(r"\d+", "9", f"See {value}, 3 times."), value
+        assert pseudonymiser.replace(new)[1] == 1, new
+    digits = [re.sub(r"\D", "", pseudonymiser.replace(phone)[0]) for phone in phones]
+    assert len({x[-10:] for x in digits[:4]}) == len({x[-10:] for x in digits[6:8]}) == len({*digits[8:10]}) == 1
+    for same in ("13/32/1999", "3782 822463 10006", "112-555-0147", "10.0123456789", "1 000 000 000", "version 1.2.3"):
+        assert pseudonymiser.replace(same) == (same, 0)
+
+
 def test_top_k_equals_all_products(spark):
     source = np.random.default_rng(2)
     vectors = source.integers(-4, 5, (3000, 12)).astype(float)
