@@ -12,8 +12,11 @@ from stocksmith.llm import (
     byte_bpe,
     chat,
     decontamination,
+    hard_negatives,
+    licenses,
     line_dedup,
     near_dedup,
+    phrases,
     pseudonyms,
     quality,
     token_counts,
@@ -59,15 +62,35 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    """The five best inner products, in steps of 1/256, for every fiftieth vector."""
+def _vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """(vec_id, vector, label) with vectors in steps of 1/256."""
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
     # the integers hide infinities and NaN, so these are looked for before
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = _table(spark, tables, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    return _table(spark, tables, "embeddings").where(finite).select("vec_id", steps.alias("vector"), "label")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best inner products, in steps of 1/256, for every fiftieth vector."""
+    vectors = _vectors(spark, tables).drop("label")
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def hard_negative_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """Per fiftieth vector and each of its five best positives, the three hardest negatives.
+
+    Every seventh vector gets the next label, so that classes overlap.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _vectors(spark, tables).withColumn("label", label)
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def typical_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 strongest collocations of two to four words per language."""
+    return phrases.collocations(_table(spark, tables, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, and which one stays."""
     return near_dedup.near_duplicates(_table(spark, tables, "documents"), words=3, percent=85)
@@ -124,3 +147,23 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
         "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"),
     )
+
+
+def license_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """Licenses that documents name or carry: places of the three main names, and all labels found."""
+    docs = licenses.find_licenses(_table(spark, tables, "documents"), licenses.NAMES + licenses.NOTICES)
+    docs = docs.withColumn("named", F.filter("spans", lambda x: x["notice"] < len(licenses.NAMES)))
+
+    def labels(spans: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(f"{spans}.label"))), ",")
+
+    return docs.select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.first_word").alias("first_word"),
+        F.array_max("named.first_word").alias("last_word"),
+        labels("named").alias("base_labels"),
+        labels("spans").alias("labels"),
+        F.coalesce(F.array_max("spans.share"), F.lit(0.0)).alias("score"),
+    )
