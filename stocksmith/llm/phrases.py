@@ -11,6 +11,7 @@ only let a few more be counted, so the result is exact whatever the corpus.
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,53 +27,59 @@ UNKNOWN_LANGUAGE = "und"
 SAMPLE_SHARE, SAMPLE_LEAST = 1 / 8, 2
 FILTER_BITS = 1 << 26  # 8 MB
 BITMAP_BYTES = 4096  # of Spark's bitmap aggregates
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
+PRIME = np.uint64(0x9E3779B97F4A7C15)
 BREAK = b"\xff"  # not part of any UTF-8 text
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10)
 
 
-def _marked(bits: bytes | None, seed: int, phrases: list[bytes]) -> np.ndarray:
-    """Whether each phrase's bit is set; without bits every phrase counts as marked."""
+def _seed(language: str) -> int:
+    return xxhash.xxh64_intdigest(language.encode(), 42)
+
+
+def _marked(bits: bytes | None, hashes: np.ndarray) -> np.ndarray:
+    """Whether the phrases' bits are set; without bits every phrase counts as marked."""
     if bits is None:
-        return np.ones(len(phrases), bool)
-    places = np.fromiter((xxhash.xxh64_intdigest(x, seed) for x in phrases), np.uint64, len(phrases)) % np.uint64(FILTER_BITS)
+        return np.ones(len(hashes), bool)
+    places = hashes % np.uint64(FILTER_BITS)
     return (np.frombuffer(bits, np.uint8)[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
 def phrase_counts(
     texts: list[bytes], language: str, longest: int, proposed: bytes | None, counted: bytes | None
-) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
-    """(words, phrases, occurrences) for each length; of length 0 the empty phrase, as often as there are words.
+) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """(phrases, occurrences) for each length; the empty phrase occurs as often as there are words.
 
     Phrases are counted if both their parts are proposed, unless the pass over the proposal `counted` did so.
     """
-    seed = xxhash.xxh64_intdigest(language.encode(), 42)
     words = BREAK.join(texts).translate(_LETTERS).replace(BREAK, b" \xff ").split()
     codes = defaultdict(itertools.count(1).__next__, {BREAK: 0})
-    here = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-    vocabulary = phrases = list(codes)
-    last, total = np.arange(len(phrases)), np.bincount(here, minlength=len(phrases))
+    here = ids = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
     if counted is None:
-        yield 0, [b""], total[1:].sum(keepdims=True)
-        yield 1, phrases[1:], total[1:]
-    done = np.full(len(phrases), counted is not None)
+        total = np.bincount(here, minlength=len(codes))[1:]
+        yield [b"", *itertools.islice(codes, 1, None)], np.append(total.sum(), total)
+    word_hashes = np.fromiter(map(functools.partial(xxhash.xxh64_intdigest, seed=_seed(language)), codes), np.uint64, len(codes))[here]
+    hashes = word_hashes
+    able = _marked(proposed, hashes) & (here > 0)
+    done = able & _marked(counted, hashes) if counted is not None else np.zeros(len(here), bool)
     for size in range(2, longest + 1):
-        open_now = _marked(proposed, seed, phrases)
-        open_now[0] = False
-        done &= _marked(counted, seed, phrases)
-        places = np.flatnonzero(open_now[here[:-1]] & open_now[here[1:]])
-        pairs, which, total = np.unique(here[places] * len(phrases) + here[places + 1], return_inverse=True, return_counts=True)
-        one, other = np.divmod(pairs, len(phrases))
-        here = np.zeros(max(len(here) - 1, 0), np.int64)
-        here[places] = which + 1
-        last, done = np.append(0, last[other]), np.append(True, done[one] & done[other])
-        phrases = [b"", *(phrases[x] + b" " + vocabulary[y] for x, y in zip(one.tolist(), last[1:].tolist()))]
-        fresh = np.flatnonzero(~done)
-        yield size, [phrases[x] for x in fresh.tolist()], total[fresh - 1]
+        places = np.flatnonzero(able[:-1] & able[1:])
+        known = done[places] & done[places + 1]
+        joined = hashes[places] * PRIME + word_hashes[places + size - 1]
+        opens = _marked(proposed, joined) & (size < longest)
+        wanted = opens | ~known
+        places, known, joined, opens = places[wanted], known[wanted], joined[wanted], opens[wanted]
+        _, first, which, total = np.unique(
+            ids[places] * len(codes) + here[places + size - 1], return_index=True, return_inverse=True, return_counts=True
+        )
+        fresh = ~known[first]
+        yield [b" ".join(words[i : i + size]) for i in places[first[fresh]].tolist()], total[fresh]
+        ids, hashes, able, done = (np.zeros(max(len(able) - 1, 0), x.dtype) for x in (ids, hashes, able, done))
+        ids[places], hashes[places], able[places], done[places] = which, joined, opens, known & _marked(counted, joined)
 
 
 def _count(docs: DataFrame, longest: int, proposed: bytes | None, counted: bytes | None, least: int) -> DataFrame:
-    """(lang, phrase, words, n) of the phrases that occur at least `least` times, and of the empty phrase."""
+    """(lang, phrase, n, words) of the phrases that occur at least `least` times, and of the empty phrase."""
     shared = docs.sparkSession.sparkContext.broadcast((proposed, counted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,23 +91,33 @@ def _count(docs: DataFrame, longest: int, proposed: bytes | None, counted: bytes
                 for language, text in zip(rows["lang"].to_pylist(), rows["text"].to_pylist()):
                     by_language[language].append(text)
                 for language, texts in by_language.items():
-                    for size, phrases, total in phrase_counts(texts, language, longest, *shared.value):
+                    for phrases, total in phrase_counts(texts, language, longest, *shared.value):
                         names = pa.array(phrases, pa.binary()).view(pa.string())
-                        columns = [pa.array([language] * len(phrases), pa.string()), names, pa.array(np.full(len(phrases), size, np.int32)), pa.array(total)]
-                        yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "n"])
+                        columns = [pa.array([language] * len(phrases), pa.string()), names, pa.array(total, pa.int64())]
+                        yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
 
     texts = docs.select(
         F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
-    counts = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
-    total = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return total.where((F.col("n") >= least) | (F.col("words") == 0))
+    counts = texts.mapInArrow(count, "lang string, phrase string, n long")
+    total = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+    return total.withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
 
 
 def _proposal(phrases: DataFrame) -> bytes:
     """The phrases as marked bits, at most FILTER_BITS / 8 bytes in all."""
-    place = F.pmod(F.xxhash64("lang", "phrase"), F.lit(FILTER_BITS)) + 1
-    marks = phrases.where("words > 0").select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = []
+            for language, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist()):
+                seed = _seed(language)
+                hashes.append(functools.reduce(lambda x, word: x * int(PRIME) + xxhash.xxh64_intdigest(word, seed), phrase.split(b" "), 0) % FILTER_BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64())], names=["place"])
+
+    found = phrases.where("words > 0").select("lang", F.col("phrase").cast("binary").alias("phrase")).mapInArrow(places, "place long")
+    place = F.col("place") + 1  # bitmaps begin with 1
+    marks = found.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
     bits = bytearray(FILTER_BITS // 8)
     for row in marks.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
         bits[(row.bucket - 1) * BITMAP_BYTES : row.bucket * BITMAP_BYTES] = row.bits
