@@ -19,9 +19,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocksmith.llm.batches import text_parts
 from stocksmith.llm.components import components
 from stocksmith.llm.shingles import Shingler
 
@@ -30,6 +32,7 @@ BAND_ROWS, BANDS = 4, 20  # misses 1 pair in 40,000 at a similarity of 0.8, 1 in
 COORDINATES = BAND_ROWS * BANDS
 SKETCH_BLOCK, SET_BLOCK = 1024, 128
 DOCS_AT_ONCE = 256
+PROFILE = pa.struct([("n_shingles", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())])
 
 
 @functools.cache
@@ -47,24 +50,27 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat(ranks[k:][places], begins) for k in range(COORDINATES)], axis=1)
 
 
+def _profile(sets: list[np.ndarray]) -> pa.Array:
+    """Size, digest, band keys and shortened signature of each set of shingles; without shingles the size only."""
+    rows, signed = [], iter(signatures(filled) if (filled := [x for x in sets if len(x)]) else ())
+    for own in sets:
+        if not len(own):
+            rows.append({"n_shingles": 0})
+            continue
+        signature = next(signed)
+        bands = enumerate(signature.reshape(BANDS, BAND_ROWS))
+        keys = [int.from_bytes(hashlib.blake2b(band.tobytes(), digest_size=8, salt=bytes([k])).digest(), "big", signed=True) for k, band in bands]
+        digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
+        rows.append({"n_shingles": len(own), "digest": digest, "bands": keys, "sketch": signature.astype(np.uint8).tobytes()})
+    return pa.array(rows, PROFILE)
+
+
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
-    @F.pandas_udf("n_shingles long, digest binary, bands array<bigint>, sketch binary")
-    def profile(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("n_shingles long, digest binary, bands array<bigint>, sketch binary")
+    def profile(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler = Shingler(words)
         for batch in texts:
-            rows = []
-            for i in range(0, len(batch), DOCS_AT_ONCE):
-                sets = shingler.sets(batch.iloc[i : i + DOCS_AT_ONCE].tolist())
-                signed = iter(signatures(filled) if (filled := [x for x in sets if len(x)]) else ())
-                for own in sets:
-                    if len(own):
-                        signature = next(signed)
-                        bands = signature.reshape(BANDS, BAND_ROWS)
-                        keys = [int.from_bytes(hashlib.blake2b(band.tobytes(), digest_size=8, salt=bytes([k])).digest(), "big", signed=True) for k, band in enumerate(bands)]
-                        rows.append((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), keys, signature.astype(np.uint8).tobytes()))
-                    else:
-                        rows.append((0, None, None, None))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "sketch"])
+            yield pa.concat_arrays([pa.array([], PROFILE), *(_profile(shingler.sets(part)) for part in text_parts(batch, DOCS_AT_ONCE))])
 
     return docs.withColumn("profile", profile("text")).select("doc_id", "profile.*")
 
@@ -168,11 +174,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     candidates = _links(buckets.join(classes.select("node", "sketch"), "node"), "band", "sketch", _plausible(percent / 100))
     families = components(candidates)
 
-    @F.pandas_udf("binary")
-    def shingle_sets(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def shingle_sets(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler = Shingler(words)
         for batch in texts:
-            yield pd.Series([x.tobytes() for i in range(0, len(batch), DOCS_AT_ONCE) for x in shingler.sets(batch.iloc[i : i + DOCS_AT_ONCE].tolist())], dtype=object)
+            yield pa.array([x.tobytes() for part in text_parts(batch, DOCS_AT_ONCE) for x in shingler.sets(part)], pa.binary())
 
     members = docs.select(F.col("doc_id").alias("node"), "text").join(families.select("node"), "node")
     sets = members.groupBy("node").agg(F.max("text").alias("text")).select("node", shingle_sets("text").alias("shingles"))

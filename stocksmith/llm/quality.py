@@ -12,16 +12,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocksmith.llm.batches import text_parts
 from stocksmith.llm.samples import labelled_sample
 from stocksmith.llm.words import WordTable, joined_words, subword_buckets
 
 BUCKETS = 1 << 17
 DIMENSIONS = 10
 DOCS_AT_ONCE = 512
+WORDS_AT_ONCE = 4096
 REPEATED = "\x00again"  # stands for a word that equals the one before it
 
 
@@ -93,8 +95,13 @@ class QualityScorer:
 
 def _word_sums(words: list[str], weights: np.ndarray) -> np.ndarray:
     """For each word the sum of its features' weights, and their number."""
-    buckets, owner = subword_buckets(words, len(weights))
-    return np.stack([np.bincount(owner, weights[buckets], len(words)), np.bincount(owner, minlength=len(words))], axis=1)
+    sums = np.zeros((len(words), 2))
+    for i in range(0, len(words), WORDS_AT_ONCE):
+        part = words[i : i + WORDS_AT_ONCE]
+        buckets, owner = subword_buckets(part, len(weights))
+        sums[i : i + len(part), 0] = np.bincount(owner, weights[buckets], len(part))
+        sums[i : i + len(part), 1] = np.bincount(owner, minlength=len(part))
+    return sums
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 3000, max_chars: int = 20_000) -> QualityModel:
@@ -113,11 +120,10 @@ def score(docs: DataFrame, model: QualityModel, text: str = "text", into: str =
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 1 MB whatever the corpus
 
-    @F.pandas_udf("double")
-    def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = QualityScorer(shared.value)
         for batch in texts:
-            parts = [scorer.score(batch.iloc[i : i + DOCS_AT_ONCE].tolist()) for i in range(0, len(batch), DOCS_AT_ONCE)]
-            yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+            yield pa.array(np.concatenate([np.zeros(0), *map(scorer.score, text_parts(batch, DOCS_AT_ONCE))]))
 
     return docs.withColumn(into, scores(F.coalesce(F.col(text), F.lit(""))))
