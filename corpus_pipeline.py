@@ -26,10 +26,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row of each group of near-duplicates, whatever the rows' doc_ids."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    copies = near_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("not kept")
-    return rows.join(copies.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near-duplicates, whatever the rows' doc_ids.
+
+    Rows are told apart by 64-bit hashes of doc_id and text; of rows that are equal in both, one stays.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("doc"))
+    copies = near_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).where("not kept")
+    return rows.dropDuplicates(["row"]).join(copies.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
