@@ -311,3 +311,34 @@ def abc_classes(entries: DataFrame, products: DataFrame, months: int = RECENT_MO
             .alias("class"),
         )
     )
+
+
+def sales_subtotals(entries: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and value sold by supplier, category and calendar quarter, with every combination left out.
+
+    supplier_id, category and quarter are NULL where all_suppliers, all_categories or all_quarters says
+    that they are left out; elsewhere NULL is a group of its own. Movements are summed per product and
+    quarter before they meet `products`, and per group before the subtotals multiply them.
+    """
+    sold = (
+        sales(entries)
+        .where(F.col("product_id").isNotNull() & F.col("entry_date").isNotNull())
+        .groupBy("product_id", F.trunc("entry_date", "quarter").alias("quarter"))
+        .agg(F.sum(abs_units()).alias("units"))
+    )
+    spellings = products.select("category").distinct()
+    shown = Window.partitionBy(ci("category"))
+    labels = spellings.where(F.col("category").isNotNull()).select("category", F.min("category").over(shown).alias("label"))
+    listed = products.select("product_id", "supplier_id", "category", "price").join(labels, "category", "left")
+    groups = (
+        sold.join(listed.withColumn("category", F.col("label")), "product_id")
+        .groupBy("supplier_id", "category", "quarter")
+        .agg(F.sum("units").alias("units"), F.sum(money_term("units", "price")).alias("value"))
+    )
+    return groups.cube("supplier_id", "category", "quarter").agg(
+        (F.grouping("supplier_id") == 1).alias("all_suppliers"),
+        (F.grouping("category") == 1).alias("all_categories"),
+        (F.grouping("quarter") == 1).alias("all_quarters"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+        money(F.sum("value")).alias("value"),
+    )

@@ -24,19 +24,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksmith.functions.dates import is_bad_date
-from stocksmith.operators import history, kpis, labels, ledger, quality, workflows
+from stocksmith.operators import changes, history, kpis, labels, ledger, quality, replenishment, supply, workflows
 from stocksmith.plans.params import BUSINESS_DATE
 from stocksmith.sources import read_commands, read_inventory, typed
 from stocksmith.sources.tables import AppliedTables, Inventory, TableFolder, input_state, read_applied_inventory
 from stocksmith.sources.schemas import DATE_COLUMNS, TABLES
 from stocksmith.sources.store import (
+    APPENDED_SUFFIX,
     absolute,
     appended_rows,
+    ensure_checkpoint_dir,
     is_committed as _committed,
     list_subdirs,
     output_dir,
     read_version_table,
     run_key,
+    version_has,
     version_path,
     write_batch,
     write_version,
@@ -253,6 +256,49 @@ def run_daily_batches(
     return read_version_table(spark, out, "dashboard")
 
 
+def reorder_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write products with reorder levels that cover the demand during their lead times; one row per new level."""
+    out = _out(spark, "reorder_points", tables_dir, out_dir)
+    if not _committed(spark, out):
+        ensure_checkpoint_dir(spark)
+        raw = read_inventory(spark, tables_dir, parse_dates=False)
+        inv = raw.typed()
+        lead_times = supply.reorder_lead_time(inv.reorders, inv.shipments)
+        points = replenishment.reorder_points(inv.products, inv.stock_entries, lead_times).checkpoint()
+        write_batch(spark, out, {"products": replenishment.with_reorder_points(raw.products, points)}, {}, {"results": points})
+    return read_version_table(spark, out, "results")
+
+
+def table_changes(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None) -> DataFrame:
+    """Rows that the daily batches removed and added; per table and id with a difference, how many.
+
+    The version folder holds `<table>_removed` and `<table>_added` with all columns, so that a copy
+    elsewhere follows with ``changes.apply_changes``. Tables that batches only append to are not compared:
+    their new rows are the ones appended.
+    """
+    out = _out(spark, "table_changes", tables_dir, out_dir, today)
+    if not _committed(spark, out):
+        ensure_checkpoint_dir(spark)
+        batches = os.path.join(out, "batches")
+        run_daily_batches(spark, tables_dir, today, batches)
+        old, new = read_inventory(spark, tables_dir), applied_inventory(spark, tables_dir, batches).typed()
+        outputs = {}
+        for name in TABLES:
+            if version_has(spark, batches, name):
+                difference = changes.row_changes(old.table(name), new.table(name)).checkpoint()
+                outputs[f"{name}_removed"], outputs[f"{name}_added"] = changes.removed(difference), changes.added(difference)
+            else:
+                appended = f"{name}{APPENDED_SUFFIX}"
+                source = appended_rows(spark, batches, name) if version_has(spark, batches, appended) else old.table(name).limit(0)
+                outputs[f"{name}_removed"], outputs[f"{name}_added"] = old.table(name).limit(0), typed(source, name)
+        write_version(spark, out, outputs)
+    counts = [
+        changes.change_counts(name, read_version_table(spark, out, f"{name}_removed"), read_version_table(spark, out, f"{name}_added"))
+        for name in TABLES
+    ]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
 def standardize_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write products, reorders and stock_entries with one spelling per category, status and movement type.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stocksmith.operators import kpis, ledger, lookups, reports, sales, sketches, supply
-from stocksmith.operators import anomalies, forecast, history, quality
+from stocksmith.operators import anomalies, duplicates, forecast, history, quality, replenishment
 from stocksmith.plans.params import BALANCE_DATE, BUSINESS_DATE, RECENT_MONTHS, TOP_PRODUCTS
 from stocksmith.sources import read_commands, read_inventory
 
@@ -439,3 +439,23 @@ def resolve_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
     inv = _inv(spark, tables_dir)
     return resolve(read_commands(spark, tables_dir, "receipts"), inv.reorders, inv.products)
 
+
+
+# --- purchasing ----------------------------------------------------------------
+
+
+def stock_age(spark: SparkSession, tables_dir: str, today=BUSINESS_DATE) -> DataFrame:
+    """Units on hand by the date they were received, first in, first out."""
+    inv = _inv(spark, tables_dir)
+    return replenishment.stock_age(inv.products, inv.shipments, today)
+
+
+def supplier_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of suppliers whose names differ by typing errors at most."""
+    return duplicates.similar_suppliers(_inv(spark, tables_dir).suppliers)
+
+
+def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by supplier, category and quarter, with all subtotals and the grand total."""
+    inv = _inv(spark, tables_dir)
+    return sales.sales_subtotals(inv.stock_entries, inv.products)
