@@ -13,11 +13,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 CHARACTERS_PER_EDIT = 7
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def plain_name(names: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Lower case, without accents and outer blanks."""
     for batch in names:

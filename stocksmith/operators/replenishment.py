@@ -94,7 +94,7 @@ def reorder_points(products: DataFrame, entries: DataFrame, lead_times: DataFram
 
 def with_reorder_points(products: DataFrame, points: DataFrame) -> DataFrame:
     """Products with their reorder points as reorder_level; those without one stay as they are."""
-    level = F.least("reorder_point", F.lit((1 << 31) - 1)).cast("int")
+    level = F.when(F.col("reorder_point").isNotNull(), F.least("reorder_point", F.lit((1 << 31) - 1)).cast("int"))
     joined = products.join(points.select("product_id", "reorder_point"), "product_id", "left")
     return joined.withColumn("reorder_level", F.coalesce(level, "reorder_level")).select(products.columns)
 

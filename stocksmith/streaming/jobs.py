@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -24,7 +24,8 @@ from stocksmith.operators.kpis import RECENT_MONTHS, SALE, abs_units
 from stocksmith.plans.params import BUSINESS_DATE
 from stocksmith.sources import read_inventory
 from stocksmith.streaming.receipts import ReceiptApplier, receipt_results
-from stocksmith.sources.store import absolute, ensure_checkpoint_dir, output_dir, write_version
+from stocksmith.sources.store import absolute, ensure_checkpoint_dir, output_dir, run_key, write_version
+from stocksmith.streaming.alerts import current_alerts, start_late_delivery_alerts
 from stocksmith.streaming.sinks import (
     UpdatesWriter,
     batch_dir,
@@ -33,11 +34,19 @@ from stocksmith.streaming.sinks import (
     latest_snapshot,
     merged_updates,
 )
-from stocksmith.streaming.sources import stream_table
+from stocksmith.streaming.sources import claim_output, single_files, stream_table
 
 
-def _out(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None, *params) -> str:
-    return out_dir or output_dir(spark, job, absolute(tables_dir), *params)
+def _out(spark: SparkSession, job: str, tables_dir: str, out_dir: str | None, streamed: tuple[str, ...], *params) -> str:
+    """The output folder of a stream over the tables ``streamed``.
+
+    Tables stored as one file are part of its default name: a stream reads each file once, so a rewritten
+    file starts a new result. With a given folder it is an error.
+    """
+    state = single_files(spark, tables_dir, streamed)
+    if out_dir:
+        claim_output(spark, out_dir, run_key(state))
+    return out_dir or output_dir(spark, job, absolute(tables_dir), *params, *state)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -81,7 +90,7 @@ def start_stock_balance(entries: DataFrame, out_dir: str, trigger=None) -> Strea
 
 def stream_stock_balance(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per product: movements and net change, kept current from the streamed ledger."""
-    out = _out(spark, "stream_stock_balance", tables_dir, out_dir)
+    out = _out(spark, "stream_stock_balance", tables_dir, out_dir, ("stock_entries",))
     _run(start_stock_balance(stream_table(spark, tables_dir, "stock_entries", max_files_per_trigger), out))
     return _merged(spark, out, "stock_balance", ["product_id"], BALANCE_SCHEMA)
 
@@ -114,11 +123,62 @@ def start_daily_sales(entries: DataFrame, out_dir: str, trigger=None) -> Streami
 
 def stream_daily_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Units sold and sales per (day, product), late rows included, from the streamed ledger."""
-    out = _out(spark, "stream_daily_sales", tables_dir, out_dir)
+    out = _out(spark, "stream_daily_sales", tables_dir, out_dir, ("stock_entries",))
     _run(start_daily_sales(stream_table(spark, tables_dir, "stock_entries", max_files_per_trigger), out))
     return _merged(spark, out, "daily_sales", ["entry_date", "product_id"], DAILY_SALES_SCHEMA)
 
 
+# --- selling periods -----------------------------------------------------------
+
+
+def periods_of_sales(daily: DataFrame, gap_days: int) -> DataFrame:
+    """Runs of sale days per product that are at most ``gap_days`` days apart, from units and sales per day."""
+    days = Window.partitionBy("product_id").orderBy("entry_date")
+    pause = F.coalesce(F.datediff("entry_date", F.lag("entry_date").over(days)) > gap_days, F.lit(True))
+    numbered = daily.withColumn("pause", pause.cast("int")).withColumn("period", F.sum("pause").over(days))
+    return (
+        numbered.groupBy("product_id", "period")
+        .agg(
+            F.min("entry_date").alias("first_date"),
+            F.max("entry_date").alias("last_date"),
+            F.sum("sales").alias("entries"),
+            F.sum("units").alias("units"),
+        )
+        .drop("period")
+    )
+
+
+def selling_periods(
+    spark: SparkSession, tables_dir: str, gap_days: int = 30, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """When each product sold and when it paused, kept current from the streamed ledger.
+
+    A late row can start, extend or join periods, so the stream keeps sales per day, and periods are read from these.
+    """
+    out = _out(spark, "selling_periods", tables_dir, out_dir, ("stock_entries",))
+    _run(start_daily_sales(stream_table(spark, tables_dir, "stock_entries", max_files_per_trigger), out))
+    keys = ["entry_date", "product_id"]
+    return periods_of_sales(_merged(spark, out, "daily_sales", keys, DAILY_SALES_SCHEMA), gap_days)
+
+
+# --- late deliveries -----------------------------------------------------------
+
+
+def late_delivery_alerts(
+    spark: SparkSession,
+    tables_dir: str,
+    today=BUSINESS_DATE,
+    within_days: int = 30,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Open reorders whose goods did not arrive within ``within_days`` days, from streamed reorders and shipments."""
+    out = _out(spark, "late_delivery_alerts", tables_dir, out_dir, ("reorders", "shipments"), today, within_days)
+    reorders, shipments = (stream_table(spark, tables_dir, name, max_files_per_trigger) for name in ("reorders", "shipments"))
+    _run(start_late_delivery_alerts(reorders, shipments, out, today, within_days))
+    return current_alerts(spark, out)
+
+
 # --- recent sales value ----------------------------------------------------------
 
 
@@ -189,7 +249,7 @@ def stream_sales_value_last_3_months(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The dashboard's recent sales value, kept current from the streamed ledger."""
-    out = _out(spark, "stream_sales_value_last_3_months", tables_dir, out_dir)
+    out = _out(spark, "stream_sales_value_last_3_months", tables_dir, out_dir, ("stock_entries",))
     ensure_checkpoint_dir(spark)
     products = read_inventory(spark, tables_dir).products
     _run(start_sales_value_last_3_months(stream_table(spark, tables_dir, "stock_entries", max_files_per_trigger), products, out))
@@ -226,7 +286,7 @@ def stream_reorder_status_counts(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Reorders per status group, kept current from the streamed reorders."""
-    out = _out(spark, "stream_reorder_status_counts", tables_dir, out_dir)
+    out = _out(spark, "stream_reorder_status_counts", tables_dir, out_dir, ("reorders",))
     _run(start_reorder_status_counts(stream_table(spark, tables_dir, "reorders", max_files_per_trigger), out))
     return _merged(spark, out, "status_counts", ["status"], STATUS_SCHEMA, fold_statuses)
 
@@ -268,7 +328,7 @@ def stream_ledger_dedup_sink(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The clean ledger written by the dedup stream: each distinct stored row once."""
-    out = _out(spark, "stream_ledger_dedup_sink", tables_dir, out_dir)
+    out = _out(spark, "stream_ledger_dedup_sink", tables_dir, out_dir, ("stock_entries",))
     _run(start_ledger_dedup_sink(stream_table(spark, tables_dir, "stock_entries", max_files_per_trigger), out))
     return spark.read.parquet(os.path.join(out, "stock_entries"))
 
@@ -296,6 +356,6 @@ def stream_receive_reorders(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Receipts applied as they arrive; returns one result row per receipt so far."""
-    out = _out(spark, "stream_receive_reorders", tables_dir, out_dir, today)
+    out = _out(spark, "stream_receive_reorders", tables_dir, out_dir, ("receipts",), today)
     _run(start_receive_reorders(stream_table(spark, tables_dir, "receipts", max_files_per_trigger), tables_dir, out, today))
     return receipt_results(spark, out)

@@ -53,7 +53,7 @@ COMPACTED_PREFIX = "compacted="
 COMPACT_EVERY = 20
 
 
-def _compactions(spark: SparkSession, out_dir: str) -> list[int]:
+def compactions(spark: SparkSession, out_dir: str) -> list[int]:
     ids = []
     for name in list_subdirs(spark, out_dir):
         if name.startswith(COMPACTED_PREFIX) and is_committed(spark, os.path.join(out_dir, name)):
@@ -61,7 +61,7 @@ def _compactions(spark: SparkSession, out_dir: str) -> list[int]:
     return sorted(ids)
 
 
-def _compaction_dir(out_dir: str, batch_id: int) -> str:
+def compaction_dir(out_dir: str, batch_id: int) -> str:
     return os.path.join(out_dir, f"{COMPACTED_PREFIX}{batch_id:012d}")
 
 
@@ -74,11 +74,11 @@ def merged_updates(
     ids = committed_batches(spark, out_dir) if batches is None else sorted(batches)
     if not ids:
         return None
-    covered = [c for c in _compactions(spark, out_dir) if c <= ids[-1] and c in ids]
+    covered = [c for c in compactions(spark, out_dir) if c <= ids[-1] and c in ids]
     parts = []
     if covered:
         base = covered[-1]
-        parts.append(read_version_table(spark, _compaction_dir(out_dir, base), table).withColumn("_batch", F.lit(base)))
+        parts.append(read_version_table(spark, compaction_dir(out_dir, base), table).withColumn("_batch", F.lit(base)))
         ids = [b for b in ids if b > base]
     parts += [read_version_table(spark, batch_dir(out_dir, b), table).withColumn("_batch", F.lit(b)) for b in ids]
     rows = parts[0]
@@ -96,7 +96,7 @@ def compact_updates(spark: SparkSession, out_dir: str, table: str, keys: list[st
     if not ids:
         return None
     merged = merged_updates(spark, out_dir, table, keys, ids)
-    write_version(spark, _compaction_dir(out_dir, ids[-1]), {table: merged})
+    write_version(spark, compaction_dir(out_dir, ids[-1]), {table: merged})
     return ids[-1]
 
 

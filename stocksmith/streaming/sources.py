@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stocksmith.sources.schemas import COMMAND_SCHEMAS, RAW_SCHEMAS
-from stocksmith.sources.store import _fs_and_path
+from stocksmith.sources.store import _fs_and_path, files_state, list_subdirs
 from stocksmith.sources.tables import table_path
 
 
@@ -29,3 +29,18 @@ def stream_table(
     if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def single_files(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> list[tuple[str, int, int]]:
+    """(path, bytes, modification time) of those tables that are stored as one file."""
+    paths = [table_path(tables_dir, name) for name in names]
+    return [state for path in paths for state in files_state(spark, [path]) if os.path.basename(state[0]) == os.path.basename(path)]
+
+
+def claim_output(spark: SparkSession, out_dir: str, key: str) -> None:
+    """Ties an output folder to the single files that a stream reads; fails if they have changed since."""
+    claims = os.path.join(out_dir, "_files")
+    if set(list_subdirs(spark, claims)) - {key}:
+        raise ValueError(f"a streamed table's file was rewritten since {out_dir} began; use a new folder, or store the table as a folder of files")
+    fs, path = _fs_and_path(spark, os.path.join(claims, key))
+    fs.mkdirs(path)
