@@ -24,6 +24,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
 ATTEMPT_PREFIX = "_attempt="
@@ -65,18 +66,21 @@ def run_key(*parts: object) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def files_state(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
-    """(path, bytes, modification time) of each file under the given paths; missing paths have none."""
-    found = []
-    for path in paths:
-        fs, hpath = _fs_and_path(spark, path)
-        if not fs.exists(hpath):
-            continue
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            status = files.next()
-            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return sorted(found)
+def files_digest(spark: SparkSession, paths: list[str]) -> tuple[int, str]:
+    """How many files the given paths hold, and a digest of their names, sizes and modification times.
+
+    Spark lists and hashes the files; the driver gets one row whatever their number. Contents aren't read.
+    """
+    present = [path for path in paths if exists(spark, path)]
+    if not present:
+        return 0, ""
+    # settings of a session of its own: by default each large file would be a task
+    listing = spark.newSession()
+    listing.conf.set("spark.sql.files.maxPartitionBytes", str(1 << 60))
+    listing.conf.set("spark.sql.files.openCostInBytes", "0")
+    files = listing.read.format("binaryFile").option("recursiveFileLookup", "true").load(present)
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return tuple(files.agg(F.count(F.lit(1)), digest.cast("string")).first())
 
 
 def absolute(path: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocksmith.functions.dates import parse_date
 from stocksmith.sources.schemas import COMMAND_SCHEMAS, DATE_COLUMNS, RAW_SCHEMAS, TABLES
-from stocksmith.sources.store import files_state, read_applied
+from stocksmith.sources.store import files_digest, read_applied
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ def table_path(tables_dir: TableFolder, name: str) -> str:
 def input_state(spark: SparkSession, tables_dir: TableFolder) -> tuple:
     """What a job over these tables reads: the files now present, and the versions applied."""
     paths = [table_path(tables_dir, name) for name in (*TABLES, *COMMAND_SCHEMAS)]
-    return (files_state(spark, paths), tables_dir.versions if isinstance(tables_dir, AppliedTables) else ())
+    return (files_digest(spark, paths), tables_dir.versions if isinstance(tables_dir, AppliedTables) else ())
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stocksmith.sources.schemas import COMMAND_SCHEMAS, RAW_SCHEMAS
-from stocksmith.sources.store import _fs_and_path, files_state, list_subdirs
+from stocksmith.sources.store import _fs_and_path, list_subdirs
 from stocksmith.sources.tables import table_path
 
 
@@ -33,8 +33,12 @@ def stream_table(
 
 def single_files(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> list[tuple[str, int, int]]:
     """(path, bytes, modification time) of those tables that are stored as one file."""
-    paths = [table_path(tables_dir, name) for name in names]
-    return [state for path in paths for state in files_state(spark, [path]) if os.path.basename(state[0]) == os.path.basename(path)]
+    found = []
+    for name in names:
+        fs, path = _fs_and_path(spark, table_path(tables_dir, name))
+        if fs.exists(path) and (status := fs.getFileStatus(path)).isFile():
+            found.append((str(path), status.getLen(), status.getModificationTime()))
+    return found
 
 
 def claim_output(spark: SparkSession, out_dir: str, key: str) -> None:
