@@ -40,6 +40,7 @@ RESTOCK = "Restock"
 PENDING = "Pending"
 ORDERED = "Ordered"
 RECEIVED = "Received"
+ADJUSTMENT = "Adjustment"
 
 
 @dataclass(frozen=True)
@@ -299,3 +300,22 @@ def receive_reorders(
         replaced={"reorders": reorders, "products": products},
         appended={"shipments": new_shipments, "stock_entries": new_entries},
     )
+
+
+def correct_ledger(inv: Inventory, today=None) -> BatchResult:
+    """Adjustments that bring each product's ledger to its stored stock.
+
+    Counts products whose rows agree on one stock_quantity. Their adjustments get the next entry ids in
+    product_id order. Afterwards ledger and stock agree, so that another run has nothing to do.
+    """
+    stock = inv.products.where(F.col("product_id").isNotNull()).groupBy("product_id")
+    stock = stock.agg(F.min("stock_quantity").cast("long").alias("stored"), F.max("stock_quantity").alias("highest")).where("stored = highest")
+    booked = inv.stock_entries.groupBy("product_id").agg(F.sum(F.col("change_quantity").cast("long")).alias("booked"))
+    change = F.col("stored") - F.coalesce("booked", F.lit(0))
+    wrong = stock.join(booked, "product_id", "left").select("product_id", change.alias("change_quantity")).where("change_quantity <> 0")
+    base = next_id_base(inv.stock_entries, "entry_id")
+    posted = number_in_order(wrong, "product_id").select("product_id", (F.col("k") + base).alias("entry_id"), "change_quantity")
+    entries = posted.select(
+        "entry_id", "product_id", F.col("change_quantity").cast("int").alias("change_quantity"), F.lit(ADJUSTMENT).alias("change_type"), _date_text(today).alias("entry_date")
+    )
+    return BatchResult(posted, inv.with_tables(stock_entries=inv.stock_entries.unionByName(entries)), appended={"stock_entries": entries})

@@ -224,6 +224,16 @@ def reorder_low_stock(
     return read_version_table(spark, out, "results")
 
 
+def correct_ledger(
+    spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Post an adjustment for every product whose ledger disagrees with its stored stock; one row per adjustment."""
+    out = _out(spark, "correct_ledger", tables_dir, out_dir, today)
+    if not _committed(spark, out):
+        return _apply(spark, out, workflows.correct_ledger(read_inventory(spark, tables_dir, parse_dates=False), today))
+    return read_version_table(spark, out, "results")
+
+
 def run_daily_batches(
     spark: SparkSession, tables_dir: str, today=BUSINESS_DATE, out_dir: str | None = None
 ) -> DataFrame:

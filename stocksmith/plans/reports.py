@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stocksmith.operators import kpis, ledger, lookups, reports, sales, sketches, supply
-from stocksmith.operators import anomalies, duplicates, forecast, history, quality, replenishment
+from stocksmith.operators import anomalies, demand, duplicates, forecast, history, quality, replenishment
 from stocksmith.plans.params import BALANCE_DATE, BUSINESS_DATE, RECENT_MONTHS, TOP_PRODUCTS
 from stocksmith.sources import read_commands, read_inventory
 
@@ -459,3 +459,8 @@ def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales by supplier, category and quarter, with all subtotals and the grand total."""
     inv = _inv(spark, tables_dir)
     return sales.sales_subtotals(inv.stock_entries, inv.products)
+
+
+def demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When a product's level of demand changed for good, and from what to what."""
+    return demand.demand_shifts(_inv(spark, tables_dir).stock_entries)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from collections import Counter
 from shutil import copy
@@ -10,11 +11,12 @@ from shutil import copy
 import pytest
 from pyarrow import parquet
 
-from stocksmith.operators import changes, duplicates, replenishment
+from stocksmith.operators import changes, demand, duplicates, replenishment
 from stocksmith.plans import batch
 from stocksmith.sources import read_inventory, typed
 from stocksmith.sources.schemas import PRODUCTS, SHIPMENTS, TABLES
 from stocksmith.sources.store import read_version_table
+from stocksmith.sources.tables import AppliedTables
 from stocksmith.streaming import alerts, jobs
 from tests.helpers import assert_same_rows
 
@@ -149,3 +151,50 @@ def test_a_rewritten_file_is_noticed(spark, data_root, tmp_path):
     with pytest.raises(ValueError, match="rewritten"):
         jobs.selling_periods(spark, str(tables), out_dir=out)
     assert sum(r.entries for r in jobs.selling_periods(spark, str(tables)).collect()) <= 100
+
+
+def _splits(months):
+    """All ways to cut so many months into runs of three or more, as places where runs begin."""
+    yield ()
+    for first in range(3, months - 2):
+        for rest in _splits(months - first):
+            yield (first, *(first + x for x in rest))
+
+
+def test_demand_shifts_equal_the_best_of_all_splits(spark):
+    source, entries, expected = random.Random(9), [(99, 1, "Restock", dt.date(2025, 12, 5))], []
+    for product in range(40):
+        months = source.randrange(1, 15)
+        level = source.choice([0, 5, 40])
+        units = []
+        for month in range(months):
+            level = source.choice([0, 9, 80]) if source.random() < 0.2 else level
+            units.append(level + source.randrange(0, source.choice([1, 4])))
+        units[0] += 1
+        for month, sold in enumerate(units):
+            place = 2025 * 12 + 12 - months + month
+            day = dt.date(place // 12, place % 12 + 1, 3)
+            entries += [(product, -sold, "Sale", day)] if sold else []
+        noise = sum((a - b) ** 2 for a, b in zip(units, units[1:])) / max(months - 1, 1) / 2
+
+        def cost(borders):
+            runs = [units[a:b] for a, b in zip((0, *borders), (*borders, months))]
+            return round(sum(sum((x - sum(run) / len(run)) ** 2 for x in run) for run in runs) + 4 * noise * math.log(months) * len(borders), 6)
+
+        best = min(_splits(months), key=lambda borders: (cost(borders), len(borders), borders))
+        for before, place, after in zip((0, *best), best, (*best[1:], months)):
+            number = 2025 * 12 + 12 - months + place
+            expected.append((product, dt.date(number // 12, number % 12 + 1, 1), sum(units[before:place]) / (place - before), sum(units[place:after]) / (after - place)))
+    ledger = spark.createDataFrame(entries, "product_id long, change_quantity int, change_type string, entry_date date")
+    assert len(expected) > 10
+    assert_same_rows(demand.demand_shifts(ledger).collect(), expected)
+    assert demand.demand_shifts(ledger.limit(0)).count() == 0
+
+
+def test_a_corrected_ledger_needs_no_correction(spark, data_root, out_dir):
+    tables = f"{data_root}/odd"
+    posted = batch.correct_ledger(spark, tables, out_dir=out_dir)
+    after = AppliedTables(tables, (out_dir,))
+    assert posted.count() > 0
+    assert batch.correct_ledger(spark, after, out_dir=f"{out_dir}-again").count() == 0
+    assert batch.correct_ledger(spark, tables, out_dir=out_dir).count() == posted.count()
