@@ -27,7 +27,7 @@ from stocksmith.functions.dates import is_bad_date
 from stocksmith.operators import changes, history, kpis, labels, ledger, quality, replenishment, supply, workflows
 from stocksmith.plans.params import BUSINESS_DATE
 from stocksmith.sources import read_commands, read_inventory, typed
-from stocksmith.sources.tables import AppliedTables, Inventory, TableFolder, input_state, read_applied_inventory
+from stocksmith.sources.tables import AppliedTables, Inventory, TableFolder, in_date_order, input_state, read_applied_inventory
 from stocksmith.sources.schemas import DATE_COLUMNS, TABLES
 from stocksmith.sources.store import (
     APPENDED_SUFFIX,
@@ -85,12 +85,13 @@ def load_inventory_tables(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Typed copies of the five tables (DATE columns) and per-table counts.
 
     Each table is read with its declared schema and every row is kept; the
-    copy differs only in its date column. Returns per table: rows, date texts
+    copy differs only in its date column and the order of rows. Reports read the copies
+    as ``LoadedTables(out_dir)``. Returns per table: rows, date texts
     that give no date, and NULL date texts.
     """
     out = _out(spark, "load_inventory_tables", tables_dir, out_dir)
     raw = read_inventory(spark, tables_dir, parse_dates=False).tables()
-    write_version(spark, out, {name: typed(df, name) for name, df in raw.items()})
+    write_version(spark, out, {name: in_date_order(typed(df, name), name) for name, df in raw.items()})
     counts = []
     for name in TABLES:
         date_col = DATE_COLUMNS.get(name)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocksmith.functions.dates import parse_date
 from stocksmith.sources.schemas import COMMAND_SCHEMAS, DATE_COLUMNS, RAW_SCHEMAS, TABLES
-from stocksmith.sources.store import files_digest, read_applied
+from stocksmith.sources.store import files_digest, read_applied, read_version_table
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,18 @@ class AppliedTables:
     versions: tuple[str, ...] = ()
 
 
-TableFolder = str | AppliedTables
+@dataclass(frozen=True)
+class LoadedTables:
+    """The typed copies that ``load_inventory_tables`` wrote to a version folder.
+
+    Reports take it in place of a folder. Dates are parsed once and rows lie in date order, so that a report
+    on recent months reads those only.
+    """
+
+    folder: str
+
+
+TableFolder = str | AppliedTables | LoadedTables
 
 
 def table_path(tables_dir: TableFolder, name: str) -> str:
@@ -57,6 +68,12 @@ def typed(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(date_col, parse_date(date_col))
 
 
+def in_date_order(df: DataFrame, name: str) -> DataFrame:
+    """Rows with a date in ranges of dates, one after the other, so that files and their row groups cover few days."""
+    date_col = DATE_COLUMNS.get(name)
+    return df.repartitionByRange(date_col).sortWithinPartitions(date_col) if date_col else df
+
+
 @dataclass(frozen=True)
 class Inventory:
     """The five inventory tables as DataFrames.
@@ -87,6 +104,8 @@ class Inventory:
 
 def read_inventory(spark: SparkSession, tables_dir: TableFolder, parse_dates: bool = True) -> Inventory:
     """The five inventory tables of a folder; dates parsed unless asked not to."""
+    if isinstance(tables_dir, LoadedTables):
+        return Inventory(**{name: read_version_table(spark, tables_dir.folder, name) for name in TABLES})
     if isinstance(tables_dir, AppliedTables):
         inv = read_applied_inventory(spark, tables_dir.base, tables_dir.versions)
     else:
