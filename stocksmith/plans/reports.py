@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stocksmith.operators import kpis, ledger, lookups, reports, sales, sketches, supply
-from stocksmith.operators import anomalies, demand, duplicates, forecast, history, quality, replenishment
+from stocksmith.operators import anomalies, bundles, demand, duplicates, forecast, history, quality, replenishment
 from stocksmith.plans.params import BALANCE_DATE, BUSINESS_DATE, RECENT_MONTHS, TOP_PRODUCTS
 from stocksmith.sources import read_commands, read_inventory
 
@@ -455,6 +455,11 @@ def supplier_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicates.similar_suppliers(_inv(spark, tables_dir).suppliers)
 
 
+def delivered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that a supplier often delivers on the same day, in sets as large as possible."""
+    return bundles.delivered_together(_inv(spark, tables_dir).shipments)
+
+
 def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales by supplier, category and quarter, with all subtotals and the grand total."""
     inv = _inv(spark, tables_dir)

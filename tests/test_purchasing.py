@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import random
 from collections import Counter
@@ -11,7 +12,7 @@ from shutil import copy
 import pytest
 from pyarrow import parquet
 
-from stocksmith.operators import changes, demand, duplicates, replenishment
+from stocksmith.operators import bundles, changes, demand, duplicates, replenishment
 from stocksmith.plans import batch
 from stocksmith.sources import read_inventory, typed
 from stocksmith.sources.schemas import PRODUCTS, SHIPMENTS, TABLES
@@ -198,3 +199,25 @@ def test_a_corrected_ledger_needs_no_correction(spark, data_root, out_dir):
     assert posted.count() > 0
     assert batch.correct_ledger(spark, after, out_dir=f"{out_dir}-again").count() == 0
     assert batch.correct_ledger(spark, tables, out_dir=out_dir).count() == posted.count()
+
+
+def _largest_common_sets(deliveries, least):
+    """Every set of products held by ``least`` deliveries that isn't part of another, from all intersections."""
+    closed = {frozenset.intersection(*chosen) for chosen in itertools.combinations(deliveries, least)}
+    closed = {x for x in closed if len(x) > 1}
+    return {(tuple(sorted(x)), sum(x <= y for y in deliveries)) for x in closed if not any(x < y for y in closed)}
+
+
+def test_products_delivered_together_equal_all_intersections(spark):
+    source = random.Random(5)
+    rows, expected = [(1, None, _day(0)), (None, 1, _day(0)), (1, 1, None)], set()
+    for supplier in range(1, 9):
+        deliveries = [frozenset(source.sample(range(10), source.randrange(1, 9))) for _ in range(12)]
+        rows += [(supplier, product, _day(day)) for day, held in enumerate(deliveries) for product in held for _ in range(source.randrange(1, 3))]
+        expected |= {(supplier, *x) for x in _largest_common_sets(deliveries, 5)}
+    rows += [(20, product, _day(day)) for day in range(7) for product in range(40) if day or product % 2]  # one large bundle
+    expected.add((20, tuple(range(40)), 6))
+    shipments = spark.createDataFrame(rows, "supplier_id long, product_id long, shipment_date date")
+    found = bundles.delivered_together(shipments).collect()
+    assert len(found) == len(expected) and {(r.supplier_id, tuple(r.products), r.deliveries) for r in found} == expected
+    assert bundles.delivered_together(shipments.limit(0)).count() == 0
