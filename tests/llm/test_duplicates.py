@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from stocksmith.llm import decontamination, line_dedup, near_dedup
 
@@ -105,3 +106,35 @@ def test_passages_cut_off_by_the_ends_of_a_text_are_found():
     texts = [item[:-1], item[1:], item[2:-2], [*filler, *item[:-3]], [*item[3:], *filler], item[:20]]
     found = finder.find([" ".join(text) for text in texts])
     assert found == [{1: (35 / 36, 0)}, {1: (35 / 36, 0)}, {1: (32 / 36, 0)}, {1: (33 / 36, 20)}, {1: (33 / 36, 0)}, {}]
+
+
+def test_short_and_unspaced_passages_are_found():
+    items = ["Who wrote it?", "no", "光合作用在哪里进行？", "Name the largest moon"]  # made-up benchmark questions
+    finder = decontamination.PassageFinder([1, 2, 3, 4], items, 5, 0.8)
+    texts = ["no one knows who wrote it, or who wrote it first", "我们知道光合作用在哪里进行？在叶子里", "Name the largest", "moon of them", "光合作用", "name the LARGEST moon", None]
+    assert finder.find(texts) == [{1: (1.0, 3)}, {3: (1.0, 4)}, {}, {}, {}, {4: (1.0, 0)}, {}]
+
+
+def test_fingerprints_lead_to_what_an_exact_search_finds():
+    source = random.Random(9)
+    items = [_made_up(source, length) for length in (14, 30, 60, 120, 240) for _ in range(60)]
+    finder = decontamination.PassageFinder(list(range(len(items))), [" ".join(x) for x in items], 5, 0.8)
+    expected = found = 0
+    for i, item in enumerate(items):
+        changed = source.randrange(len(item) // 10 + 1)
+        begin, kind = source.randrange(len(item) - changed), source.randrange(3)
+        edited = [*item[:begin], *_made_up(source, changed * (kind > 0)), *item[begin + changed * (kind < 2) :]]  # cut, replaced or put in
+        text = [*_made_up(source, 20), *edited, *_made_up(source, 20)]
+        wanted, own = _shingle_counts(item), _shingle_counts(text)
+        best = max(_likeness(wanted, _shingle_counts(text[at : at + len(item)])) for at in range(len(text) - len(item) + 1)) if wanted & own else 0
+        expected += best >= 0.8
+        found += best >= 0.8 and i in finder.find([" ".join(text)])[0]
+    assert expected > 150 and found >= 0.99 * expected
+
+
+def _shingle_counts(words):
+    return Counter(zip(*(words[i:] for i in range(5))))
+
+
+def _likeness(one, other):
+    return (one & other).total() / (one | other).total()
