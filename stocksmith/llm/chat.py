@@ -29,11 +29,15 @@ def maximal_conversations(logs: DataFrame) -> DataFrame:
     Of conversations with equal turns the smallest id stays. Running sums go part by part, so that a
     conversation of any length spreads over tasks.
     """
-    digest = [F.xxhash64(F.lit(seed), "turn", F.struct("role"), F.struct("text")).cast("decimal(20,0)") for seed in (1, 2)]
-    turns = _turns(logs).groupBy("conv_id", "part", "turn").agg(F.sum(digest[0]).alias("a"), F.sum(digest[1]).alias("b"))
-    turns = turns.select("conv_id", "part", "turn", F.col("a").cast("decimal(38,0)"), F.col("b").cast("decimal(38,0)"))
+    content = [F.xxhash64(F.lit(seed), F.struct("role"), F.struct("text")).cast("decimal(20,0)") for seed in (1, 2)]
+    turns = _turns(logs).groupBy("conv_id", "part", "turn").agg(F.sum(content[0]).alias("a"), F.sum(content[1]).alias("b"))
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy("conv_id").orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    counted = turns.groupBy("conv_id", "part").agg(F.count("*").alias("size")).withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    # snapshots may be numbered otherwise than the whole, so a turn counts by its place
+    place = F.col("before") + F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("turn"))
+    placed = turns.join(counted, ["conv_id", "part"]).withColumn("place", place)
+    turns = placed.select("conv_id", "part", "turn", *[F.xxhash64("place", x).cast("decimal(38,0)").alias(x) for x in ("a", "b")])
     parts = turns.groupBy("conv_id", "part").agg(F.sum("a").alias("a"), F.sum("b").alias("b"), F.max("turn").alias("last"))
     parts = parts.select(
         "conv_id",
@@ -59,19 +63,17 @@ def maximal_conversations(logs: DataFrame) -> DataFrame:
 
 
 def render(logs: DataFrame, opening: str = "<|im_start|>%s\n", closing: str = "<|im_end|>\n") -> DataFrame:
-    """Maximal conversations as text: conv_id, part, n_turns, text.
+    """Maximal conversations as text, one row each: conv_id, n_turns, text.
 
-    `part` counts from 0 in steps of up to 256 turn numbers, so that no row grows without end; most
-    conversations have one part. Turns follow their numbers, then role and text. Repeated rows count
+    Turns follow their numbers, then role and text. Repeated rows count
     once; rows without conv_id are left out; a null role reads `unknown` and a null text is empty.
     Other columns of `logs` are ignored.
     """
     turn = F.concat(F.format_string(opening, F.coalesce("role", F.lit("unknown"))), F.coalesce("text", F.lit("")), F.lit(closing))
     turns = _turns(logs).join(maximal_conversations(logs), "conv_id", "left_semi")
-    rows = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", turn.alias("shown")))).alias("turns"))
+    rows = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", turn.alias("shown")))).alias("turns"))
     return rows.select(
         "conv_id",
-        "part",
         F.size("turns").cast("long").alias("n_turns"),
         F.array_join(F.transform("turns", lambda x: x["shown"]), "").alias("text"),
     )

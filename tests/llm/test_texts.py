@@ -13,14 +13,16 @@ from stocksmith.llm import chat, pseudonyms, quality, toxicity, vector_search
 def test_only_maximal_conversations_are_rendered(spark):
     turns = [("system", "Be kind"), ("user", "Hi"), ("assistant", "Hello"), ("user", None), (None, "Bye")]  # made-up chat turns
     logs = [(conv, turn, *turns[turn], "x") for conv, length in ((1, 2), (2, 5), (3, 3), (4, 5)) for turn in range(length)]
-    logs += [(5, 0, "user", "Hi", "x"), (5, 0, "user", "Hi", "x"), (6, None, "user", "Hi", "x"), (None, 1, "user", "Hi", "x")]
+    logs += [(5, 0, "user", "Hi", "x"), (5, 0, "user", "Hi", "x"), (6, None, "user", "Hey", "x"), (10, None, "user", "Hi", "x"), (None, 1, "user", "Hi", "x")]
     logs += [(7, turn, "user", f"turn {turn}", "x") for turn in range(600)] + [(8, turn, "user", f"turn {turn}", "x") for turn in range(300)]
+    logs += [(9, turn + 1, "user", f"turn {turn}", "x") for turn in range(280)]  # numbered from 1
     found = chat.render(spark.createDataFrame(logs, "conv_id long, turn long, role string, text string, part string"))
-    rows = {(r.conv_id, r.part): r for r in found.collect()}
-    assert sorted({conv for conv, _ in rows}) == [2, 5, 6, 7]
-    assert [rows[7, part].n_turns for part in range(3)] == [256, 256, 88]
-    assert rows[5, 0].text == "<|im_start|>user\nHi<|im_end|>\n"
-    assert rows[2, 0].text.endswith("<|im_start|>user\n<|im_end|>\n<|im_start|>unknown\nBye<|im_end|>\n")
+    rows = {r.conv_id: r for r in found.collect()}
+    assert found.count() == len(rows) and sorted(rows) == [2, 5, 6, 7]
+    assert rows[7].n_turns == 600 and re.findall(r"turn (\d+)", rows[7].text) == [str(i) for i in range(600)]
+    assert rows[5].text == "<|im_start|>user\nHi<|im_end|>\n"
+    assert rows[2].text.endswith("<|im_start|>user\n<|im_end|>\n<|im_start|>unknown\nBye<|im_end|>\n")
+    assert chat.render(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
 def test_pseudonyms_keep_format_and_links(spark):
