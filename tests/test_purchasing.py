@@ -90,6 +90,13 @@ def test_similar_names_equal_all_distances(spark):
     assert sorted((min(r[:2]), max(r[:2]), r[2]) for r in found) == [x for x in pairs if 7 * x[2] <= max(len(x[0]), len(x[1]))]
 
 
+def test_a_common_ending_brings_no_names_together(spark):
+    source = random.Random(5)
+    names = {"".join(source.choices("abcdefghijklmnopqrstuvwxyz", k=9)) + " trading" for _ in range(300)}
+    compared = duplicates.names_to_compare(spark.createDataFrame([(x,) for x in [*names, "stafenbel trading", "stafenpel trading"]], "name string"))
+    assert {frozenset(r[:2]) for r in compared.collect()} == {frozenset(("stafenbel trading", "stafenpel trading"))}
+
+
 def test_similar_suppliers_ignore_case_accents_and_blanks(spark):
     names = [(1, "Émile Trading"), (2, " emile trading"), (2, "Emile Tradingg"), (3, "emile treding "), (4, "Other"), (4, "Other"), (5, " "), (6, None), (None, "Other"), (7, "othe")]
     suppliers = spark.createDataFrame(names, "supplier_id long, supplier_name string")
