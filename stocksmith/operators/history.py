@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocksmith.operators.lookups import rows_for_product
+from stocksmith.operators.partitions import partition_count
 
 STOCK_ENTRY = "Stock Entry"
 
@@ -41,7 +42,10 @@ def inventory_history(
 
     Rows of unknown products drop out; repeated product rows multiply.
     """
-    stacked = _stacked(shipments, entries, shipment_label)
+    return _with_supplier(_stacked(shipments, entries, shipment_label), products)
+
+
+def _with_supplier(stacked: DataFrame, products: DataFrame) -> DataFrame:
     return stacked.join(products.select("product_id", "supplier_id"), "product_id").select(
         "product_id", "record_type", "record_date", "quantity", "change_type", "supplier_id"
     )
@@ -53,15 +57,14 @@ def product_history(
     """One product's history, newest first, NULL dates last.
 
     The product filter is applied to each source before the union, so it
-    reaches both Parquet scans.
+    reaches both Parquet scans. The history is sorted in ranges whose number
+    follows the size of the ledger.
     """
-    history = inventory_history(
-        rows_for_product(products, product_id),
-        rows_for_product(shipments, product_id),
-        rows_for_product(entries, product_id),
-    )
-    return history.orderBy(
+    stacked = _stacked(rows_for_product(shipments, product_id), rows_for_product(entries, product_id), STOCK_ENTRY)
+    history = _with_supplier(stacked, F.broadcast(rows_for_product(products, product_id)))
+    newest_first = (
         F.col("record_date").desc_nulls_last(),
         F.col("change_type").asc_nulls_first(),
         F.col("quantity").asc_nulls_first(),
     )
+    return history.repartitionByRange(partition_count(entries), *newest_first).orderBy(*newest_first)
