@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stocksmith.functions import ci_eq
 from stocksmith.operators.kpis import SALE, abs_units
+from stocksmith.operators.partitions import partition_count
 
 UNLIMITED = (1 << 63) - 1
 
@@ -63,8 +64,9 @@ def reorder_points(products: DataFrame, entries: DataFrame, lead_times: DataFram
         entries.where(F.col("product_id").isNotNull() & F.col("entry_date").isNotNull())
         .groupBy("product_id", "entry_date")
         .agg(F.coalesce(sold, F.lit(0)).alias("units"))
-        .withColumn("first_day", F.min("entry_date").over(Window.partitionBy("product_id")))
         .join(leads, "product_id")
+        .repartition(partition_count(entries), "product_id")
+        .withColumn("first_day", F.min("entry_date").over(Window.partitionBy("product_id")))
         .withColumn("run_days", F.least("lead_days", F.datediff(last_day, "first_day") + 1))
         .withColumn("last_start", F.date_sub(last_day, F.col("run_days") - 1))
     )

@@ -30,3 +30,9 @@ def test_product_history_is_sorted_in_ranges_by_rows(raw, small):
     inv = raw.typed()
     found = plan(history.product_history(inv.products, inv.shipments, inv.stock_entries, 1))
     assert by_rows(inv.stock_entries) in found and "SortMergeJoin" not in found
+
+
+def test_reorder_points_follow_products_in_partitions_by_rows(spark, raw, small):
+    inv = raw.typed()
+    leads = spark.createDataFrame([(1, 3)], "product_id long, lead_days int")
+    assert by_rows(inv.stock_entries) in plan(replenishment.reorder_points(inv.products, inv.stock_entries, leads))
