@@ -40,9 +40,10 @@ def inventory_history(
 ) -> DataFrame:
     """Every shipment and movement joined to product rows of equal id.
 
-    Rows of unknown products drop out; repeated product rows multiply.
+    Rows of unknown products drop out; repeated product rows multiply. Tasks hold
+    products only and let the movements pass, so a hot product needs no memory.
     """
-    return _with_supplier(_stacked(shipments, entries, shipment_label), products)
+    return _with_supplier(_stacked(shipments, entries, shipment_label), products.hint("shuffle_hash"))
 
 
 def _with_supplier(stacked: DataFrame, products: DataFrame) -> DataFrame:

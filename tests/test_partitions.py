@@ -36,3 +36,9 @@ def test_reorder_points_follow_products_in_partitions_by_rows(spark, raw, small)
     inv = raw.typed()
     leads = spark.createDataFrame([(1, 3)], "product_id long, lead_days int")
     assert by_rows(inv.stock_entries) in plan(replenishment.reorder_points(inv.products, inv.stock_entries, leads))
+
+
+def test_inventory_history_holds_products_only(raw):
+    inv = raw.typed()
+    found = plan(history.inventory_history(inv.products, inv.shipments, inv.stock_entries))
+    assert "ShuffledHashJoin" in found and "BuildRight" in found and "Sort " not in found
