@@ -42,3 +42,14 @@ def test_inventory_history_holds_products_only(raw):
     inv = raw.typed()
     found = plan(history.inventory_history(inv.products, inv.shipments, inv.stock_entries))
     assert "ShuffledHashJoin" in found and "BuildRight" in found and "Sort " not in found
+
+
+def test_built_history_repeats_movements_per_product_row(spark, data_root, out_dir):
+    from stocksmith.plans import batch
+
+    tables = f"{data_root}/sf0.001"
+    inv = read_inventory(spark, tables)
+    rows = inv.products.groupBy("product_id").count()
+    moves = inv.shipments.select("product_id").unionAll(inv.stock_entries.select("product_id"))
+    built = batch.build_inventory_history(spark, tables, out_dir=out_dir)
+    assert built.count() == moves.join(rows, "product_id").agg({"count": "sum"}).first()[0]
