@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stocksmith.functions import ci, first_spelling
 from stocksmith.functions.dates import is_bad_date
+from stocksmith.operators.partitions import partition_count
 from stocksmith.sources.schemas import DATE_COLUMNS, ID_COLUMNS, TABLES
 
 # columns that must not be negative, per table
@@ -142,39 +143,24 @@ def quarantine_counts(tagged: dict[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(raw: dict[str, DataFrame]) -> DataFrame:
-    """Rows, NULLs and distinct non-NULL values of every stored column."""
+    """Rows, NULLs and distinct non-NULL values of every stored column.
+
+    Each column is counted by itself, with equal values together, so that a task holds its share of one
+    column's distinct values.
+    """
     parts = []
     for table in TABLES:
         df = raw[table]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
+        partitions = partition_count(df)
         for c in df.columns:
-            aggs.append(F.count(F.col(c)).alias(f"_nn_{c}"))
-            aggs.append(F.count_distinct(F.col(c)).alias(f"_d_{c}"))
-        wide = df.agg(*aggs)
-        stacked = wide.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c).alias("column_name"),
-                            (F.col("_rows") - F.col(f"_nn_{c}")).alias("nulls"),
-                            F.col(f"_d_{c}").alias("distinct_values"),
-                        )
-                        for c in df.columns
-                    ]
-                )
-            ).alias("_c"),
-            "_rows",
-        )
-        parts.append(
-            stacked.select(
-                F.lit(table).alias("table_name"),
-                F.col("_c.column_name").alias("column_name"),
-                F.col("_rows").alias("rows"),
-                F.col("_c.nulls").alias("nulls"),
-                F.col("_c.distinct_values").alias("distinct_values"),
+            values = df.select(F.col(c).alias("_v")).repartition(partitions, "_v").groupBy("_v").agg(F.count(F.lit(1)).alias("_n"))
+            parts.append(
+                values.agg(
+                    F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+                    F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).alias("nulls"),
+                    F.count("_v").alias("distinct_values"),
+                ).select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "rows", "nulls", "distinct_values")
             )
-        )
     return _union(parts)
 
 

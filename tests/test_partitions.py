@@ -53,3 +53,8 @@ def test_built_history_repeats_movements_per_product_row(spark, data_root, out_d
     moves = inv.shipments.select("product_id").unionAll(inv.stock_entries.select("product_id"))
     built = batch.build_inventory_history(spark, tables, out_dir=out_dir)
     assert built.count() == moves.join(rows, "product_id").agg({"count": "sum"}).first()[0]
+
+
+def test_column_profile_counts_columns_apart(raw, small):
+    found = plan(quality.column_profile(raw.tables()))
+    assert by_rows(raw.stock_entries) in found and "Expand" not in found
