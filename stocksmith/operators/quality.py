@@ -80,6 +80,7 @@ def conflicting_ids_report(raw: dict[str, DataFrame]) -> DataFrame:
         id_col = ID_COLUMNS[table]
         parts.append(
             df.where(F.col(id_col).isNotNull())
+            .repartition(partition_count(df), *df.columns)
             .distinct()
             .groupBy(F.col(id_col).alias("id"))
             .agg(F.count(F.lit(1)).alias("versions"))

@@ -58,3 +58,7 @@ def test_built_history_repeats_movements_per_product_row(spark, data_root, out_d
 def test_column_profile_counts_columns_apart(raw, small):
     found = plan(quality.column_profile(raw.tables()))
     assert by_rows(raw.stock_entries) in found and "Expand" not in found
+
+
+def test_conflicting_ids_compare_rows_in_partitions_by_rows(raw, small):
+    assert by_rows(raw.stock_entries) in plan(quality.conflicting_ids_report(raw.tables()))
