@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksmith.functions import parse_date
+from stocksmith.operators.partitions import partition_count
 
 PART_BITS = 17  # 131,072 consecutive entry ids form a part
 
@@ -75,7 +76,7 @@ def dedupe_stock_entries(entries: DataFrame) -> DataFrame:
     ``entries`` should be the raw table so that two spellings of one date are
     kept apart.
     """
-    return entries.dropDuplicates().select(
+    return entries.repartition(partition_count(entries), *entries.columns).dropDuplicates().select(
         "entry_id", "product_id", "change_quantity", "change_type", parse_date("entry_date").alias("entry_date")
     )
 

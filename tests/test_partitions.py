@@ -62,3 +62,7 @@ def test_column_profile_counts_columns_apart(raw, small):
 
 def test_conflicting_ids_compare_rows_in_partitions_by_rows(raw, small):
     assert by_rows(raw.stock_entries) in plan(quality.conflicting_ids_report(raw.tables()))
+
+
+def test_clean_ledger_compares_rows_in_partitions_by_rows(raw, small):
+    assert by_rows(raw.stock_entries) in plan(ledger.dedupe_stock_entries(raw.stock_entries))
