@@ -62,7 +62,8 @@ def duplicate_rows_report(raw: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table in TABLES:
         df = raw[table]
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        spread = df.repartition(partition_count(df), *df.columns)
+        groups = spread.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             groups.agg(
                 F.count(F.when(F.col("_n") > 1, 1)).alias("repeated_groups"),

@@ -66,3 +66,7 @@ def test_conflicting_ids_compare_rows_in_partitions_by_rows(raw, small):
 
 def test_clean_ledger_compares_rows_in_partitions_by_rows(raw, small):
     assert by_rows(raw.stock_entries) in plan(ledger.dedupe_stock_entries(raw.stock_entries))
+
+
+def test_duplicate_rows_are_counted_in_partitions_by_rows(raw, small):
+    assert by_rows(raw.stock_entries) in plan(quality.duplicate_rows_report(raw.tables()))
