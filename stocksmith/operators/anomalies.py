@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocksmith.functions import ci, ci_eq, parse_date
+from stocksmith.functions import ci, ci_eq, first_spelling, parse_date
 from stocksmith.operators.kpis import RESTOCK, SALE
 from stocksmith.operators.ledger import with_previous_max_date
 
@@ -39,18 +39,21 @@ def _type_quartiles(entries: DataFrame) -> DataFrame:
     product's movements of the same type group.
 
     Movements are counted per (product, stored spelling, units) with a hash
-    aggregate, so a hot product becomes one row per distinct quantity. The
-    spellings are folded under the collation on that small table, and the
-    quartiles are read off the cumulative counts (the value at rank
-    ceil(q x n)).
+    aggregate, so a hot product becomes one row per distinct quantity. Only
+    the few stored spellings are compared under the collation; each stands
+    for its group's first one from then on. The quartiles are read off the
+    cumulative counts (the value at rank ceil(q x n)).
     """
+    stored = entries.where(F.col("change_type").isNotNull()).select("change_type").distinct()
+    same_type = Window.partitionBy(ci("change_type"))
+    types = F.broadcast(stored.select("change_type", first_spelling("change_type").over(same_type).alias("_type")))
     counts = (
         entries.where(F.col("_units").isNotNull())
         .groupBy("product_id", "change_type", "_units")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     group = ["product_id", "_type"]
-    folded = counts.withColumn("_type", ci("change_type"))
+    folded = counts.join(types, "change_type")
     dist = folded.groupBy(*group, "_units").agg(F.sum("_c").alias("_c"))
     running = Window.partitionBy(*group).orderBy("_units").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = dist.select("*", F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(Window.partitionBy(*group)).alias("_n"))
@@ -58,7 +61,7 @@ def _type_quartiles(entries: DataFrame) -> DataFrame:
         F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * 0.25), F.col("_units"))).alias("_q1"),
         F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * 0.75), F.col("_units"))).alias("_q3"),
     )
-    spellings = folded.select("product_id", "change_type", "_type").distinct()
+    spellings = entries.where(F.col("_units").isNotNull()).select("product_id", "change_type").distinct().join(types, "change_type")
     return spellings.join(quartiles, ["product_id", "_type"]).drop("_type")
 
 

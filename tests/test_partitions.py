@@ -70,3 +70,8 @@ def test_clean_ledger_compares_rows_in_partitions_by_rows(raw, small):
 
 def test_duplicate_rows_are_counted_in_partitions_by_rows(raw, small):
     assert by_rows(raw.stock_entries) in plan(quality.duplicate_rows_report(raw.tables()))
+
+
+def test_anomaly_flags_aggregate_movements_without_sorting(raw):
+    found = plan(anomalies.ledger_anomaly_flags(raw.stock_entries, raw.typed().products, "2026-01-02"))
+    assert "SortAggregate" not in found
