@@ -52,6 +52,17 @@ def test_collocations_equal_a_count_of_all_phrases(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_two_passes_find_what_the_sample_missed(spark, monkeypatch):
+    passes, count = [], phrases._count
+    monkeypatch.setattr(phrases, "SAMPLE_LEAST", 1_000_000)
+    monkeypatch.setattr(phrases, "_count", lambda *args: passes.append(args) or count(*args))
+    docs = spark.createDataFrame([("a b c d e. b c", "en")] * 7 + [("c d x", "en")], "text string, lang string")
+    found = {(r.phrase, r.n) for r in phrases.frequent_phrases(docs, 4, 7).collect()}
+    once = ["a", "e", "a b", "d e", "a b c", "c d e", "a b c d", "b c d e", "b c d"]
+    assert found == {("", 52), ("b", 14), ("c", 15), ("d", 8), ("b c", 14), ("c d", 8), *((x, 7) for x in once)}
+    assert len(passes) == 3  # the sample's and two over all texts
+
+
 def test_licenses_are_found_by_name_and_by_wording(spark):
     permission = dict(reversed(licenses.NOTICES))["mit"].split()
     inserted = [*permission[:20], "and", "their", "friends", *permission[20:]]
