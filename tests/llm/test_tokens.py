@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import random
+import weakref
 
 import numpy as np
 import tiktoken
@@ -43,6 +45,18 @@ def test_joining_any_two_halves_gives_the_whole():
             assert codec.join(codec._merge(piece[:cut]), codec._merge(piece[cut:])) == codec._merge(piece)
 
 
+def test_tables_are_freed_with_their_codec():
+    gc.disable()
+    try:
+        codec = byte_bpe.BytePairCodec(RANKS)
+        codec.encode("some words")
+        left = weakref.ref(codec)
+        del codec
+        assert left() is None
+    finally:
+        gc.enable()
+
+
 def test_counts_equal_library():
     counter, texts = token_counts.PieceCounter(MODEL), _texts(3000)
     assert counter.count(texts) == [len(ids) for ids in counter.processor.encode(texts)]
