@@ -7,10 +7,12 @@ import random
 import weakref
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
 from stocksmith.llm import byte_bpe, token_counts
+from stocksmith.llm.batches import text_parts
 from stocksmith.llm.vocabularies import vocabulary_bytes
 
 RANKS = vocabulary_bytes("byte_bpe_50k.tiktoken")
@@ -57,6 +59,17 @@ def test_tables_are_freed_with_their_codec():
         gc.enable()
 
 
+def _own_mb() -> float:
+    return sum(int(line.split()[1]) for line in open("/proc/self/smaps_rollup") if line.startswith("Private_Dirty:")) / 1024
+
+
+def test_memory_of_texts_goes_back_to_the_system():
+    before = _own_mb()
+    batches = (pa.array(["made up for the test " * 150] * 5000) for _ in range(4))
+    assert sum(len(part) for part in text_parts(batches, 256)) == 20_000
+    assert _own_mb() - before < 12
+
+
 def test_counts_equal_library():
     counter, texts = token_counts.PieceCounter(MODEL), _texts(3000)
     assert counter.count(texts) == [len(ids) for ids in counter.processor.encode(texts)]
