@@ -7,7 +7,7 @@ import itertools
 import math
 import random
 from collections import Counter
-from shutil import copy
+from shutil import copyfile
 
 import pytest
 from pyarrow import parquet
@@ -152,7 +152,7 @@ def test_late_rows_raise_and_withdraw_alerts(spark, tmp_path, monkeypatch):
 def test_a_rewritten_file_is_noticed(spark, data_root, tmp_path):
     tables, out = tmp_path / "tables", str(tmp_path / "out")
     tables.mkdir()
-    copy(f"{data_root}/sf0.001/stock_entries.parquet", tables)
+    copyfile(f"{data_root}/sf0.001/stock_entries.parquet", tables / "stock_entries.parquet")
     first = jobs.selling_periods(spark, str(tables), out_dir=out).collect()
     assert_same_rows(jobs.selling_periods(spark, str(tables), out_dir=out).collect(), first)
     parquet.write_table(parquet.read_table(tables / "stock_entries.parquet").slice(0, 100), tables / "stock_entries.parquet")
